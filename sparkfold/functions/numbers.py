@@ -35,3 +35,15 @@ def all_nonzero(cols: list[Column]) -> Column:
     for c in cols:
         out = out & (c != 0)
     return out
+
+
+def floor_div(a: Column, b) -> Column:
+    """Exact floor(a / b) for integer columns with b > 0: the remainder is
+    removed first, so the double division is of an exact multiple."""
+    bb = b if isinstance(b, Column) else F.lit(b)
+    return ((a - F.pmod(a, bb)) / bb).cast("long")
+
+
+def ceil_div(a: Column, b) -> Column:
+    """Exact ceil(a / b) for integer columns with b > 0."""
+    return -floor_div(-a, b)
