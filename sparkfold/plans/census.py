@@ -259,8 +259,18 @@ def line_text_functions(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the report
 
-def population_report(spark: SparkSession, census_path: str, lookup_path: str,
-                      out: str) -> DataFrame:
+def population_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The nine population reports from the tables in ``root``, written to
+    ``out`` (a fresh folder under the shared folder by default)."""
+    from sparkfold.session import run_dir
+
+    return write_population_report(spark, tables.table_path(root, "census_lines"),
+                                   tables.table_path(root, "county_codes"),
+                                   out or run_dir(spark, "population-report"))
+
+
+def write_population_report(spark: SparkSession, census_path: str, lookup_path: str,
+                            out: str) -> DataFrame:
     """Read census lines and the lookup once and write the nine outputs.
 
     All nine reports start from one shared aggregate of the decoded records

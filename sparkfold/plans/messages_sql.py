@@ -108,3 +108,32 @@ SELECT ticker,
        count(*) AS messages
 FROM msgs WHERE ticker IS NOT NULL GROUP BY ticker
 """
+
+TICKER_MENTION_STREAM_SQL = MESSAGES_CTE + """
+SELECT ticker, count(*) AS mentions FROM msgs WHERE ticker IS NOT NULL GROUP BY ticker
+"""
+
+
+def _mention_return_join_sql() -> str:
+    from sparkfold.plans.prices_sql import PRICES_CTE
+
+    prices_part = PRICES_CTE.strip()[len("WITH"):]
+    return MESSAGES_CTE + "," + prices_part + r"""
+, uniq AS (SELECT DISTINCT id, user_id, tweet, created_at, ticker FROM msgs WHERE ticker IS NOT NULL),
+days AS (
+  SELECT substr(ticker, 2) AS symbol,
+         CAST(try_strptime(regexp_replace(created_at, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g'),
+                           '%a %b %d %H:%M:%S +0000 %Y') AS DATE) AS trade_date,
+         id
+  FROM uniq
+),
+per_day AS (
+  SELECT symbol, trade_date, count(DISTINCT id) AS messages FROM days
+  WHERE trade_date IS NOT NULL GROUP BY symbol, trade_date
+)
+SELECT d.symbol, d.trade_date, d.messages, r.log_return
+FROM per_day d JOIN rets r ON r.symbol = d.symbol AND r.trade_date = d.trade_date
+"""
+
+
+MENTION_RETURN_JOIN_SQL = _mention_return_join_sql()
