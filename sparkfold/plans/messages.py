@@ -88,24 +88,22 @@ def render_routed_line(df: DataFrame) -> DataFrame:
     return df.select(F.substring("ticker", 2, 1 << 20).alias("output"), line.alias("line"))
 
 
-def cashtag_routing(spark: SparkSession, root: str, out: str | None = None,
-                    files_per_key: int = 4) -> DataFrame:
+def cashtag_routing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Tagged messages of all hourly files.
 
     With ``out``, writes ``out/by_ticker/output=<TICKER>/`` padded lines and
     ``out/all/`` as one headerless tab-separated table."""
     routed = tagged(spark, root).select(*ROUTED_COLUMNS)
     if out:
-        write_by_key(render_routed_line(routed), f"{out}/by_ticker", "output", "line", files_per_key)
+        write_by_key(render_routed_line(routed), f"{out}/by_ticker", "output", "line")
         write_tsv(routed, f"{out}/all")
     return routed
 
 
-def ticker_file_split(spark: SparkSession, root: str, out: str | None = None,
-                      files_per_key: int = 4) -> DataFrame:
+def ticker_file_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     lines = render_routed_line(tagged(spark, root))
     if out:
-        write_by_key(lines, out, "output", "line", files_per_key)
+        write_by_key(lines, out, "output", "line")
     return lines
 
 

@@ -74,16 +74,13 @@ def write_tsv(df: DataFrame, path: str, order_by: list | None = None,
     out.write.mode(mode).options(**TSV_WRITE_OPTIONS).csv(path)
 
 
-def write_by_key(df: DataFrame, path: str, key: str, line: str,
-                 files_per_key: int = 4, mode: str = "overwrite") -> None:
+def write_by_key(df: DataFrame, path: str, key: str, line: str, mode: str = "overwrite") -> None:
     """Write the ``line`` column into one folder per value of ``key``
     (``<path>/<key>=<value>/``).
 
-    Rows are spread over ``files_per_key`` tasks per key by a hash salt, so a
-    key holding a large share of the rows is written in parallel rather than
-    by one task.
+    The rows are rebalanced by key: adaptive execution coalesces small keys
+    into few files and splits a key holding a large share of the rows over
+    several tasks, so a hot key is never written by a single task.
     """
-    salt = F.pmod(F.xxhash64(F.col(line)), F.lit(files_per_key))
-    (df.select(key, line)
-       .repartition(F.col(key), salt)
+    (df.select(key, line).hint("rebalance", key)
        .write.mode(mode).partitionBy(key).text(path))

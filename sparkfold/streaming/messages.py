@@ -62,15 +62,13 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bo
     return _run(lines, handle, checkpoint, available_now)
 
 
-def routing_stream(lines: DataFrame, out: str, checkpoint: str, files_per_key: int = 4,
-                   available_now: bool = True):
+def routing_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Route tagged messages: padded lines to ``out/by_ticker/output=<T>/``
     and the combined rows to ``out/all``, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = (msg_src.parse_messages(batch).where(F.col("ticker").isNotNull())
                   .select(*ROUTED_COLUMNS).persist())
-        salt = F.pmod(F.xxhash64("line"), F.lit(files_per_key))
-        lines_out = render_routed_line(routed).repartition(F.col("output"), salt)
+        lines_out = render_routed_line(routed).hint("rebalance", "output")
         _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))
         _append_batch(routed, f"{out}/all", batch_id)
         routed.unpersist()

@@ -3,12 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer
+    partitions than there are task slots (a small file stored as one row
+    group is read by a single task). Large inputs already split into many
+    partitions and are returned unchanged, so no shuffle is added there.
+
+    After the repartition comes an always-true filter on the partition id.
+    Being non-deterministic, it is a fence the optimizer does not move
+    filters across, so the parsing that later filters need runs on every
+    slot instead of in the one-task scan stage. Column pruning still
+    reaches the scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots).where(F.spark_partition_id() >= 0)
+    return df
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
