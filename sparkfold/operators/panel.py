@@ -44,10 +44,12 @@ def endpoint_growth(tot: DataFrame, key: str, period: str, measure: str,
     aggregate per entity, no window.
     """
     in_base = (F.col(period) >= start) & (F.col(period) < end) & (F.col(measure) != 0)
-    first_base = F.min(F.when(in_base, F.struct(F.col(period).alias("p"), F.col(measure).alias("v"))))
+    # min_by skips rows whose ordering is NULL, so only base candidates count;
+    # its buffer is fixed-width, which keeps the aggregate hash-based.
+    first_base = F.min_by(F.col(measure), F.when(in_base, F.col(period)))
     end_value = F.max(F.when(F.col(period) == end, F.col(measure)))
     per = tot.groupBy(key).agg(first_base.alias("_b"), end_value.alias("_e"))
-    return per.select(key, safe_ratio(F.col("_e") - F.col("_b.v"), F.col("_b.v")).alias(out))
+    return per.select(key, safe_ratio(F.col("_e") - F.col("_b"), F.col("_b")).alias(out))
 
 
 def period_growth(tot: DataFrame, key: str, period: str, measure: str, base: int,

@@ -116,15 +116,17 @@ def county_yearly_series(spark: SparkSession, root: str) -> DataFrame:
 
     The list per county holds one entry per year, so it stays small."""
     tot = panel.totals(records(spark, root), ["fips", "year"], count=None)
-    per = tot.groupBy("fips").agg(
-        F.array_sort(F.collect_list(F.struct("year", "population"))).alias("_s"),
-        F.max(F.struct(F.col("population"), (-F.col("year")).alias("ny"))).alias("_peak"))
+    per = tot.groupBy("fips").agg(F.array_sort(F.collect_list(F.struct("year", "population"))).alias("_s"))
+    # Walking the years in order and replacing only on a strictly larger
+    # total keeps the earliest year of a tie.
+    peak = F.aggregate(F.slice("_s", 2, 1 << 16), F.get("_s", 0),
+                       lambda acc, e: F.when(e["population"] > acc["population"], e).otherwise(acc))
     return per.select(
         "fips",
         F.transform("_s", lambda e: e["year"]).alias("years"),
         F.transform("_s", lambda e: e["population"]).alias("totals"),
-        (-F.col("_peak.ny")).alias("peak_year"),
-        F.col("_peak.population").alias("peak"))
+        peak["year"].alias("peak_year"),
+        peak["population"].alias("peak"))
 
 
 # ---------------------------------------------------------------- reports
