@@ -35,21 +35,52 @@ def totals(df: DataFrame, keys: list[str], measure: str = "population",
     return df.groupBy(*keys).agg(*aggs)
 
 
-def endpoint_growth(tot: DataFrame, key: str, period: str, measure: str,
-                    start: int, end: int, out: str = "growth") -> DataFrame:
-    """Per entity: (end value - base) / base.
-
-    base = the value of the earliest period in [start, end) whose value is
-    non-zero; NULL growth when there is no base or no ``end`` row. One
-    aggregate per entity, no window.
-    """
+def endpoint_values(tot: DataFrame, key: str | list[str], period: str, measure: str,
+                    start: int, end: int) -> DataFrame:
+    """Per entity: ``base`` = the value of the earliest period in [start, end)
+    whose value is non-zero, and ``final`` = the value at ``end``; either is
+    NULL when the entity has no such row. One aggregate, no window."""
+    keys = [key] if isinstance(key, str) else list(key)
     in_base = (F.col(period) >= start) & (F.col(period) < end) & (F.col(measure) != 0)
     # min_by skips rows whose ordering is NULL, so only base candidates count;
     # its buffer is fixed-width, which keeps the aggregate hash-based.
     first_base = F.min_by(F.col(measure), F.when(in_base, F.col(period)))
     end_value = F.max(F.when(F.col(period) == end, F.col(measure)))
-    per = tot.groupBy(key).agg(first_base.alias("_b"), end_value.alias("_e"))
-    return per.select(key, safe_ratio(F.col("_e") - F.col("_b"), F.col("_b")).alias(out))
+    return tot.groupBy(*keys).agg(first_base.alias("base"), end_value.alias("final"))
+
+
+def endpoint_growth(tot: DataFrame, key: str, period: str, measure: str,
+                    start: int, end: int, out: str = "growth") -> DataFrame:
+    """Per entity: (final - base) / base as in :func:`endpoint_values`; NULL
+    growth when there is no base or no ``end`` row."""
+    per = endpoint_values(tot, key, period, measure, start, end)
+    return per.select(key, safe_ratio(F.col("final") - F.col("base"), F.col("base")).alias(out))
+
+
+def rollup_growth(values: DataFrame, group: str, growth: str = "growth") -> DataFrame:
+    """Per group, a summary of its members' endpoint values.
+
+    ``members`` counts members with both endpoints, ``shrinking`` and
+    ``growing`` count negative and positive member growth, ``min_growth``,
+    ``max_growth`` and ``mean_growth`` describe member growth unweighted,
+    and ``weighted_growth`` = (sum of finals - sum of bases) / sum of bases
+    over those members, which is the base-weighted mean of member growth.
+    Members without both endpoints are left out; one partial aggregate.
+    """
+    ok = values.where(F.col("base").isNotNull() & F.col("final").isNotNull())
+    g = safe_ratio(F.col("final") - F.col("base"), F.col("base"))
+    per = ok.select(group, "base", "final", g.alias(growth))
+    agg = per.groupBy(group).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col(growth) < 0).alias("shrinking"),
+        F.count_if(F.col(growth) > 0).alias("growing"),
+        F.min(growth).alias("min_growth"),
+        F.max(growth).alias("max_growth"),
+        F.avg(growth).alias("mean_growth"),
+        F.sum("base").alias("base"),
+        F.sum("final").alias("final"))
+    return agg.withColumn("weighted_growth",
+                          safe_ratio(F.col("final") - F.col("base"), F.col("base")))
 
 
 def period_growth(tot: DataFrame, key: str, period: str, measure: str, base: int,

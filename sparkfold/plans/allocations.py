@@ -3,6 +3,8 @@ risk and rank them; enumerate allocations that spend a budget."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,50 @@ def lowest_risk_allocations(spark: SparkSession, root: str, top: int = 10) -> Da
     return best.select(rank.alias("rank"), *VECTOR, "risk")
 
 
+def return_covariance(spark: SparkSession, root: str, symbols=CLOSE_SYMBOLS) -> list[list[float | None]]:
+    """Sample covariance matrix of the daily log returns of ``symbols``.
+
+    Returns come from each symbol's one close per trading date; they are
+    pivoted to one row per date (one column per symbol) and every pair is
+    reduced with ``covar_samp`` in a single aggregate, each pair over the
+    dates where both symbols have a return. Only that one row of
+    n(n+1)/2 numbers reaches the driver; a cell is None when a pair shares
+    fewer than two dates.
+    """
+    from sparkfold.operators import series
+    from sparkfold.sources.prices import positive_closes
+
+    syms = list(symbols)
+    closes = positive_closes(parsed_prices(tables.load(spark, root, "daily_prices"))
+                             .where(F.col("symbol").isin(syms)))
+    wide = (series.log_returns(closes).groupBy("trade_date")
+            .pivot("symbol", syms).agg(F.max("log_return")))
+    cells = [(i, j) for i in range(len(syms)) for j in range(i, len(syms))]
+    row = wide.agg(*[F.covar_samp(F.col(f"`{syms[i]}`"), F.col(f"`{syms[j]}`")).alias(f"c{i}_{j}")
+                     for i, j in cells]).collect()[0]
+    matrix = [[None] * len(syms) for _ in syms]
+    for i, j in cells:
+        value = row[f"c{i}_{j}"]
+        matrix[i][j] = matrix[j][i] = None if value is None or math.isnan(value) else float(value)
+    return matrix
+
+
+def allocation_return_risk(spark: SparkSession, root: str, symbols=CLOSE_SYMBOLS) -> DataFrame:
+    """Every submitted four-asset share vector scored by w'Sw, where S is the
+    sample covariance of the daily log returns of ``symbols`` (in the order
+    of k1..k4) instead of a fixed matrix; NULL risk when S has an empty
+    cell. The scoring is one column expression over the vectors."""
+    if len(symbols) != len(VECTOR):
+        raise ValueError(f"need {len(VECTOR)} symbols, one per share count")
+    matrix = return_covariance(spark, root, symbols)
+    v = _vectors4(spark, root)
+    if any(c is None for r in matrix for c in r):
+        risk = F.lit(None).cast("double")
+    else:
+        risk = quadratic_risk([F.col(k) for k in VECTOR], matrix)
+    return v.withColumn("risk", risk)
+
+
 def budget_allocations(spark: SparkSession, prices=ASSET_PRICES, target=BUDGET, error=TOLERANCE,
                        complete: bool = False, positive: bool = False,
                        out: str | None = None) -> DataFrame:

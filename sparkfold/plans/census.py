@@ -155,6 +155,25 @@ def county_growth(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return result
 
 
+def county_growth_by_state(spark: SparkSession, root: str, start: int = GROWTH_START,
+                           end: int = GROWTH_END) -> DataFrame:
+    """Endpoint growth of each county rolled up to its state.
+
+    Counties are keyed by the state code and county code of their lines, so
+    the rollup needs no lookup join. Per state: the counties with both a
+    base and an end total, how many shrank and grew, the spread and plain
+    mean of their growth, the summed base and end totals and the
+    base-weighted growth (summed end - summed base) / summed base. Totals
+    are aggregated per (state, fips, year) first, so each later step sees
+    one row per county-year and then one per county.
+    """
+    tot = panel.totals(records(spark, root), ["state", "fips", "year"], count=None)
+    ends = panel.endpoint_values(tot, ["state", "fips"], "year", "population", start, end)
+    rolled = panel.rollup_growth(ends, "state").withColumnRenamed("members", "counties")
+    return rolled.select("state", "counties", "shrinking", "growing", "min_growth", "max_growth",
+                         "mean_growth", "base", "final", "weighted_growth")
+
+
 def _period_rates(recs: DataFrame, base: int) -> DataFrame:
     tot = panel.totals(recs, ["fips", "year"], count=None)
     return panel.period_growth(tot, "fips", "year", "population", base)

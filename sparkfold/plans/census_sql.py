@@ -100,6 +100,30 @@ FROM g JOIN names n ON n.fips = g.fips
 ORDER BY growth NULLS FIRST, state, county, fips
 """
 
+# County endpoint growth per (state code, county code), summarised per state.
+COUNTY_GROWTH_BY_STATE_SQL = CENSUS_RECORDS_CTE + """,
+st AS (
+  SELECT state, fips, year, CAST(sum(population) AS BIGINT) AS population FROM recs GROUP BY state, fips, year
+),
+e AS (
+  SELECT state, fips,
+         arg_min(population, year) FILTER (WHERE year >= 1969 AND year < 2011 AND population <> 0) AS base,
+         max(population) FILTER (WHERE year = 2011) AS final
+  FROM st GROUP BY state, fips
+),
+c AS (
+  SELECT state, base, final, (final - base) / base::DOUBLE AS growth
+  FROM e WHERE base IS NOT NULL AND final IS NOT NULL
+)
+SELECT state, count(*) AS counties,
+       count(*) FILTER (WHERE growth < 0) AS shrinking,
+       count(*) FILTER (WHERE growth > 0) AS growing,
+       min(growth) AS min_growth, max(growth) AS max_growth, avg(growth) AS mean_growth,
+       sum(base) AS base, sum(final) AS final,
+       (sum(final) - sum(base)) / sum(base)::DOUBLE AS weighted_growth
+FROM c GROUP BY state
+"""
+
 
 def _period_rates(base: int) -> str:
     return f"""

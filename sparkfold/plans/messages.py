@@ -147,6 +147,34 @@ def tweet_ticker_pairs(spark: SparkSession, root: str) -> DataFrame:
     return base.where(F.size("_tags") > 1).select("id", F.inline(pairs))
 
 
+def ticker_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per unordered pair of different tickers, the distinct message ids
+    mentioning both, beside each ticker's own distinct ids and their
+    Jaccard index ``both / (first + second - both)``.
+
+    Pairs come from each message's own sorted distinct tags, so there is no
+    join between messages. Both counts aggregate by (key, id) first: a hot
+    pair or ticker is spread over many tasks by id before the final,
+    map-side-combined count. The per-ticker table has one row per ticker.
+    """
+    tags = F.array_sort(F.array_distinct(cashtag_tokens(F.col("tweet"))))
+    base = messages(spark, root).select("id", tags.alias("_tags")).where(F.size("_tags") > 0)
+    pairs = F.flatten(F.transform(
+        "_tags",
+        lambda t, i: F.transform(F.slice("_tags", i + 2, F.size("_tags") - i - 1),
+                                 lambda u: F.struct(t.alias("tag1"), u.alias("tag2")))))
+    both = (base.where(F.size("_tags") > 1).select("id", F.inline(pairs)).distinct()
+                .groupBy("tag1", "tag2").agg(F.count(F.lit(1)).alias("messages")))
+    single = (base.select("id", F.explode("_tags").alias("tag")).distinct()
+                  .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
+    first = single.select(F.col("tag").alias("tag1"), F.col("n").alias("tag1_messages"))
+    second = single.select(F.col("tag").alias("tag2"), F.col("n").alias("tag2_messages"))
+    joined = both.join(first, "tag1").join(second, "tag2")
+    union = F.col("tag1_messages") + F.col("tag2_messages") - F.col("messages")
+    return joined.select("tag1", "tag2", "messages", "tag1_messages", "tag2_messages",
+                         (F.col("messages") / union.cast("double")).alias("jaccard"))
+
+
 # ---------------------------------------------------------------- counts
 
 def mention_counts_by_ticker(spark: SparkSession, root: str) -> DataFrame:

@@ -87,6 +87,23 @@ SELECT a.id, a.tag AS tag1, b.tag AS tag2
 FROM flat a JOIN flat b ON a.msg = b.msg AND a.pos < b.pos
 """
 
+# Distinct ids per unordered pair of different cashtags and per cashtag.
+TICKER_COOCCURRENCE_COUNTS_SQL = MESSAGES_CTE + r"""
+, t AS (
+  SELECT DISTINCT id, unnest(list_filter(regexp_split_to_array(upper(tweet), '[ \t\r\n\f\v]+'),
+                                         lambda x: regexp_full_match(x, '\$[A-Z]{1,5}'))) AS tag
+  FROM msgs
+),
+both_ AS (
+  SELECT a.tag AS tag1, b.tag AS tag2, count(DISTINCT a.id) AS messages
+  FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY a.tag, b.tag
+),
+one AS (SELECT tag, count(DISTINCT id) AS n FROM t GROUP BY tag)
+SELECT tag1, tag2, messages, o1.n AS tag1_messages, o2.n AS tag2_messages,
+       messages / (o1.n + o2.n - messages)::DOUBLE AS jaccard
+FROM both_ JOIN one o1 ON o1.tag = tag1 JOIN one o2 ON o2.tag = tag2
+"""
+
 MENTION_COUNTS_BY_TICKER_SQL = MESSAGES_CTE + """
 SELECT ticker, count(*) AS mentions, count(DISTINCT id) AS messages
 FROM msgs WHERE ticker IS NOT NULL GROUP BY ticker

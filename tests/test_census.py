@@ -15,6 +15,7 @@ CASES = [
     ("county_yearly_series", census.county_yearly_series, census_sql.COUNTY_YEARLY_SERIES_SQL, False),
     ("population_subtotals", census.population_subtotals, census_sql.POPULATION_SUBTOTALS_SQL, True),
     ("county_growth", census.county_growth, census_sql.COUNTY_GROWTH_SQL, True),
+    ("county_growth_by_state", census.county_growth_by_state, census_sql.COUNTY_GROWTH_BY_STATE_SQL, False),
     ("county_period_growth", census.county_period_growth, census_sql.COUNTY_PERIOD_GROWTH_SQL, False),
     ("growth_summary_1969", census.growth_summary_1969, census_sql.GROWTH_SUMMARY_1969_SQL, True),
     ("growth_summary_2001", census.growth_summary_2001, census_sql.GROWTH_SUMMARY_2001_SQL, True),

@@ -14,6 +14,8 @@ CASES = [
     ("flat_map_tags", messages.flat_map_tags, messages_sql.FLAT_MAP_TAGS_SQL),
     ("message_token_arrays", messages.message_token_arrays, messages_sql.MESSAGE_TOKEN_ARRAYS_SQL),
     ("tweet_ticker_pairs", messages.tweet_ticker_pairs, messages_sql.TWEET_TICKER_PAIRS_SQL),
+    ("ticker_cooccurrence_counts", messages.ticker_cooccurrence_counts,
+     messages_sql.TICKER_COOCCURRENCE_COUNTS_SQL),
     ("mention_counts_by_ticker", messages.mention_counts_by_ticker, messages_sql.MENTION_COUNTS_BY_TICKER_SQL),
     ("user_message_counts", messages.user_message_counts, messages_sql.USER_MESSAGE_COUNTS_SQL),
     ("ticker_hourly_mentions", messages.ticker_hourly_mentions, messages_sql.TICKER_HOURLY_MENTIONS_SQL),

@@ -7,6 +7,8 @@ from tests.oracle import assert_same
 CASES = [
     ("allocation_ingest", allocations.allocation_ingest, allocations_sql.ALLOCATION_INGEST_SQL, False),
     ("allocation_risk", allocations.allocation_risk, allocations_sql.ALLOCATION_RISK_SQL, False),
+    ("allocation_return_risk", allocations.allocation_return_risk,
+     allocations_sql.ALLOCATION_RETURN_RISK_SQL, False),
     ("row_predicates", allocations.row_predicates, allocations_sql.ROW_PREDICATES_SQL, False),
     ("rank_allocations_by_risk", allocations.rank_allocations_by_risk,
      allocations_sql.RANK_ALLOCATIONS_BY_RISK_SQL, True),
