@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from sparkfold import tables
+from sparkfold.functions.numbers import safe_ratio
 from sparkfold.functions.text import is_ascii_digits, left_pad, strip_chars
 from sparkfold.operators import panel
 from sparkfold.operators.ordering import global_position
@@ -221,6 +222,24 @@ def county_sex_ratio(spark: SparkSession, root: str, out: str | None = None) ->
     return result
 
 
+def state_sex_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Males per female aged 20 to 40 in 2011 per state code, with the two
+    cohort sizes and the number of counties contributing.
+
+    Sums are taken per (state, fips) first and then rolled up, so the county
+    count needs no distinct aggregate and no lookup is joined."""
+    cohort = _cohort(records(spark, root))
+    m = F.col("population").cast("long")
+    per_county = cohort.groupBy("state", "fips").agg(
+        F.sum(F.when(F.col("is_male"), m)).alias("males"),
+        F.sum(F.when(~F.col("is_male"), m)).alias("females"))
+    agg = per_county.groupBy("state").agg(
+        F.sum("males").alias("males"), F.sum("females").alias("females"),
+        F.count(F.lit(1)).alias("counties"))
+    return agg.select("state", "males", "females", "counties",
+                      safe_ratio(F.col("males"), F.col("females")).alias("sexratio"))
+
+
 def _race_share(recs: DataFrame, names: DataFrame, member: str) -> DataFrame:
     s = panel.cohort_share(_cohort(recs), "fips", "population", F.col(member), out="raceratio")
     return (_named(s, names).select("raceratio", "population", "state", "county", "fips")

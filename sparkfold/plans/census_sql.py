@@ -124,6 +124,18 @@ SELECT state, count(*) AS counties,
 FROM c GROUP BY state
 """
 
+STATE_SEX_RATIO_SQL = CENSUS_RECORDS_CTE + """
+SELECT state, males, females, counties,
+       CASE WHEN females = 0 OR males IS NULL OR females IS NULL THEN NULL
+            ELSE males / females::DOUBLE END AS sexratio
+FROM (
+  SELECT state,
+         CAST(sum(population) FILTER (WHERE is_male) AS BIGINT) AS males,
+         CAST(sum(population) FILTER (WHERE NOT is_male) AS BIGINT) AS females,
+         count(DISTINCT fips) AS counties
+  FROM recs WHERE year = 2011 AND age BETWEEN 20 AND 40 GROUP BY state)
+"""
+
 
 def _period_rates(base: int) -> str:
     return f"""

@@ -20,6 +20,7 @@ CASES = [
     ("growth_summary_1969", census.growth_summary_1969, census_sql.GROWTH_SUMMARY_1969_SQL, True),
     ("growth_summary_2001", census.growth_summary_2001, census_sql.GROWTH_SUMMARY_2001_SQL, True),
     ("county_sex_ratio", census.county_sex_ratio, census_sql.COUNTY_SEX_RATIO_SQL, True),
+    ("state_sex_ratio", census.state_sex_ratio, census_sql.STATE_SEX_RATIO_SQL, False),
     ("county_white_share", census.county_white_share, census_sql.COUNTY_WHITE_SHARE_SQL, True),
     ("county_black_share", census.county_black_share, census_sql.COUNTY_BLACK_SHARE_SQL, True),
     ("lookup_join", census.lookup_join, census_sql.LOOKUP_JOIN_SQL, False),
