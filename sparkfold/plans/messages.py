@@ -210,6 +210,36 @@ def ticker_message_lists(spark: SparkSession, root: str) -> DataFrame:
         F.size("_r").cast("long").alias("messages"))
 
 
+def ticker_message_chunks(spark: SparkSession, root: str, chunk_size: int = 10_000) -> DataFrame:
+    """The lists of :func:`ticker_message_lists` cut into chunks of at most
+    ``chunk_size`` entries, one row per (ticker, chunk).
+
+    Each ticker's rows are numbered in list order by a range-partitioned
+    sort, so a ticker holding a large share of the rows is numbered by many
+    tasks; entry p goes to chunk (p - 1) div ``chunk_size``, and no group
+    gathered in one place exceeds ``chunk_size`` rows. Concatenating a
+    ticker's chunks in chunk order gives its full lists; ``first_position``
+    is the 1-based list position of a chunk's first entry.
+    """
+    if chunk_size < 1:
+        raise ValueError("chunk_size must be at least 1")
+    from sparkfold.operators.ordering import position_within
+
+    rows = tagged(spark, root).select("ticker", "id", "user_id", "tweet", "created_at")
+    order = [F.col("id"), F.col("user_id"), F.col("tweet"), F.col("created_at")]
+    numbered = position_within(rows, ["ticker"], order, "_p")
+    chunk = F.floor((F.col("_p") - 1) / F.lit(chunk_size)).cast("long")
+    per = numbered.groupBy("ticker", chunk.alias("chunk")).agg(
+        F.array_sort(F.collect_list(F.struct("_p", "id", "user_id", "created_at"))).alias("_r"))
+    return per.select(
+        "ticker", "chunk",
+        F.get("_r", 0)["_p"].alias("first_position"),
+        F.transform("_r", lambda e: e["id"]).alias("ids"),
+        F.transform("_r", lambda e: e["user_id"]).alias("user_ids"),
+        F.transform("_r", lambda e: e["created_at"]).alias("created_ats"),
+        F.size("_r").cast("long").alias("messages"))
+
+
 def mention_return_join(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tagged messages per ticker and UTC day beside that day's log
     return."""

@@ -126,6 +126,19 @@ SELECT ticker,
 FROM msgs WHERE ticker IS NOT NULL GROUP BY ticker
 """
 
+# The same lists cut into chunks of 10000 consecutive entries per ticker.
+TICKER_MESSAGE_CHUNKS_SQL = MESSAGES_CTE + """
+, n AS (
+  SELECT ticker, id, user_id, created_at,
+         row_number() OVER (PARTITION BY ticker ORDER BY id, user_id, tweet, created_at) AS p
+  FROM msgs WHERE ticker IS NOT NULL
+)
+SELECT ticker, (p - 1) // 10000 AS chunk, min(p) AS first_position,
+       list(id ORDER BY p) AS ids, list(user_id ORDER BY p) AS user_ids,
+       list(created_at ORDER BY p) AS created_ats, count(*) AS messages
+FROM n GROUP BY ticker, (p - 1) // 10000
+"""
+
 TICKER_MENTION_STREAM_SQL = MESSAGES_CTE + """
 SELECT ticker, count(*) AS mentions FROM msgs WHERE ticker IS NOT NULL GROUP BY ticker
 """

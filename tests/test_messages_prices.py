@@ -20,6 +20,7 @@ CASES = [
     ("user_message_counts", messages.user_message_counts, messages_sql.USER_MESSAGE_COUNTS_SQL),
     ("ticker_hourly_mentions", messages.ticker_hourly_mentions, messages_sql.TICKER_HOURLY_MENTIONS_SQL),
     ("ticker_message_lists", messages.ticker_message_lists, messages_sql.TICKER_MESSAGE_LISTS_SQL),
+    ("ticker_message_chunks", messages.ticker_message_chunks, messages_sql.TICKER_MESSAGE_CHUNKS_SQL),
     ("price_ingest", prices.price_ingest, prices_sql.PRICE_INGEST_SQL),
     ("project_columns", prices.project_columns, prices_sql.PROJECT_COLUMNS_SQL),
     ("rename_columns", prices.rename_columns, prices_sql.RENAME_COLUMNS_SQL),
@@ -48,3 +49,22 @@ def test_query_matches_sql(spark, request, folder, name, query, sql):
         df = df.select("symbol", "position", "trade_date")
         sql = f"SELECT symbol, position, trade_date FROM ({sql})"
     assert_same(df, root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_message_chunks_concatenate_to_lists(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    size = 3
+    chunks = messages.ticker_message_chunks(spark, root, chunk_size=size).collect()
+    joined = {}
+    for r in sorted(chunks, key=lambda r: (r["ticker"], r["chunk"])):
+        assert 1 <= r["messages"] <= size
+        assert r["first_position"] == r["chunk"] * size + 1
+        ids, users, times = joined.setdefault(r["ticker"], ([], [], []))
+        assert len(ids) == r["first_position"] - 1
+        ids.extend(r["ids"])
+        users.extend(r["user_ids"])
+        times.extend(r["created_ats"])
+    lists = {r["ticker"]: (list(r["ids"]), list(r["user_ids"]), list(r["created_ats"]))
+             for r in messages.ticker_message_lists(spark, root).collect()}
+    assert joined == lists
