@@ -314,9 +314,14 @@ def write_population_report(spark: SparkSession, census_path: str, lookup_path:
     """Read census lines and the lookup once and write the nine outputs.
 
     All nine reports start from one shared aggregate of the decoded records
-    by (fips, year, sex, race, age), persisted so the raw lines are decoded
-    once. Returns (output, folder) for each written report.
+    by (fips, year, sex, race, age), persisted and materialised first so the
+    raw lines are decoded once. The nine writes are independent jobs over
+    that aggregate and are submitted together from a small thread pool, so
+    their small sort and write stages share the cluster instead of running
+    one after another. Returns (output, folder) for each written report.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     lines = spark.read.parquet(census_path)
     names = county_lookup(spark.read.parquet(lookup_path))
     recs = census_src.read_population(lines)
@@ -339,8 +344,10 @@ def write_population_report(spark: SparkSession, census_path: str, lookup_path:
     reports["white"] = lambda: write_tsv(_race_share(shared, names, "is_white"), f"{out}/white")
     reports["black"] = lambda: write_tsv(_race_share(shared, names, "is_black"), f"{out}/black")
     try:
-        for write in reports.values():
-            write()
+        shared.count()
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            for done in [pool.submit(write) for write in reports.values()]:
+                done.result()
     finally:
         shared.unpersist()
     return spark.createDataFrame([(k, f"{out}/{k}") for k in reports], "output string, folder string")
