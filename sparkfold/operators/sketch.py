@@ -84,16 +84,24 @@ def _with_meta(cells: DataFrame, params: SketchParams) -> DataFrame:
                         F.col("count").cast("long").alias("count", metadata=meta))
 
 
-def cms_cells(items: DataFrame, key: str, params: SketchParams, by: list[str] | None = None) -> DataFrame:
-    """(by..., row, bucket, count) for the non-NULL ``key`` values."""
+def cms_cells(items: DataFrame, key: str, params: SketchParams, by: list[str] | None = None,
+              weight: str | None = None) -> DataFrame:
+    """(by..., row, bucket, count) for the non-NULL ``key`` values.
+
+    Each item adds 1 to its cell in every row, or its ``weight`` when given:
+    a sketch is linear in the item counts, so the sketch of a table of
+    (key, count) rows equals the sketch of the items they count."""
     by = by or []
+    w = [F.col(weight)] if weight else []
     exploded = (items.where(F.col(key).isNotNull())
-                .select(*by, F.posexplode(bucket_columns(F.col(key), params)).alias("row", "bucket")))
-    return exploded.groupBy(*by, "row", "bucket").agg(F.count(F.lit(1)).alias("count"))
+                .select(*by, *w, F.posexplode(bucket_columns(F.col(key), params)).alias("row", "bucket")))
+    add = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
+    return exploded.groupBy(*by, "row", "bucket").agg(add.alias("count"))
 
 
-def cms_build(items: DataFrame, key: str, params: SketchParams = SketchParams()) -> CountMinSketch:
-    return CountMinSketch(params, _with_meta(cms_cells(items, key, params), params))
+def cms_build(items: DataFrame, key: str, params: SketchParams = SketchParams(),
+              weight: str | None = None) -> CountMinSketch:
+    return CountMinSketch(params, _with_meta(cms_cells(items, key, params, weight=weight), params))
 
 
 def cms_merge(*sketches: CountMinSketch, params: SketchParams | None = None) -> CountMinSketch:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkfold.operators.sketch import SketchParams, cms_build, cms_cells, cms_estimate, cms_merge
 from sparkfold.operators.sketch import CountMinSketch, _with_meta
 from sparkfold.plans.messages import messages
+from sparkfold.session import cut_lineage
 
 DEFAULT_PARAMS = SketchParams(eps=0.01, probability=90, seed=1)
 
@@ -34,10 +35,11 @@ def user_sketch_build(spark: SparkSession, root: str, out: str | None = None) ->
 
 def sketch_merge(spark: SparkSession, root: str, params: SketchParams = DEFAULT_PARAMS) -> DataFrame:
     """Sketches built per day of files, then merged. One pass builds the
-    cells of every day at once; each day's sketch is a slice of that small
+    cells of every day at once and is checkpointed (it holds at most
+    days x depth x width rows); each day's sketch is a slice of that small
     table, and the merge adds them cell by cell."""
     items = user_items(messages(spark, root)).withColumn("day", F.substring_index("file", "/", 1))
-    per_day = cms_cells(items, "user_id", params, by=["day"]).persist()
+    per_day = cut_lineage(cms_cells(items, "user_id", params, by=["day"]))
     days = [r["day"] for r in per_day.select("day").distinct().collect()]
     parts = [CountMinSketch(params, _with_meta(per_day.where(F.col("day") == d), params)) for d in days]
     return cms_merge(*parts, params=params).cells
@@ -47,23 +49,28 @@ def _actual_counts(spark: SparkSession, root: str) -> DataFrame:
     return user_items(messages(spark, root)).groupBy("user_id").agg(F.count(F.lit(1)).alias("actual"))
 
 
+def _counted_sketch(spark: SparkSession, root: str, params: SketchParams = DEFAULT_PARAMS):
+    """(per-user counts, sketch built from them). The messages are scanned
+    and shuffled once; the sketch is derived from the per-user table, which
+    gives the same cells as building it from the items."""
+    counts = _actual_counts(spark, root)
+    return counts, cms_build(counts, "user_id", params, weight="actual")
+
+
 def user_frequency_estimate(spark: SparkSession, root: str) -> DataFrame:
-    sk = user_sketch(spark, root)
-    users = user_items(messages(spark, root)).select("user_id").distinct()
-    return cms_estimate(sk, users, "user_id")
+    counts, sk = _counted_sketch(spark, root)
+    return cms_estimate(sk, counts.select("user_id"), "user_id")
 
 
 def sketch_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    sk = user_sketch(spark, root)
-    return cms_estimate(sk, _actual_counts(spark, root), "user_id").select("user_id", "estimate", "actual")
+    counts, sk = _counted_sketch(spark, root)
+    return cms_estimate(sk, counts, "user_id").select("user_id", "estimate", "actual")
 
 
 def heavy_hitter_users(spark: SparkSession, root: str, phi: float = 0.05) -> DataFrame:
-    """Users whose estimated count is at least ``phi`` of all items. N is
-    read from the sketch itself (the sum of one row's cells)."""
-    sk = user_sketch(spark, root)
-    sk = CountMinSketch(sk.params, sk.cells.persist())
-    n = sk.cells.where(F.col("row") == 0).agg(F.sum("count")).first()[0] or 0
-    users = user_items(messages(spark, root)).select("user_id").distinct()
-    est = cms_estimate(sk, users, "user_id")
-    return est.where(F.col("estimate") >= F.lit(phi * n)).select("user_id", "estimate")
+    """Users whose estimated count is at least ``phi`` of all items. N, the
+    sum of one row's cells, is a scalar subquery of the same plan."""
+    counts, sk = _counted_sketch(spark, root)
+    n = sk.cells.where(F.col("row") == 0).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    est = cms_estimate(sk, counts.select("user_id"), "user_id")
+    return est.where(F.col("estimate") >= F.lit(phi) * n).select("user_id", "estimate")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfold.operators.sketch import SketchParams, cms_build, cms_estimate, cms_merge
+from sparkfold.operators.sketch import SketchParams, bucket_columns, cms_build, cms_estimate, cms_merge
 
 
 def keyed(spark):
@@ -45,3 +45,34 @@ def test_merge_equals_whole_and_rejects_mismatch(spark):
     assert sorted(tuple(r) for r in cms_merge(whole, empty).cells.collect()) == b
     with pytest.raises(ValueError):
         cms_merge(whole, cms_build(items, "key", SketchParams(seed=2)))
+
+
+def test_sketch_of_counts_equals_sketch_of_items(spark):
+    items = keyed(spark)
+    counts = items.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    a = sorted(tuple(r) for r in cms_build(items, "key").cells.collect())
+    b = sorted(tuple(r) for r in cms_build(counts, "key", weight="n").cells.collect())
+    assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_user_sketch_queries_match_item_sketch(spark, request, folder):
+    from sparkfold.plans import sketches
+    from sparkfold.plans.messages import messages
+
+    root = request.getfixturevalue(folder)
+    items = sketches.user_items(messages(spark, root))
+    sk = cms_build(items, "user_id", sketches.DEFAULT_PARAMS)
+    cells = {(r["row"], r["bucket"]): r["count"] for r in sk.cells.collect()}
+    n = sum(c for (row, _), c in cells.items() if row == 0)
+    actual = {r["user_id"]: r["n"] for r in items.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    buckets = {r["user_id"]: r["b"] for r in items.select(
+        "user_id", bucket_columns(F.col("user_id"), sketches.DEFAULT_PARAMS).alias("b")).distinct().collect()}
+    brute = {u: min(cells.get((i, b), 0) for i, b in enumerate(bs)) for u, bs in buckets.items()}
+
+    acc = {r["user_id"]: (r["estimate"], r["actual"]) for r in sketches.sketch_accuracy(spark, root).collect()}
+    assert acc == {u: (brute[u], actual[u]) for u in actual}
+    est = {r["user_id"]: r["estimate"] for r in sketches.user_frequency_estimate(spark, root).collect()}
+    assert est == brute
+    heavy = {r["user_id"] for r in sketches.heavy_hitter_users(spark, root).collect()}
+    assert heavy == {u for u, e in brute.items() if e >= 0.05 * n}
