@@ -152,23 +152,28 @@ def ticker_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
     mentioning both, beside each ticker's own distinct ids and their
     Jaccard index ``both / (first + second - both)``.
 
-    Pairs come from each message's own sorted distinct tags, so there is no
-    join between messages. Both counts aggregate by (key, id) first: a hot
-    pair or ticker is spread over many tasks by id before the final,
-    map-side-combined count. The per-ticker table has one row per ticker.
+    One generator emits, per message, each of its sorted distinct tags
+    alone (``tag2`` NULL) and every pair of them, so there is no join
+    between messages and the messages are parsed once. Entries are made
+    distinct per (tag1, tag2, id) first, which spreads a hot pair or ticker
+    over many tasks by id, then counted with map-side combine. The pair and
+    single rows are told apart by an aggregate output, so both sides read
+    the same shuffle; the single side has one row per ticker.
     """
     tags = F.array_sort(F.array_distinct(cashtag_tokens(F.col("tweet"))))
     base = messages(spark, root).select("id", tags.alias("_tags")).where(F.size("_tags") > 0)
+    alone = F.transform("_tags", lambda t: F.struct(t.alias("tag1"), F.lit(None).cast("string").alias("tag2")))
     pairs = F.flatten(F.transform(
         "_tags",
         lambda t, i: F.transform(F.slice("_tags", i + 2, F.size("_tags") - i - 1),
                                  lambda u: F.struct(t.alias("tag1"), u.alias("tag2")))))
-    both = (base.where(F.size("_tags") > 1).select("id", F.inline(pairs)).distinct()
-                .groupBy("tag1", "tag2").agg(F.count(F.lit(1)).alias("messages")))
-    single = (base.select("id", F.explode("_tags").alias("tag")).distinct()
-                  .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
-    first = single.select(F.col("tag").alias("tag1"), F.col("n").alias("tag1_messages"))
-    second = single.select(F.col("tag").alias("tag2"), F.col("n").alias("tag2_messages"))
+    counted = (base.select("id", F.inline(F.concat(alone, pairs))).distinct()
+                   .groupBy("tag1", "tag2")
+                   .agg(F.count(F.lit(1)).alias("messages"), F.max(F.col("tag2").isNull()).alias("_single")))
+    both = counted.where(~F.col("_single")).select("tag1", "tag2", "messages")
+    single = counted.where(F.col("_single"))
+    first = single.select("tag1", F.col("messages").alias("tag1_messages"))
+    second = single.select(F.col("tag1").alias("tag2"), F.col("messages").alias("tag2_messages"))
     joined = both.join(first, "tag1").join(second, "tag2")
     union = F.col("tag1_messages") + F.col("tag2_messages") - F.col("messages")
     return joined.select("tag1", "tag2", "messages", "tag1_messages", "tag2_messages",

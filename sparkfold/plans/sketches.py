@@ -58,8 +58,10 @@ def _counted_sketch(spark: SparkSession, root: str, params: SketchParams = DEFAU
 
 
 def user_frequency_estimate(spark: SparkSession, root: str) -> DataFrame:
+    # Estimating over the full counts keeps this side identical to the one
+    # the sketch is built from, so adaptive execution reuses its shuffle.
     counts, sk = _counted_sketch(spark, root)
-    return cms_estimate(sk, counts.select("user_id"), "user_id")
+    return cms_estimate(sk, counts, "user_id").select("user_id", "estimate")
 
 
 def sketch_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -72,5 +74,5 @@ def heavy_hitter_users(spark: SparkSession, root: str, phi: float = 0.05) -> Dat
     sum of one row's cells, is a scalar subquery of the same plan."""
     counts, sk = _counted_sketch(spark, root)
     n = sk.cells.where(F.col("row") == 0).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    est = cms_estimate(sk, counts.select("user_id"), "user_id")
+    est = cms_estimate(sk, counts, "user_id")
     return est.where(F.col("estimate") >= F.lit(phi) * n).select("user_id", "estimate")
