@@ -132,13 +132,15 @@ def symbol_date_grid(spark: SparkSession, root: str, max_dates: int = MAX_GRID_D
     is generated inside each symbol's row without shuffling it.
     """
     present = prices(spark, root).select("symbol", "trade_date").distinct()
-    dates = present.select("trade_date").distinct()
+    per_symbol = present.groupBy("symbol").agg(F.collect_list("trade_date").alias("_own"))
+    # The dates are taken from the per-symbol lists, so both sides of the
+    # grid read the same shuffle of the price table.
+    dates = per_symbol.select(F.explode("_own").alias("trade_date")).distinct()
     n_dates = dates.count()
     if n_dates > max_dates:
         raise ValueError(f"{n_dates} distinct dates exceed the grid bound {max_dates}")
     all_dates = dates.agg(F.array_sort(F.collect_list("trade_date")).alias("_all")).withColumn("_k", F.lit(0))
-    per_symbol = (present.groupBy("symbol").agg(F.collect_list("trade_date").alias("_own"))
-                  .withColumn("_k", F.lit(0)))
+    per_symbol = per_symbol.withColumn("_k", F.lit(0))
     joined = per_symbol.join(F.broadcast(all_dates), "_k")
     cells = F.transform("_all", lambda d: F.struct(d.alias("trade_date"),
                                                      F.array_contains("_own", d).alias("has_row")))
