@@ -2,9 +2,11 @@
 
 Message lines arrive as files in a folder. Every job reads them with a
 file-stream source, applies the same parsing as the batch jobs and writes
-through ``foreachBatch``. Each micro-batch lands in its own ``batch=<id>``
-partition with dynamic partition overwrite, so a batch replayed after a
-failure replaces its own earlier attempt: no row is lost or written twice.
+through ``foreachBatch``, where a micro-batch read by fewer tasks than
+there are slots (a few small files) is spread before parsing. Each
+micro-batch overwrites its own ``batch=<id>`` folder, so a batch replayed
+after a failure replaces its earlier attempt: no row is lost or written
+twice.
 Aggregating jobs keep their state in the checkpoint (bounded by the number
 of keys or sketch cells) and rewrite the whole, small result each batch.
 """
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from sparkfold.operators.sketch import SketchParams, bucket_columns
 from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
 from sparkfold.sources import messages as msg_src
+from sparkfold.tables import spread
 
 LINE_SCHEMA = "file string, line string"
 
@@ -32,9 +35,14 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 def _append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> None:
-    (df.withColumn("batch", F.lit(batch_id))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "batch").format(fmt).save(path))
+    """Write one micro-batch to its own ``<path>/batch=<id>`` folder.
+
+    Overwriting exactly that folder makes a replayed batch replace its
+    earlier attempt, and no partition folder has to be staged and moved at
+    commit (dynamic partition overwrite moves every written partition, one
+    per ticker for routing). Reading ``path`` discovers ``batch`` (and the
+    ``partition_by`` columns) as partition columns."""
+    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(f"{path}/batch={batch_id}")
 
 
 def _replace(df: DataFrame, path: str) -> None:
@@ -55,7 +63,7 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bo
     """Parse streaming lines; append accepted rows to ``out/table`` and
     rejected lines with their reason to ``out/quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = msg_src.classify_messages(batch).persist()
+        classified = msg_src.classify_messages(spread(batch)).persist()
         _append_batch(msg_src.accepted_messages(classified), f"{out}/table", batch_id)
         _append_batch(msg_src.rejected_messages(classified), f"{out}/quarantine", batch_id)
         classified.unpersist()
@@ -63,10 +71,11 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bo
 
 
 def routing_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Route tagged messages: padded lines to ``out/by_ticker/output=<T>/``
-    and the combined rows to ``out/all``, batch by batch."""
+    """Route tagged messages: padded lines to
+    ``out/by_ticker/batch=<id>/output=<T>/`` and the combined rows to
+    ``out/all/batch=<id>/``, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = (msg_src.parse_messages(batch).where(F.col("ticker").isNotNull())
+        routed = (msg_src.parse_messages(spread(batch)).where(F.col("ticker").isNotNull())
                   .select(*ROUTED_COLUMNS).persist())
         lines_out = render_routed_line(routed).hint("rebalance", "output")
         _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sparkfold.operators.sketch import SketchParams, cms_build
+from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
 from sparkfold.sources import messages as msg_src
 from sparkfold.streaming import messages as streams
 
@@ -74,8 +75,32 @@ def test_routing_stream_exactly_once(spark):
     cols = ["id", "user_id", "tweet", "created_at", "ticker"]
     want = msg_src.parse_messages(all_lines(spark)).where(F.col("ticker").isNotNull())
     assert bag(final, cols) == bag(want, cols)
-    tickers = sorted(d for d in os.listdir(f"{holder['out']}/by_ticker") if d.startswith("output="))
-    assert tickers == ["output=ABC", "output=QQ", "output=XY"]
+    routed = spark.read.option("lineSep", "\n").text(f"{holder['out']}/by_ticker")
+    assert sorted(routed.columns) == ["batch", "output", "value"]
+    want_lines = render_routed_line(want.select(*ROUTED_COLUMNS))
+    assert bag(routed, ["output", "value"]) == bag(want_lines, ["output", "line"])
+
+
+def test_replayed_batch_is_written_once(spark):
+    """A batch whose commit was lost is run again under the same id and
+    replaces its own output instead of adding to it."""
+    src = tempfile.mkdtemp(prefix="run-src-")
+    work = tempfile.mkdtemp(prefix="run-out-")
+    out, ck = f"{work}/out", f"{work}/ck"
+    for i, n in enumerate(LINES):
+        drop_file(src, i, n)
+    streams.routing_stream(streams.line_stream(spark, src, "tweet_lines*.parquet", 2), out, ck)
+    commits = sorted(int(f) for f in os.listdir(f"{ck}/commits") if f.isdigit())
+    assert commits == [0, 1]
+    os.remove(f"{ck}/commits/1")
+    if os.path.exists(f"{ck}/commits/.1.crc"):
+        os.remove(f"{ck}/commits/.1.crc")
+    streams.routing_stream(streams.line_stream(spark, src, "tweet_lines*.parquet", 2), out, ck)
+    assert os.path.exists(f"{ck}/commits/1")
+    want = msg_src.parse_messages(all_lines(spark)).where(F.col("ticker").isNotNull())
+    cols = ["id", "user_id", "tweet", "created_at", "ticker"]
+    assert bag(spark.read.parquet(f"{out}/all"), cols) == bag(want, cols)
+    assert spark.read.text(f"{out}/by_ticker").count() == want.count()
 
 
 def test_mention_stream(spark):
