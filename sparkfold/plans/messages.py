@@ -247,14 +247,26 @@ def ticker_message_chunks(spark: SparkSession, root: str, chunk_size: int = 10_0
 
 def mention_return_join(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tagged messages per ticker and UTC day beside that day's log
-    return."""
-    from sparkfold.plans.prices import symbol_log_returns
+    return.
+
+    A symbol's returns depend only on its own closes, so the closes are
+    semi-joined to the mentioned symbols (one row per ticker) before the
+    per-symbol window: only mentioned symbols' series are ordered and
+    joined, however large the price table is."""
+    from sparkfold.operators import series
+    from sparkfold.plans.prices import daily_closes
 
     day = message_day(F.col("created_at"))
     uniq = dedupe_messages(spark, root).where(F.col("ticker").isNotNull())
     per_day = (uniq.select(F.substring("ticker", 2, 1 << 20).alias("symbol"), day.alias("trade_date"), "id")
                    .where(F.col("trade_date").isNotNull())
                    .groupBy("symbol", "trade_date").agg(F.count_distinct("id").alias("messages")))
-    returns = symbol_log_returns(spark, root).select("symbol", "trade_date", "log_return")
+    # Rolling the day counts up keeps them in use, so this side stays the
+    # same plan as ``per_day`` and reuses its shuffle (a bare distinct of
+    # the symbols would be planned, and the messages parsed, again).
+    mentioned = (per_day.groupBy("symbol").agg(F.sum("messages").alias("_m"))
+                        .where(F.col("_m") > 0).select("symbol"))
+    closes = daily_closes(spark, root).join(mentioned, "symbol", "left_semi")
+    returns = series.log_returns(closes).select("symbol", "trade_date", "log_return")
     return per_day.join(returns, ["symbol", "trade_date"], "inner").select(
         "symbol", "trade_date", "messages", "log_return")

@@ -21,6 +21,7 @@ CASES = [
     ("ticker_hourly_mentions", messages.ticker_hourly_mentions, messages_sql.TICKER_HOURLY_MENTIONS_SQL),
     ("ticker_message_lists", messages.ticker_message_lists, messages_sql.TICKER_MESSAGE_LISTS_SQL),
     ("ticker_message_chunks", messages.ticker_message_chunks, messages_sql.TICKER_MESSAGE_CHUNKS_SQL),
+    ("mention_return_join", messages.mention_return_join, messages_sql.MENTION_RETURN_JOIN_SQL),
     ("price_ingest", prices.price_ingest, prices_sql.PRICE_INGEST_SQL),
     ("project_columns", prices.project_columns, prices_sql.PROJECT_COLUMNS_SQL),
     ("rename_columns", prices.rename_columns, prices_sql.RENAME_COLUMNS_SQL),
