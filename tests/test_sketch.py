@@ -76,3 +76,14 @@ def test_user_sketch_queries_match_item_sketch(spark, request, folder):
     assert est == brute
     heavy = {r["user_id"] for r in sketches.heavy_hitter_users(spark, root).collect()}
     assert heavy == {u for u, e in brute.items() if e >= 0.05 * n}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_per_day_merge_equals_whole_sketch(spark, request, folder):
+    from sparkfold.plans import sketches
+
+    root = request.getfixturevalue(folder)
+    merged = sorted(tuple(r) for r in sketches.sketch_merge(spark, root).collect())
+    whole = sorted(tuple(r) for r in sketches.user_sketch_build(spark, root).collect())
+    assert merged == whole
+    assert all(c > 0 for _, _, c in merged)
