@@ -83,35 +83,49 @@ def rollup_growth(values: DataFrame, group: str, growth: str = "growth") -> Data
                           safe_ratio(F.col("final") - F.col("base"), F.col("base")))
 
 
-def period_growth(tot: DataFrame, key: str, period: str, measure: str, base: int,
-                  out: str = "rate") -> DataFrame:
-    """Period-over-period rates after each entity's last restart.
+def _marked_rates(tot: DataFrame, key: str, period: str, measure: str, base: int,
+                  out: str) -> DataFrame:
+    """Every (entity, period) row with ``out`` = its rate over the previous
+    period and ``_after`` = whether it follows the entity's last restart.
 
     Walking an entity's periods in order, the first period, the ``base``
-    period and any period whose predecessor is 0 restart the history; the
-    other periods get (value - previous) / previous. Only the rates after
-    the last restart are returned. The window is partitioned by entity over
-    pre-aggregated rows, so it holds one row per period.
-    """
+    period and any period whose predecessor is 0 restart the history. The
+    window is partitioned by entity over pre-aggregated rows, so it holds
+    one row per period."""
     w = Window.partitionBy(key).orderBy(period)
     prev = F.lag(measure).over(w)
     marked = tot.select(key, period, measure, prev.alias("_prev"))
     restart = F.col("_prev").isNull() | (F.col(period) == base) | (F.col("_prev") == 0)
-    marked = marked.withColumn("_restart", restart)
-    last = F.max(F.when(F.col("_restart"), F.col(period))).over(Window.partitionBy(key))
-    return (marked.withColumn("_last", last)
-            .where(F.col(period) > F.col("_last"))
-            .select(key, period, ((F.col(measure) - F.col("_prev")) / F.col("_prev")).alias(out)))
-
-
-def growth_summary(entities: DataFrame, rates: DataFrame, key: str, rate: str = "rate") -> DataFrame:
-    """Per entity: ``upyears`` = rates above 0 and ``avg`` = mean of the
-    non-zero rates (NULL when none); entities without rates get 0 and NULL."""
-    agg = rates.groupBy(key).agg(
-        F.count_if(F.col(rate) > 0).alias("upyears"),
-        F.avg(F.when(F.col(rate) != 0, F.col(rate))).alias("avg"))
-    return (entities.select(key).join(agg, key, "left")
-            .select(key, F.coalesce("upyears", F.lit(0)).cast("long").alias("upyears"), "avg"))
+    last = F.max(F.when(restart, F.col(period))).over(Window.partitionBy(key))
+    return marked.select(
+        key, period,
+        # Restart rows may follow a 0 and are never counted; try_divide
+        # leaves them NULL instead of failing.
+        F.try_divide((F.col(measure) - F.col("_prev")).cast("double"), F.col("_prev").cast("double")).alias(out),
+        (F.col(period) > last).alias("_after"))
+
+
+def period_growth(tot: DataFrame, key: str, period: str, measure: str, base: int,
+                  out: str = "rate") -> DataFrame:
+    """Period-over-period rates after each entity's last restart (see
+    :func:`_marked_rates`); the other periods get no row."""
+    return (_marked_rates(tot, key, period, measure, base, out)
+            .where(F.col("_after")).select(key, period, out))
+
+
+def growth_summary(tot: DataFrame, key: str, period: str, measure: str, base: int) -> DataFrame:
+    """Per entity of ``tot``: ``upyears`` = rates after its last restart that
+    are above 0 and ``avg`` = mean of those rates that are non-zero (NULL
+    when none); an entity without such rates gets 0 and NULL.
+
+    One aggregate over the window's rows, keyed like the window, so every
+    entity is present without a separate entity list or join and no further
+    shuffle is needed."""
+    m = _marked_rates(tot, key, period, measure, base, "_rate")
+    counted = F.col("_after") & (F.col("_rate") > 0)
+    return m.groupBy(key).agg(
+        F.count_if(counted).cast("long").alias("upyears"),
+        F.avg(F.when(F.col("_after") & (F.col("_rate") != 0), F.col("_rate"))).alias("avg"))
 
 
 def cohort_ratio(df: DataFrame, key: str, measure: str, numerator: Column,

@@ -185,8 +185,8 @@ def county_period_growth(spark: SparkSession, root: str, base: int = GROWTH_STAR
 
 
 def _summary(recs: DataFrame, names: DataFrame, base: int) -> DataFrame:
-    counties = recs.select("fips").distinct()
-    s = panel.growth_summary(counties, _period_rates(recs, base), "fips")
+    tot = panel.totals(recs, ["fips", "year"], count=None)
+    s = panel.growth_summary(tot, "fips", "year", "population", base)
     return _named(s, names).select("state", "county", "fips", "upyears", "avg")
 
 

@@ -173,8 +173,13 @@ def ticker_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
     both = counted.where(~F.col("_single")).select("tag1", "tag2", "messages")
     single = counted.where(F.col("_single"))
     first = single.select("tag1", F.col("messages").alias("tag1_messages"))
-    second = single.select(F.col("tag1").alias("tag2"), F.col("messages").alias("tag2_messages"))
-    joined = both.join(first, "tag1").join(second, "tag2")
+    second = single.select(F.col("tag1").alias("_tag2"), F.col("messages").alias("tag2_messages"))
+    # A plain equality on tag2 would let the optimizer infer "tag2 is not
+    # NULL" and push it under the pair side's aggregate, which then no longer
+    # matches the single side and its messages would be parsed again; pair
+    # rows never have a NULL tag2, so the null-safe equality gives the same rows.
+    with_first = both.join(first, "tag1")
+    joined = with_first.join(second, with_first["tag2"].eqNullSafe(second["_tag2"]))
     union = F.col("tag1_messages") + F.col("tag2_messages") - F.col("messages")
     return joined.select("tag1", "tag2", "messages", "tag1_messages", "tag2_messages",
                          (F.col("messages") / union.cast("double")).alias("jaccard"))

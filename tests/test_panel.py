@@ -22,8 +22,7 @@ def test_endpoint_growth_cases(spark):
 
 def summary(spark, series, base):
     tot = totals_df(spark, series)
-    rates = panel.period_growth(tot, "fips", "year", "population", base)
-    s = panel.growth_summary(tot.select("fips").distinct(), rates, "fips")
+    s = panel.growth_summary(tot, "fips", "year", "population", base)
     return {r["fips"]: (r["upyears"], r["avg"]) for r in s.collect()}
 
 
@@ -81,3 +80,24 @@ def test_subtotals_shape(spark):
     label = F.when(F.col("is_male"), "Male").otherwise("Female")
     got = [tuple(r) for r in panel.subtotals(df, ["year"], label, "population").collect()]
     assert got == [(1969, "ALL", 7), (1969, "Female", 4), (1969, "Male", 3), (1970, "ALL", 5), (1970, "Male", 5)]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.dictionaries(
+    st.sampled_from(["01001", "01003", "02005"]),
+    st.lists(st.tuples(st.integers(1965, 1975), st.integers(0, 5)), min_size=1, max_size=8,
+             unique_by=lambda t: t[0]),
+    min_size=1))
+def test_growth_summary_matches_sequential_model(spark, series):
+    got = summary(spark, series, 1969)
+    want = {}
+    for f, pts in series.items():
+        rates = [r for _, r in sequential_rates(pts, 1969)]
+        nonzero = [r for r in rates if r != 0]
+        want[f] = (sum(1 for r in rates if r > 0), sum(nonzero) / len(nonzero) if nonzero else None)
+    assert set(got) == set(want)
+    for f, (up, avg) in want.items():
+        assert got[f][0] == up
+        assert (got[f][1] is None) == (avg is None)
+        if avg is not None:
+            assert abs(got[f][1] - avg) < 1e-9
