@@ -63,18 +63,18 @@ def close_pairs_within(closes: DataFrame, max_days: int, min_move: float, by: st
     """Pairs (d1, d2) of one group with 0 < d2 - d1 <= max_days and
     |ln p2 - ln p1| >= min_move.
 
-    A range self-join made an equi-join: dates fall in buckets of
-    ``max_days`` days, every later partner of d1 sits in d1's bucket or the
-    next, so each left row meets at most two buckets of at most
-    ``max_days`` points. No group ever meets a whole symbol's history.
+    ``closes`` holds one price per (group, date). A window per group with a
+    range frame of the next ``max_days`` calendar days gathers each date's
+    later partners (at most ``max_days`` of them), so the range condition
+    needs no self-join: the input is read and shuffled once, and a group's
+    window holds one row per trading date.
     """
     day = F.datediff(F.col(time), F.lit("1970-01-01"))
-    bucket = F.floor(day / max_days)
-    right = closes.select(by, F.col(time).alias("d2"), F.col(price).alias("_p2"), bucket.alias("_b"))
-    left = closes.select(by, F.col(time).alias("d1"), F.col(price).alias("_p1"),
-                         F.explode(F.array(bucket, bucket + 1)).alias("_b"))
-    pairs = left.join(right, [by, "_b"])
+    w = Window.partitionBy(by).orderBy("_day").rangeBetween(1, max_days)
+    later = F.collect_list(F.struct(F.col("d1").alias("d2"), F.col("_p1").alias("_p2"))).over(w)
+    ahead = (closes.select(by, F.col(time).alias("d1"), F.col(price).alias("_p1"), day.alias("_day"))
+                   .withColumn("_ahead", later))
     move = F.ln("_p2") - F.ln("_p1")
-    return (pairs.where((F.col("d2") > F.col("d1")) & (F.datediff("d2", "d1") <= max_days))
-            .select(by, "d1", "d2", move.alias("move"))
-            .where(F.abs("move") >= min_move))
+    return (ahead.select(by, "d1", "_p1", F.inline("_ahead"))
+                 .select(by, "d1", "d2", move.alias("move"))
+                 .where(F.abs("move") >= min_move))
