@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "sparkfold") -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC clock, no web UI."""
+    """A session tuned for these jobs: AQE on, UTC clock, no web UI.
+
+    Adaptive coalescing keeps shuffle partitions of at least 256 KB instead
+    of 1 MB, so a small shuffle feeding a write of many folders (one per
+    ticker) still uses every slot; large shuffles are sized by the advisory
+    partition size as before."""
     spark = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
