@@ -222,6 +222,21 @@ def county_sex_ratio(spark: SparkSession, root: str, out: str | None = None) ->
     return result
 
 
+def population_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Population per year, five-year age group and sex, with each cell's
+    share of that year's total (NULL when the year's total is 0).
+
+    The records are aggregated to (year, age, sex) cells first; the year
+    total is a window over those cells, at most two per age group."""
+    from pyspark.sql import Window
+
+    recs = records(spark, root)
+    cells = panel.totals(recs.withColumn("sex", _sex_label(recs)), ["year", "age", "sex"], count=None)
+    year_total = F.sum("population").over(Window.partitionBy("year"))
+    return cells.select("year", "age", "sex", "population",
+                        safe_ratio(F.col("population"), year_total).alias("share"))
+
+
 def state_sex_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Males per female aged 20 to 40 in 2011 per state code, with the two
     cohort sizes and the number of counties contributing.

@@ -124,6 +124,16 @@ SELECT state, count(*) AS counties,
 FROM c GROUP BY state
 """
 
+POPULATION_AGE_PROFILE_SQL = CENSUS_RECORDS_CTE + """
+SELECT year, age, sex, population,
+       CASE WHEN sum(population) OVER (PARTITION BY year) = 0 THEN NULL
+            ELSE population / (sum(population) OVER (PARTITION BY year))::DOUBLE END AS share
+FROM (
+  SELECT year, age, CASE WHEN is_male THEN 'Male' ELSE 'Female' END AS sex,
+         CAST(sum(population) AS BIGINT) AS population
+  FROM recs GROUP BY 1, 2, 3)
+"""
+
 STATE_SEX_RATIO_SQL = CENSUS_RECORDS_CTE + """
 SELECT state, males, females, counties,
        CASE WHEN females = 0 OR males IS NULL OR females IS NULL THEN NULL

@@ -112,6 +112,27 @@ def symbol_log_returns(spark: SparkSession, root: str) -> DataFrame:
     return series.log_returns(daily_closes(spark, root))
 
 
+# Trading days per year used to annualise a daily standard deviation.
+TRADING_DAYS_PER_YEAR = 252
+
+
+def symbol_yearly_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and calendar year of the return's earlier date: the number
+    of daily log returns, their mean, their sample standard deviation (NULL
+    below two returns) and the annualised volatility, the standard deviation
+    times the square root of 252 trading days.
+
+    One aggregate over the per-symbol return series, which already holds one
+    row per trading date."""
+    r = symbol_log_returns(spark, root)
+    agg = r.groupBy("symbol", F.year("trade_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.avg("log_return").alias("mean_return"),
+        F.stddev_samp("log_return").alias("stddev_return"))
+    return agg.withColumn("annualized_volatility",
+                          F.col("stddev_return") * F.lit(TRADING_DAYS_PER_YEAR ** 0.5))
+
+
 def yearly_log_return(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     closes = daily_closes(spark, root).where(F.year("trade_date") == year)
     return series.total_log_return(closes)

@@ -112,3 +112,12 @@ PRICE_CALENDAR_ORDER_SQL = PRICES_CTE + """
 SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS position, trade_date, close
 FROM prices
 """
+
+# Per symbol and year of the earlier date: count, mean and sample standard
+# deviation of daily log returns, annualised with 252 trading days.
+SYMBOL_YEARLY_VOLATILITY_SQL = PRICES_CTE + """
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS returns,
+       avg(log_return) AS mean_return, stddev_samp(log_return) AS stddev_return,
+       stddev_samp(log_return) * sqrt(252) AS annualized_volatility
+FROM rets GROUP BY symbol, year(trade_date)
+"""

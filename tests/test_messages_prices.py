@@ -32,6 +32,7 @@ CASES = [
     ("yearly_direction_counts", prices.yearly_direction_counts, prices_sql.YEARLY_DIRECTION_COUNTS_SQL),
     ("direction_counts_by_year", prices.direction_counts_by_year, prices_sql.DIRECTION_COUNTS_BY_YEAR_SQL),
     ("symbol_log_returns", prices.symbol_log_returns, prices_sql.SYMBOL_LOG_RETURNS_SQL),
+    ("symbol_yearly_volatility", prices.symbol_yearly_volatility, prices_sql.SYMBOL_YEARLY_VOLATILITY_SQL),
     ("yearly_log_return", prices.yearly_log_return, prices_sql.YEARLY_LOG_RETURN_SQL),
     ("big_move_pairs", prices.big_move_pairs, prices_sql.BIG_MOVE_PAIRS_SQL),
     ("symbol_date_grid", prices.symbol_date_grid, prices_sql.SYMBOL_DATE_GRID_SQL),
