@@ -17,15 +17,18 @@ from sparkfold.session import cut_lineage
 def global_position(df: DataFrame, order_by: list, name: str = "position") -> DataFrame:
     """``df`` sorted by ``order_by`` plus a 1-based, gapless ``name`` column.
 
-    The sorted rows are checkpointed once so the partition layout and the
-    row ids are fixed for both the counting pass and the numbering pass.
-    Rows come back partition by partition in the sorted order.
+    The input is checkpointed once with a row id, which then breaks ties in
+    the sort. Every sort key is unique, so the range sort is deterministic
+    (a recomputed partition holds the same rows in the same order) and a
+    large group of rows with equal keys, such as many copies of one row, is
+    split over several range partitions instead of being sorted by one
+    task. Rows come back partition by partition in the sorted order.
     """
     cols = df.columns
-    tagged = cut_lineage(
-        df.orderBy(*order_by)
-          .withColumn("_pid", F.spark_partition_id())
-          .withColumn("_mid", F.monotonically_increasing_id()))
+    base = cut_lineage(df.withColumn("_tie", F.monotonically_increasing_id()))
+    tagged = (base.orderBy(*order_by, F.col("_tie"))
+                  .withColumn("_pid", F.spark_partition_id())
+                  .withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
