@@ -78,7 +78,9 @@ def bucket_columns(item: Column, params: SketchParams) -> Column:
                      for a, b in params.coefficients()])
 
 
-def _with_meta(cells: DataFrame, params: SketchParams) -> DataFrame:
+def typed_cells(cells: DataFrame, params: SketchParams) -> DataFrame:
+    """(row int, bucket int, count bigint) cells typed for a sketch of
+    ``params``, with the parameters kept in the metadata of ``count``."""
     meta = {"count_min_sketch": json.dumps(params.describe())}
     return cells.select(F.col("row").cast("int").alias("row"), F.col("bucket").cast("int").alias("bucket"),
                         F.col("count").cast("long").alias("count", metadata=meta))
@@ -101,7 +103,7 @@ def cms_cells(items: DataFrame, key: str, params: SketchParams, by: list[str] |
 
 def cms_build(items: DataFrame, key: str, params: SketchParams = SketchParams(),
               weight: str | None = None) -> CountMinSketch:
-    return CountMinSketch(params, _with_meta(cms_cells(items, key, params, weight=weight), params))
+    return CountMinSketch(params, typed_cells(cms_cells(items, key, params, weight=weight), params))
 
 
 def cms_merge(*sketches: CountMinSketch, params: SketchParams | None = None) -> CountMinSketch:
@@ -113,7 +115,7 @@ def cms_merge(*sketches: CountMinSketch, params: SketchParams | None = None) ->
         from pyspark.sql import SparkSession
         spark = SparkSession.getActiveSession()
         empty = spark.createDataFrame([], "row int, bucket int, count bigint")
-        return CountMinSketch(params, _with_meta(empty, params))
+        return CountMinSketch(params, typed_cells(empty, params))
     first = sketches[0].params
     for s in sketches[1:]:
         if s.params.describe() != first.describe():
@@ -124,7 +126,7 @@ def cms_merge(*sketches: CountMinSketch, params: SketchParams | None = None) ->
     for s in sketches[1:]:
         cells = cells.unionByName(s.cells)
     merged = cells.groupBy("row", "bucket").agg(F.sum("count").alias("count"))
-    return CountMinSketch(first, _with_meta(merged.where(F.col("count") > 0), first))
+    return CountMinSketch(first, typed_cells(merged.where(F.col("count") > 0), first))
 
 
 def cms_estimate(sketch: CountMinSketch, keys: DataFrame, key: str, out: str = "estimate") -> DataFrame:

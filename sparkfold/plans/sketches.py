@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators.sketch import SketchParams, cms_build, cms_cells, cms_estimate, cms_merge
-from sparkfold.operators.sketch import CountMinSketch, _with_meta
+from sparkfold.operators.sketch import CountMinSketch, typed_cells
 from sparkfold.plans.messages import messages
 from sparkfold.session import cut_lineage
 
@@ -41,7 +41,7 @@ def sketch_merge(spark: SparkSession, root: str, params: SketchParams = DEFAULT_
     items = user_items(messages(spark, root)).withColumn("day", F.substring_index("file", "/", 1))
     per_day = cut_lineage(cms_cells(items, "user_id", params, by=["day"]))
     days = [r["day"] for r in per_day.select("day").distinct().collect()]
-    parts = [CountMinSketch(params, _with_meta(per_day.where(F.col("day") == d), params)) for d in days]
+    parts = [CountMinSketch(params, typed_cells(per_day.where(F.col("day") == d), params)) for d in days]
     return cms_merge(*parts, params=params).cells
 
 
