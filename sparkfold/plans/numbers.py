@@ -4,7 +4,6 @@ keys, stepped ranges per part and Pythagorean triples of part keys."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkfold import tables
 from sparkfold.operators.combinatorics import (combinations, permutations,
