@@ -155,7 +155,10 @@ def pythagorean_triples(candidates: DataFrame, value: str) -> DataFrame:
     is about N·log N for the largest value N instead of N².
     """
     vals = candidates.select(F.col(value).cast("long").alias("v")).where(F.col("v") >= 1).distinct()
-    top = vals.agg(F.max("v").alias("_n"))
+    # Counting the candidates (no candidates, no triples) keeps the distinct
+    # under this aggregate, so it shares the candidates' shuffle with the
+    # semi-joins below and the table is read once.
+    top = vals.agg(F.max("v").alias("_n"), F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 0)
     m = top.select("_n", F.explode(F.sequence(F.lit(2).cast("long"),
                                               F.greatest(F.lit(2).cast("long"),
                                                          F.floor(F.sqrt("_n")).cast("long")))).alias("m"))
