@@ -4,9 +4,9 @@ Message lines arrive as files in a folder. Every job reads them with a
 file-stream source, applies the same parsing as the batch jobs and writes
 through ``foreachBatch``, where a micro-batch read by fewer tasks than
 there are slots (a few small files) is spread before parsing. Each
-micro-batch overwrites its own ``batch=<id>`` folder, so a batch replayed
-after a failure replaces its earlier attempt: no row is lost or written
-twice.
+micro-batch lands in its own ``batch=<id>`` partition with dynamic
+partition overwrite, so a batch replayed after a failure replaces its
+earlier attempt: no row is lost or written twice.
 Aggregating jobs keep their state in the checkpoint (bounded by the number
 of keys or sketch cells) and rewrite the whole, small result each batch.
 """
@@ -35,14 +35,15 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 def _append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch to its own ``<path>/batch=<id>`` folder.
+    """Append one micro-batch under ``<path>/<partition_by...>/batch=<id>/``.
 
-    Overwriting exactly that folder makes a replayed batch replace its
-    earlier attempt, and no partition folder has to be staged and moved at
-    commit (dynamic partition overwrite moves every written partition, one
-    per ticker for routing). Reading ``path`` discovers ``batch`` (and the
-    ``partition_by`` columns) as partition columns."""
-    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(f"{path}/batch={batch_id}")
+    Dynamic partition overwrite replaces only the partitions this batch
+    writes, so a replayed batch replaces its earlier attempt while the other
+    batches stay; per-key outputs keep one folder per key with a sub-folder
+    per batch."""
+    (df.withColumn("batch", F.lit(batch_id))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by, "batch").format(fmt).save(path))
 
 
 def _replace(df: DataFrame, path: str) -> None:
@@ -71,9 +72,9 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bo
 
 
 def routing_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Route tagged messages: padded lines to
-    ``out/by_ticker/batch=<id>/output=<T>/`` and the combined rows to
-    ``out/all/batch=<id>/``, batch by batch."""
+    """Route tagged messages: padded lines appended to the per-ticker
+    outputs ``out/by_ticker/output=<T>/batch=<id>/`` and the combined rows
+    to ``out/all/batch=<id>/``, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = (msg_src.parse_messages(spread(batch)).where(F.col("ticker").isNotNull())
                   .select(*ROUTED_COLUMNS).persist())
