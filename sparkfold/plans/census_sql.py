@@ -119,7 +119,7 @@ SELECT state, count(*) AS counties,
        count(*) FILTER (WHERE growth < 0) AS shrinking,
        count(*) FILTER (WHERE growth > 0) AS growing,
        min(growth) AS min_growth, max(growth) AS max_growth, avg(growth) AS mean_growth,
-       sum(base) AS base, sum(final) AS final,
+       CAST(sum(base) AS BIGINT) AS base, CAST(sum(final) AS BIGINT) AS final,
        (sum(final) - sum(base)) / sum(base)::DOUBLE AS weighted_growth
 FROM c GROUP BY state
 """
@@ -236,8 +236,8 @@ WHERE year BETWEEN 2001 AND 2011 AND is_male AND population > 0 AND suffix(fips,
 
 LINE_TEXT_FUNCTIONS_SQL = """
 SELECT file, line,
-       length(line) AS length,
-       length(trim(line, ' ' || chr(9) || chr(13) || chr(10))) AS trimmed_length,
+       CAST(length(line) AS INTEGER) AS length,
+       CAST(length(trim(line, ' ' || chr(9) || chr(13) || chr(10))) AS INTEGER) AS trimmed_length,
        substr(line, 1, 4) AS year_text,
        substr(line, 7, 5) AS fips_text,
        regexp_full_match(trim(line, ' ' || chr(9) || chr(13) || chr(10)), '[0-9]+') AS all_digits,
