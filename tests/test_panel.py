@@ -101,3 +101,19 @@ def test_growth_summary_matches_sequential_model(spark, series):
         assert (got[f][1] is None) == (avg is None)
         if avg is not None:
             assert abs(got[f][1] - avg) < 1e-9
+
+
+def test_rollup_growth_cases(spark):
+    # Made-up county series: base is the first non-zero total in [1969, 2011).
+    series = {"a1": [(1969, 100), (2011, 150)], "a2": [(1969, 0), (1980, 200), (2011, 100)],
+              "a3": [(1969, 10)], "b1": [(2011, 5)], "b2": [(1970, 40), (2011, 40)]}
+    tot = totals_df(spark, series).withColumn("state", F.substring("fips", 1, 1))
+    ends = panel.endpoint_values(tot, ["state", "fips"], "year", "population", 1969, 2011)
+    got = {r["state"]: r.asDict() for r in panel.rollup_growth(ends, "state").collect()}
+    a = got["a"]
+    assert (a["members"], a["shrinking"], a["growing"]) == (2, 1, 1)
+    assert (a["min_growth"], a["max_growth"], a["mean_growth"]) == (-0.5, 0.5, 0.0)
+    assert (a["base"], a["final"]) == (300, 250)
+    assert abs(a["weighted_growth"] - (250 - 300) / 300) < 1e-12
+    b = got["b"]
+    assert (b["members"], b["shrinking"], b["growing"], b["weighted_growth"]) == (1, 0, 0, 0.0)
