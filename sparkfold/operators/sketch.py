@@ -129,6 +129,19 @@ def cms_merge(*sketches: CountMinSketch, params: SketchParams | None = None) ->
     return CountMinSketch(first, typed_cells(merged.where(F.col("count") > 0), first))
 
 
+def cms_merge_parts(parts: DataFrame, params: SketchParams, part: str | list[str]) -> CountMinSketch:
+    """Merge a table of sketches, one per value of ``part``, all built with
+    ``params`` (as :func:`cms_cells` with ``by`` builds them): the cell-wise
+    sum over the parts. The plan does not grow with the number of parts and
+    nothing is gathered on the driver."""
+    parts_cols = [part] if isinstance(part, str) else list(part)
+    missing = [c for c in [*parts_cols, "row", "bucket", "count"] if c not in parts.columns]
+    if missing:
+        raise ValueError(f"a table of sketches needs the columns {missing}")
+    merged = parts.groupBy("row", "bucket").agg(F.sum("count").alias("count"))
+    return CountMinSketch(params, typed_cells(merged.where(F.col("count") > 0), params))
+
+
 def cms_estimate(sketch: CountMinSketch, keys: DataFrame, key: str, out: str = "estimate") -> DataFrame:
     """``keys`` plus the estimate of each key: the minimum over rows of its
     cell (0 for an empty cell).

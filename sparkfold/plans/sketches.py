@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.operators.sketch import SketchParams, cms_build, cms_cells, cms_estimate, cms_merge
-from sparkfold.operators.sketch import CountMinSketch, typed_cells
+from sparkfold.operators.sketch import SketchParams, cms_build, cms_cells, cms_estimate, cms_merge_parts
+from sparkfold.operators.sketch import CountMinSketch
 from sparkfold.plans.messages import messages
 from sparkfold.session import cut_lineage
 
@@ -35,14 +35,12 @@ def user_sketch_build(spark: SparkSession, root: str, out: str | None = None) ->
 
 def sketch_merge(spark: SparkSession, root: str, params: SketchParams = DEFAULT_PARAMS) -> DataFrame:
     """Sketches built per day of files, then merged. One pass builds the
-    cells of every day at once and is checkpointed (it holds at most
-    days x depth x width rows); each day's sketch is a slice of that small
-    table, and the merge adds them cell by cell."""
+    cells of every day's sketch at once (at most days x depth x width rows,
+    checkpointed), and the merge adds them cell by cell, however many days
+    there are."""
     items = user_items(messages(spark, root)).withColumn("day", F.substring_index("file", "/", 1))
     per_day = cut_lineage(cms_cells(items, "user_id", params, by=["day"]))
-    days = [r["day"] for r in per_day.select("day").distinct().collect()]
-    parts = [CountMinSketch(params, typed_cells(per_day.where(F.col("day") == d), params)) for d in days]
-    return cms_merge(*parts, params=params).cells
+    return cms_merge_parts(per_day, params, "day").cells
 
 
 def _actual_counts(spark: SparkSession, root: str) -> DataFrame:
