@@ -222,6 +222,15 @@ def county_sex_ratio(spark: SparkSession, root: str, out: str | None = None) ->
     return result
 
 
+def state_growth_summary(spark: SparkSession, root: str, base: int = GROWTH_START) -> DataFrame:
+    """Per state code, the growth summary of its yearly totals: ``upyears``
+    rates above 0 and ``avg`` of the non-zero rates after the last restart
+    at ``base`` or after a zero total, as for counties. One aggregate to
+    (state, year) totals, then the window and summary per state."""
+    tot = panel.totals(records(spark, root), ["state", "year"], count=None)
+    return panel.growth_summary(tot, "state", "year", "population", base)
+
+
 def population_age_profile(spark: SparkSession, root: str) -> DataFrame:
     """Population per year, five-year age group and sex, with each cell's
     share of that year's total (NULL when the year's total is 0).

@@ -124,6 +124,24 @@ SELECT state, count(*) AS counties,
 FROM c GROUP BY state
 """
 
+# The county growth summary rules applied to state-code yearly totals.
+STATE_GROWTH_SUMMARY_SQL = CENSUS_RECORDS_CTE + """,
+st AS (SELECT state, year, CAST(sum(population) AS BIGINT) AS population FROM recs GROUP BY state, year),
+w AS (
+  SELECT state, year, population, lag(population) OVER (PARTITION BY state ORDER BY year) AS prev FROM st
+),
+l AS (
+  SELECT *, max(CASE WHEN prev IS NULL OR year = 1969 OR prev = 0 THEN year END)
+              OVER (PARTITION BY state) AS last_restart
+  FROM w
+),
+rates AS (SELECT state, (population - prev) / prev::DOUBLE AS rate FROM l WHERE year > last_restart)
+SELECT s.state, CAST(count(*) FILTER (WHERE rate > 0) AS BIGINT) AS upyears,
+       avg(rate) FILTER (WHERE rate <> 0) AS avg
+FROM (SELECT DISTINCT state FROM st) s LEFT JOIN rates r ON r.state = s.state
+GROUP BY s.state
+"""
+
 POPULATION_AGE_PROFILE_SQL = CENSUS_RECORDS_CTE + """
 SELECT year, age, sex, population,
        CASE WHEN sum(population) OVER (PARTITION BY year) = 0 THEN NULL

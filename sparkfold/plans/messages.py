@@ -195,6 +195,20 @@ def mention_counts_by_ticker(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_copies").alias("mentions"), F.count(F.lit(1)).alias("messages"))
 
 
+def ticker_user_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: tagged message rows, distinct users mentioning it, the
+    largest number of rows from one user and that user's share of the rows,
+    a measure of how concentrated the talk about a ticker is.
+
+    Rows are counted per (ticker, user) first, so a hot ticker is spread over
+    many tasks by user before the per-ticker step; a hot (ticker, user) pair
+    is combined map-side."""
+    per_user = tagged(spark, root).groupBy("ticker", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    agg = per_user.groupBy("ticker").agg(
+        F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("users"), F.max("_n").alias("top_user_messages"))
+    return agg.withColumn("top_user_share", F.col("top_user_messages") / F.col("messages").cast("double"))
+
+
 def user_message_counts(spark: SparkSession, root: str) -> DataFrame:
     return messages(spark, root).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count("ticker").alias("tagged"))

@@ -167,3 +167,12 @@ FROM per_day d JOIN rets r ON r.symbol = d.symbol AND r.trade_date = d.trade_dat
 
 
 MENTION_RETURN_JOIN_SQL = _mention_return_join_sql()
+
+# Per ticker: rows, distinct users (NULL user ids count as one user, as in a
+# grouping), the most rows from one user and that user's share.
+TICKER_USER_REACH_SQL = MESSAGES_CTE + """
+, u AS (SELECT ticker, user_id, count(*) AS n FROM msgs WHERE ticker IS NOT NULL GROUP BY ticker, user_id)
+SELECT ticker, sum(n)::BIGINT AS messages, count(*) AS users, max(n) AS top_user_messages,
+       max(n) / sum(n)::DOUBLE AS top_user_share
+FROM u GROUP BY ticker
+"""

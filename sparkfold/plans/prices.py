@@ -133,6 +133,35 @@ def symbol_yearly_volatility(spark: SparkSession, root: str) -> DataFrame:
                           F.col("stddev_return") * F.lit(TRADING_DAYS_PER_YEAR ** 0.5))
 
 
+def longest_up_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the longest run of consecutive trading dates whose close is
+    above the previous trading date's close: its length in days and its first
+    and last dates (the earliest run on ties). Tickers without a rising close
+    get no row.
+
+    Runs are found with the row-number difference over one close per date:
+    within a run the position among all dates and the position among rising
+    dates grow together. The windows are partitioned by ticker over one row
+    per trading date."""
+    from pyspark.sql import Window
+
+    closes = daily_closes(spark, root)
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    marked = closes.select("symbol", "trade_date",
+                           (F.col("close") > F.lag("close").over(w)).alias("_up"),
+                           F.row_number().over(w).alias("_i"))
+    ups = marked.where(F.col("_up"))
+    runs = (ups.withColumn("_run", F.col("_i") - F.row_number().over(w))
+               .groupBy("symbol", "_run")
+               .agg(F.count(F.lit(1)).alias("days"), F.min("trade_date").alias("first_date"),
+                    F.max("trade_date").alias("last_date")))
+    best = runs.groupBy("symbol").agg(
+        F.max_by(F.struct("days", "first_date", "last_date"),
+                 F.struct(F.col("days"), F.datediff(F.lit("9999-12-31"), F.col("first_date")))).alias("_b"))
+    return best.select("symbol", F.col("_b.days").alias("days"), F.col("_b.first_date").alias("first_date"),
+                       F.col("_b.last_date").alias("last_date"))
+
+
 def yearly_log_return(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     closes = daily_closes(spark, root).where(F.year("trade_date") == year)
     return series.total_log_return(closes)

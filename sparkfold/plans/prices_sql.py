@@ -121,3 +121,25 @@ SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS returns,
        stddev_samp(log_return) * sqrt(252) AS annualized_volatility
 FROM rets GROUP BY symbol, year(trade_date)
 """
+
+# Per symbol, the longest run of dates whose close rises over the previous
+# date's close (earliest run on ties).
+LONGEST_UP_STREAKS_SQL = PRICES_CTE + """
+, m AS (
+  SELECT symbol, trade_date,
+         close > lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS up,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS i
+  FROM closes
+),
+r AS (
+  SELECT symbol, trade_date, i - row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS run
+  FROM m WHERE up
+),
+g AS (
+  SELECT symbol, run, count(*) AS days, min(trade_date) AS first_date, max(trade_date) AS last_date
+  FROM r GROUP BY symbol, run
+)
+SELECT symbol, days, first_date, last_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY days DESC, first_date) AS k FROM g)
+WHERE k = 1
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("growth_summary_1969", census.growth_summary_1969, census_sql.GROWTH_SUMMARY_1969_SQL, True),
     ("growth_summary_2001", census.growth_summary_2001, census_sql.GROWTH_SUMMARY_2001_SQL, True),
     ("county_sex_ratio", census.county_sex_ratio, census_sql.COUNTY_SEX_RATIO_SQL, True),
+    ("state_growth_summary", census.state_growth_summary, census_sql.STATE_GROWTH_SUMMARY_SQL, False),
     ("population_age_profile", census.population_age_profile, census_sql.POPULATION_AGE_PROFILE_SQL, False),
     ("state_sex_ratio", census.state_sex_ratio, census_sql.STATE_SEX_RATIO_SQL, False),
     ("county_white_share", census.county_white_share, census_sql.COUNTY_WHITE_SHARE_SQL, True),

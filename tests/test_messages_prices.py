@@ -22,6 +22,8 @@ CASES = [
     ("ticker_message_lists", messages.ticker_message_lists, messages_sql.TICKER_MESSAGE_LISTS_SQL),
     ("ticker_message_chunks", messages.ticker_message_chunks, messages_sql.TICKER_MESSAGE_CHUNKS_SQL),
     ("mention_return_join", messages.mention_return_join, messages_sql.MENTION_RETURN_JOIN_SQL),
+    ("ticker_user_reach", messages.ticker_user_reach, messages_sql.TICKER_USER_REACH_SQL),
+    ("longest_up_streaks", prices.longest_up_streaks, prices_sql.LONGEST_UP_STREAKS_SQL),
     ("price_ingest", prices.price_ingest, prices_sql.PRICE_INGEST_SQL),
     ("project_columns", prices.project_columns, prices_sql.PROJECT_COLUMNS_SQL),
     ("rename_columns", prices.rename_columns, prices_sql.RENAME_COLUMNS_SQL),
