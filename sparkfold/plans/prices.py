@@ -155,11 +155,12 @@ def longest_up_streaks(spark: SparkSession, root: str) -> DataFrame:
                .groupBy("symbol", "_run")
                .agg(F.count(F.lit(1)).alias("days"), F.min("trade_date").alias("first_date"),
                     F.max("trade_date").alias("last_date")))
-    best = runs.groupBy("symbol").agg(
-        F.max_by(F.struct("days", "first_date", "last_date"),
-                 F.struct(F.col("days"), F.datediff(F.lit("9999-12-31"), F.col("first_date")))).alias("_b"))
-    return best.select("symbol", F.col("_b.days").alias("days"), F.col("_b.first_date").alias("first_date"),
-                       F.col("_b.last_date").alias("last_date"))
+    # One number orders runs by length, then earlier start (runs never share
+    # a start); fixed-width max_by values keep the last step hash-based.
+    order = F.col("days") * F.lit(10_000_000) - F.datediff(F.col("first_date"), F.lit("1970-01-01"))
+    return runs.withColumn("_o", order).groupBy("symbol").agg(
+        F.max_by("days", "_o").alias("days"), F.max_by("first_date", "_o").alias("first_date"),
+        F.max_by("last_date", "_o").alias("last_date"))
 
 
 def yearly_log_return(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
