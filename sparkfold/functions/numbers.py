@@ -21,6 +21,15 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def safe_corr(x: Column, y: Column) -> Column:
+    """Aggregate Pearson correlation of ``x`` and ``y`` over a group: sample
+    covariance over the product of sample standard deviations. NULL below
+    two rows or when either side is constant, where ``corr`` would raise
+    under ANSI arithmetic."""
+    xd, yd = x.cast("double"), y.cast("double")
+    return F.try_divide(F.covar_samp(xd, yd), F.stddev_samp(xd) * F.stddev_samp(yd))
+
+
 def all_distinct(cols: list[Column]) -> Column:
     """No two of the columns are equal (pairwise comparison)."""
     conds = [a != b for i, a in enumerate(cols) for b in cols[i + 1:]]

@@ -289,3 +289,16 @@ def mention_return_join(spark: SparkSession, root: str) -> DataFrame:
     returns = series.log_returns(closes).select("symbol", "trade_date", "log_return")
     return per_day.join(returns, ["symbol", "trade_date"], "inner").select(
         "symbol", "trade_date", "messages", "log_return")
+
+
+def mention_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, whether busier message days come before larger moves: the
+    number of trading days with tagged messages and the Pearson correlation
+    between a day's distinct tagged messages and the log return from that
+    day's close to the next trading close (NULL below two days or when
+    either side is constant). One aggregate over the mention/return join."""
+    from sparkfold.functions.numbers import safe_corr
+
+    pairs = mention_return_join(spark, root)
+    return pairs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"), safe_corr(F.col("messages"), F.col("log_return")).alias("correlation"))

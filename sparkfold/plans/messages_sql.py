@@ -176,3 +176,13 @@ SELECT ticker, sum(n)::BIGINT AS messages, count(*) AS users, max(n) AS top_user
        max(n) / sum(n)::DOUBLE AS top_user_share
 FROM u GROUP BY ticker
 """
+
+# Per symbol: days of the mention/return join and the correlation of the
+# day's distinct messages with the following return.
+MENTION_RETURN_CORRELATION_SQL = f"""
+SELECT symbol, count(*) AS days,
+       CASE WHEN stddev_samp(messages) * stddev_samp(log_return) = 0 THEN NULL
+            ELSE covar_samp(CAST(messages AS DOUBLE), log_return)
+                 / (stddev_samp(messages) * stddev_samp(log_return)) END AS correlation
+FROM ({MENTION_RETURN_JOIN_SQL}) GROUP BY symbol
+"""

@@ -24,6 +24,8 @@ CASES = [
     ("mention_return_join", messages.mention_return_join, messages_sql.MENTION_RETURN_JOIN_SQL),
     ("ticker_user_reach", messages.ticker_user_reach, messages_sql.TICKER_USER_REACH_SQL),
     ("longest_up_streaks", prices.longest_up_streaks, prices_sql.LONGEST_UP_STREAKS_SQL),
+    ("mention_return_correlation", messages.mention_return_correlation,
+     messages_sql.MENTION_RETURN_CORRELATION_SQL),
     ("price_ingest", prices.price_ingest, prices_sql.PRICE_INGEST_SQL),
     ("project_columns", prices.project_columns, prices_sql.PROJECT_COLUMNS_SQL),
     ("rename_columns", prices.rename_columns, prices_sql.RENAME_COLUMNS_SQL),
@@ -72,3 +74,17 @@ def test_message_chunks_concatenate_to_lists(spark, request, folder):
     lists = {r["ticker"]: (list(r["ids"]), list(r["user_ids"]), list(r["created_ats"]))
              for r in messages.ticker_message_lists(spark, root).collect()}
     assert joined == lists
+
+
+def test_correlation_of_a_constant_side_is_null(spark):
+    import pyspark.sql.functions as F
+
+    from sparkfold.functions.numbers import safe_corr
+
+    # Made-up pairs: ticker A has the same count every day, B varies, C has one day.
+    rows = [("A", 1, 0.1), ("A", 1, -0.2), ("B", 1, 0.1), ("B", 3, 0.3), ("B", 2, 0.2), ("C", 2, 0.5)]
+    df = spark.createDataFrame(rows, "symbol string, messages bigint, log_return double")
+    got = {r["symbol"]: r["r"] for r in df.groupBy("symbol").agg(
+        safe_corr(F.col("messages"), F.col("log_return")).alias("r")).collect()}
+    assert got["A"] is None and got["C"] is None
+    assert abs(got["B"] - 1.0) < 1e-12
