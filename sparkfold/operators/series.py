@@ -78,3 +78,19 @@ def close_pairs_within(closes: DataFrame, max_days: int, min_move: float, by: st
     return (ahead.select(by, "d1", "_p1", F.inline("_ahead"))
                  .select(by, "d1", "d2", move.alias("move"))
                  .where(F.abs("move") >= min_move))
+
+
+def ordered_fold(df: DataFrame, keys: list[str], order_by: list[str], fields: list[str],
+                 init: Column, step, out: str = "result") -> DataFrame:
+    """Per group of ``keys``, a left fold over the group's rows in
+    ``order_by`` order: ``step(acc, row)`` receives the accumulator and a
+    struct with the ``order_by`` and ``fields`` columns, starting from
+    ``init``. Ties in ``order_by`` are broken by the fields.
+
+    The group's rows are gathered into one sorted list, so this is meant for
+    groups bounded by something other than the data volume (years of a
+    county, dates of a ticker); aggregate such groups first.
+    """
+    rows = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in [*order_by, *fields]])))
+    per = df.groupBy(*keys).agg(rows.alias("_rows"))
+    return per.select(*keys, F.aggregate("_rows", init, step).alias(out))

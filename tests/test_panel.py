@@ -117,3 +117,25 @@ def test_rollup_growth_cases(spark):
     assert abs(a["weighted_growth"] - (250 - 300) / 300) < 1e-12
     b = got["b"]
     assert (b["members"], b["shrinking"], b["growing"], b["weighted_growth"]) == (1, 0, 0, 0.0)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.dictionaries(st.sampled_from(["a", "b", "c"]),
+                       st.lists(st.tuples(st.integers(1, 60), st.integers(0, 9)), min_size=1, max_size=6,
+                                unique_by=lambda t: t[0]),
+                       min_size=1))
+def test_ordered_fold_is_an_order_sensitive_left_fold(spark, groups):
+    from sparkfold.operators.series import ordered_fold
+
+    rows = [(g, t, v) for g, pts in groups.items() for t, v in pts]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    # acc * 10 + v depends on the order in which the values arrive.
+    got = {r["g"]: r["result"] for r in ordered_fold(
+        df, ["g"], ["t"], ["v"], F.lit(0).cast("bigint"), lambda acc, e: acc * 10 + e["v"]).collect()}
+    want = {}
+    for g, pts in groups.items():
+        acc = 0
+        for _, v in sorted(pts):
+            acc = acc * 10 + v
+        want[g] = acc
+    assert got == want
