@@ -36,15 +36,16 @@ def _numbered_items(items: DataFrame, value: str, order: str | None, max_items:
     key = F.col(order or value)
     arr = items.agg(F.array_sort(F.collect_list(F.struct(key.alias("o"), F.col(value).alias("v"))))
                     .alias("_items"))
-    return n, arr.select(F.transform("_items", lambda e: e["v"]).alias("_items"), F.lit(0).alias("_k"))
+    return n, arr.select(F.transform("_items", lambda e: e["v"]).alias("_items"))
 
 
 def _attach_values(positions: DataFrame, arr: DataFrame, k: int, prefix: str) -> DataFrame:
-    """Replace position columns by the items at those positions; the single
-    row of items is broadcast through an equi-join on a constant key."""
-    joined = positions.withColumn("_k", F.lit(0)).join(F.broadcast(arr), "_k")
-    return joined.select(*[F.element_at("_items", F.col(f"_p{i}").cast("int")).alias(f"{prefix}{i}")
-                           for i in range(1, k + 1)])
+    """Replace position columns by the items at those positions. The one
+    row of items is a scalar subquery: computed once and read by every task
+    as a value, with no join."""
+    items = arr.select("_items").scalar()
+    return positions.select(*[F.element_at(items, F.col(f"_p{i}").cast("int")).alias(f"{prefix}{i}")
+                              for i in range(1, k + 1)])
 
 
 def combinations(items: DataFrame, value: str, k: int, order: str | None = None,

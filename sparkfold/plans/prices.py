@@ -178,9 +178,10 @@ def symbol_date_grid(spark: SparkSession, root: str, max_dates: int = MAX_GRID_D
     the pairs that have a price row.
 
     The set of dates is bounded by the calendar span of the data; it is
-    counted first and then broadcast as one sorted array. Each symbol's own
-    dates are gathered per symbol (at most one entry per date), so the grid
-    is generated inside each symbol's row without shuffling it.
+    counted first and then read by every task as one sorted array (a scalar
+    subquery). Each symbol's own dates are gathered per symbol (at most one
+    entry per date), so the grid is generated inside each symbol's row
+    without shuffling it.
     """
     present = prices(spark, root).select("symbol", "trade_date").distinct()
     per_symbol = present.groupBy("symbol").agg(F.collect_list("trade_date").alias("_own"))
@@ -190,9 +191,9 @@ def symbol_date_grid(spark: SparkSession, root: str, max_dates: int = MAX_GRID_D
     n_dates = dates.count()
     if n_dates > max_dates:
         raise ValueError(f"{n_dates} distinct dates exceed the grid bound {max_dates}")
-    all_dates = dates.agg(F.array_sort(F.collect_list("trade_date")).alias("_all")).withColumn("_k", F.lit(0))
-    per_symbol = per_symbol.withColumn("_k", F.lit(0))
-    joined = per_symbol.join(F.broadcast(all_dates), "_k")
+    # The sorted list of all dates is a scalar subquery: computed once and
+    # read by every task as a value, with no join.
+    all_dates = dates.agg(F.array_sort(F.collect_list("trade_date"))).scalar()
     cells = F.transform("_all", lambda d: F.struct(d.alias("trade_date"),
                                                      F.array_contains("_own", d).alias("has_row")))
-    return joined.select("symbol", F.inline(cells))
+    return per_symbol.withColumn("_all", all_dates).select("symbol", F.inline(cells))
