@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sparkfold import tables
 from sparkfold.functions.numbers import all_distinct, all_nonzero
+from sparkfold.operators import series
 from sparkfold.operators.combinatorics import weighted_sum
 from sparkfold.operators.risk import RISK_MATRIX, quadratic_risk, rank_by_risk
-from sparkfold.sources.prices import parsed_prices
+from sparkfold.sources.prices import parsed_prices, positive_closes
 from sparkfold.sources.text import write_tsv
 from sparkfold.sources.typed_text import classify_vectors
 
@@ -84,9 +85,6 @@ def return_covariance(spark: SparkSession, root: str, symbols=CLOSE_SYMBOLS) ->
     n(n+1)/2 numbers reaches the driver; a cell is None when a pair shares
     fewer than two dates.
     """
-    from sparkfold.operators import series
-    from sparkfold.sources.prices import positive_closes
-
     syms = list(symbols)
     closes = positive_closes(parsed_prices(tables.load(spark, root, "daily_prices"))
                              .where(F.col("symbol").isin(syms)))

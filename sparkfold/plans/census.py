@@ -8,15 +8,18 @@ as headerless tab-separated text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sparkfold import tables
 from sparkfold.functions.numbers import safe_ratio
 from sparkfold.functions.text import is_ascii_digits, left_pad, strip_chars
 from sparkfold.operators import panel
 from sparkfold.operators.ordering import global_position
+from sparkfold.session import run_dir
 from sparkfold.sources import census as census_src
 from sparkfold.sources.lookup import county_lookup
 from sparkfold.sources.text import select_files, write_tsv
@@ -237,8 +240,6 @@ def population_age_profile(spark: SparkSession, root: str) -> DataFrame:
 
     The records are aggregated to (year, age, sex) cells first; the year
     total is a window over those cells, at most two per age group."""
-    from pyspark.sql import Window
-
     recs = records(spark, root)
     cells = panel.totals(recs.withColumn("sex", _sex_label(recs)), ["year", "age", "sex"], count=None)
     year_total = F.sum("population").over(Window.partitionBy("year"))
@@ -326,8 +327,6 @@ def line_text_functions(spark: SparkSession, root: str) -> DataFrame:
 def population_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The nine population reports from the tables in ``root``, written to
     ``out`` (a fresh folder under the shared folder by default)."""
-    from sparkfold.session import run_dir
-
     return write_population_report(spark, tables.table_path(root, "census_lines"),
                                    tables.table_path(root, "county_codes"),
                                    out or run_dir(spark, "population-report"))
@@ -344,8 +343,6 @@ def write_population_report(spark: SparkSession, census_path: str, lookup_path:
     their small sort and write stages share the cluster instead of running
     one after another. Returns (output, folder) for each written report.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     lines = spark.read.parquet(census_path)
     names = county_lookup(spark.read.parquet(lookup_path))
     recs = census_src.read_population(lines)
