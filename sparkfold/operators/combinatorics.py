@@ -48,12 +48,48 @@ def _attach_values(positions: DataFrame, arr: DataFrame, k: int, prefix: str) ->
                               for i in range(1, k + 1)])
 
 
+def _grouped_selections(items: DataFrame, value: str, k: int, order: str | None, by: list[str],
+                        max_items: int, prefix: str, ordered: bool) -> DataFrame:
+    """Selections within each group of ``by``: combinations, or permutations
+    when ``ordered``. Each group's items become one sorted list (at most
+    ``max_items``, checked first); positions are generated from the group
+    row, spread over the cluster after the first level, and joined back to
+    the group's list only at the end, so generated rows never carry it."""
+    key = F.col(order or value)
+    groups = (items.groupBy(*by)
+              .agg(F.array_sort(F.collect_list(F.struct(key.alias("o"), F.col(value).alias("v")))).alias("_s"))
+              .select(*by, F.transform("_s", lambda e: e["v"]).alias("_items")))
+    largest = groups.agg(F.max(F.size("_items"))).first()[0] or 0
+    if largest > max_items:
+        raise ValueError(f"a group of {largest} items exceeds the bound {max_items}")
+    n = F.size("_items")
+    first = F.sequence(F.lit(1), n) if ordered else F.sequence(F.lit(1), n - k + 1)
+    pos = groups.where(n >= k).select(*by, n.alias("_n"), F.explode(first).alias("_p1"))
+    for j in range(2, k + 1):
+        if j == 2:
+            pos = _spread(pos)
+        if ordered:
+            used = F.array(*[F.col(f"_p{i}") for i in range(1, j)])
+            nxt = F.filter(F.sequence(F.lit(1), F.col("_n")), lambda x: ~F.array_contains(used, x))
+        else:
+            nxt = F.sequence(F.col(f"_p{j - 1}") + 1, F.col("_n") - k + j)
+        pos = pos.withColumn(f"_p{j}", F.explode(nxt))
+    lists = groups.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], "_items")
+    cond = [pos[c].eqNullSafe(lists[f"_g{i}"]) for i, c in enumerate(by)]
+    joined = pos.join(lists, cond)
+    return joined.select(*by, *[F.element_at("_items", F.col(f"_p{i}").cast("int")).alias(f"{prefix}{i}")
+                                for i in range(1, k + 1)])
+
+
 def combinations(items: DataFrame, value: str, k: int, order: str | None = None,
-                 prefix: str = "k", max_items: int = MAX_ITEMS) -> DataFrame:
+                 prefix: str = "k", max_items: int = MAX_ITEMS, by: list[str] | None = None) -> DataFrame:
     """All C(n, k) selections of ``k`` items as columns k1..kk, each listed
     in ``order`` (default: the value). Items are taken by position, so equal
-    values at different positions are different items."""
+    values at different positions are different items. With ``by``, the
+    selections are made within each group and the group columns lead."""
     _check_k(k)
+    if by:
+        return _grouped_selections(items, value, k, order, list(by), max_items, prefix, ordered=False)
     n, arr = _numbered_items(items, value, order, max_items)
     spark = items.sparkSession
     if k > n:
@@ -68,9 +104,12 @@ def combinations(items: DataFrame, value: str, k: int, order: str | None = None,
 
 
 def permutations(items: DataFrame, value: str, k: int, order: str | None = None,
-                 prefix: str = "k", max_items: int = MAX_ITEMS) -> DataFrame:
-    """All n!/(n-k)! ordered selections of ``k`` different items."""
+                 prefix: str = "k", max_items: int = MAX_ITEMS, by: list[str] | None = None) -> DataFrame:
+    """All n!/(n-k)! ordered selections of ``k`` different items; with
+    ``by``, within each group, the group columns leading."""
     _check_k(k)
+    if by:
+        return _grouped_selections(items, value, k, order, list(by), max_items, prefix, ordered=True)
     n, arr = _numbered_items(items, value, order, max_items)
     spark = items.sparkSession
     if k > n:

@@ -116,3 +116,28 @@ def test_global_position_is_gapless_after_repartition(spark):
     got = global_position(df, [F.col("v")]).collect()
     assert [r["position"] for r in got] == list(range(1, 5001))
     assert [r["v"] for r in got] == sorted(r["v"] for r in got)
+
+
+def test_selections_within_groups(spark):
+    import itertools
+
+    from sparkfold.operators.combinatorics import combinations, permutations
+
+    # Made-up items: equal values at different positions, a NULL group and a group smaller than k.
+    rows = [("a", 1, 30), ("a", 2, 10), ("a", 3, 10), ("a", 4, 20), ("b", 5, 7), ("b", 6, 8), ("b", 7, 9),
+            (None, 8, 1), (None, 9, 2), ("c", 10, 5)]
+    df = spark.createDataFrame(rows, "g string, id int, v int")
+    groups = {}
+    for g, i, v in sorted(rows, key=lambda r: r[1]):
+        groups.setdefault(g, []).append(v)
+
+    def key(t):
+        return (t[0] or "", t[1:])
+
+    for k in (1, 2, 3):
+        want_c = sorted(((g, *c) for g, vs in groups.items() for c in itertools.combinations(vs, k)), key=key)
+        got_c = sorted((tuple(r) for r in combinations(df, "v", k, order="id", by=["g"]).collect()), key=key)
+        assert got_c == want_c, k
+        want_p = sorted(((g, *p) for g, vs in groups.items() for p in itertools.permutations(vs, k)), key=key)
+        got_p = sorted((tuple(r) for r in permutations(df, "v", k, order="id", by=["g"]).collect()), key=key)
+        assert got_p == want_p, k
