@@ -21,6 +21,7 @@ from sparkfold.operators import series
 from sparkfold.operators.ordering import position_within
 from sparkfold.plans.prices import daily_closes
 from sparkfold.sources import messages as msg_src
+from sparkfold.sources.files import read_messages
 from sparkfold.sources.text import select_files, write_by_key, write_tsv
 
 ROUTED_COLUMNS = ["id", "user_id", "tweet", "created_at", "ticker"]
@@ -92,18 +93,28 @@ def render_routed_line(df: DataFrame) -> DataFrame:
     return df.select(F.substring("ticker", 2, 1 << 20).alias("output"), line.alias("line"))
 
 
-def cashtag_routing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Tagged messages of all hourly files.
-
-    With ``out``, writes ``out/by_ticker/output=<TICKER>/`` padded lines and
-    ``out/all/`` as one headerless tab-separated table."""
-    routed = tagged(spark, root).select(*ROUTED_COLUMNS)
+def route_tagged(parsed: DataFrame, out: str | None = None) -> DataFrame:
+    """The tagged rows of parsed messages. With ``out``, writes
+    ``out/by_ticker/output=<TICKER>/`` padded lines and ``out/all/`` as one
+    headerless tab-separated table."""
+    routed = parsed.where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
     if out:
         write_by_key(render_routed_line(routed), f"{out}/by_ticker", "output", "line")
         write_tsv(routed, f"{out}/all")
     return routed
 
 
+def cashtag_routing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tagged messages of all hourly files of the ``tweet_lines`` table,
+    routed as in :func:`route_tagged`."""
+    return route_tagged(messages(spark, root), out)
+
+
+def route_message_files(spark: SparkSession, paths: str | list[str], out: str | None = None) -> DataFrame:
+    """The same routing for message files read from ``paths``."""
+    return route_tagged(read_messages(spark, paths), out)
+
+
 def ticker_file_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     lines = render_routed_line(tagged(spark, root))
     if out:

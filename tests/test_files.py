@@ -72,3 +72,20 @@ def test_range_source(spark):
     assert range_source(spark, "x", 0.0, 69.9, 23.3).count() == 4
     assert range_source(spark, "x", 5, 4).count() == 0
     assert range_source(spark, "x", 1.5, 1.0, 0.5).count() == 0
+
+
+def test_routing_message_files(spark):
+    import glob
+
+    from sparkfold.plans.messages import route_message_files
+
+    # Made-up message lines in two hourly files.
+    folder = write_files({"09.tsv": ["1\t10\tbuy $abc now\tMon Jan 06 09:00:00 +0000 2014", "2\t11\tnone\tx"],
+                          "10.tsv": ["3\t12\t$xy and $abc\tMon Jan 06 10:00:00 +0000 2014"]})
+    out = os.path.join(tempfile.mkdtemp(prefix="route-"), "out")
+    routed = route_message_files(spark, folder, out)
+    assert sorted((r["id"], r["ticker"]) for r in routed.collect()) == [(1, "$ABC"), (3, "$XY")]
+    assert sorted(os.path.basename(d) for d in glob.glob(os.path.join(out, "by_ticker", "output=*"))) == \
+        ["output=ABC", "output=XY"]
+    all_lines = [line for f in glob.glob(os.path.join(out, "all", "part-*")) for line in open(f)]
+    assert len(all_lines) == 2
