@@ -21,8 +21,9 @@ from sparkfold.operators import panel
 from sparkfold.operators.ordering import global_position
 from sparkfold.session import run_dir
 from sparkfold.sources import census as census_src
+from sparkfold.sources.files import read_lookup
 from sparkfold.sources.lookup import county_lookup
-from sparkfold.sources.text import select_files, write_tsv
+from sparkfold.sources.text import read_lines, select_files, write_tsv
 
 COHORT_YEAR = 2011
 COHORT_AGES = (20, 40)
@@ -334,7 +335,22 @@ def population_report(spark: SparkSession, root: str, out: str | None = None) ->
 
 def write_population_report(spark: SparkSession, census_path: str, lookup_path: str,
                             out: str) -> DataFrame:
-    """Read census lines and the lookup once and write the nine outputs.
+    """The nine outputs from a table of census lines and a lookup table, as
+    in :func:`write_reports`."""
+    return write_reports(spark, spark.read.parquet(census_path), county_lookup(spark.read.parquet(lookup_path)),
+                         out)
+
+
+def write_population_report_files(spark: SparkSession, census_paths: str | list[str],
+                                  lookup_paths: str | list[str], out: str) -> DataFrame:
+    """The nine outputs from fixed-width census files and a comma-separated
+    lookup file, as in :func:`write_reports`."""
+    return write_reports(spark, read_lines(spark, census_paths), read_lookup(spark, lookup_paths), out)
+
+
+def write_reports(spark: SparkSession, lines: DataFrame, names: DataFrame, out: str) -> DataFrame:
+    """Write the nine outputs from (file, line) census rows and a
+    (state, county, fips) lookup, each read once.
 
     All nine reports start from one shared aggregate of the decoded records
     by (fips, year, sex, race, age), persisted and materialised first so the
@@ -343,8 +359,6 @@ def write_population_report(spark: SparkSession, census_path: str, lookup_path:
     their small sort and write stages share the cluster instead of running
     one after another. Returns (output, folder) for each written report.
     """
-    lines = spark.read.parquet(census_path)
-    names = county_lookup(spark.read.parquet(lookup_path))
     recs = census_src.read_population(lines)
     shared = (recs.groupBy("fips", "year", "is_male", "is_white", "is_black", "age")
                   .agg(F.sum(F.col("population").cast("long")).alias("population"))

@@ -89,3 +89,31 @@ def test_routing_message_files(spark):
         ["output=ABC", "output=XY"]
     all_lines = [line for f in glob.glob(os.path.join(out, "all", "part-*")) for line in open(f)]
     assert len(all_lines) == 2
+
+
+def test_population_report_from_files_equals_tables(spark):
+    import glob
+
+    from sparkfold.plans.census import write_population_report_files, write_reports
+    from sparkfold.sources.lookup import county_lookup
+
+    # Made-up census lines for two counties over three years, and their lookup.
+    census_lines = [record(y, "AL", f, race, 0, sex, age, pop)
+                    for y, base in ((1969, 100), (2001, 120), (2011, 150))
+                    for f, scale in (("01001", 1), ("01003", 2))
+                    for race, sex, age, pop in ((1, 1, 5, base * scale), (2, 2, 6, base + 7), (3, 1, 9, 11))]
+    lookup_lines = ["Alabama,Autauga County,01,001", "Alabama,Baldwin County,01,003"]
+    folder = write_files({"pop.al.txt": census_lines})
+    lfolder = write_files({"codes.csv": lookup_lines})
+    base = tempfile.mkdtemp(prefix="report-")
+    write_population_report_files(spark, folder, lfolder, f"{base}/files")
+    lines = spark.createDataFrame([("pop.al.txt", line) for line in census_lines], "file string, line string")
+    codes = spark.createDataFrame([tuple(x.split(",")) for x in lookup_lines],
+                                  "state string, county string, state_code string, county_code string")
+    listing = write_reports(spark, lines, county_lookup(codes), f"{base}/tables").collect()
+    assert len(listing) == 9
+    for r in listing:
+        def text(root):
+            return "".join(open(p).read() for p in sorted(glob.glob(f"{root}/{r['output']}/part-*")))
+        assert text(f"{base}/files") == text(f"{base}/tables")
+        assert text(f"{base}/files") != ""
