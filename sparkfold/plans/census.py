@@ -348,6 +348,37 @@ def write_population_report_files(spark: SparkSession, census_paths: str | list[
     return write_reports(spark, read_lines(spark, census_paths), read_lookup(spark, lookup_paths), out)
 
 
+def report_aggregate(lines: DataFrame) -> DataFrame:
+    """Decoded records of (file, line) census rows summed by (fips, year,
+    sex, race, age): the one aggregate all nine reports start from."""
+    recs = census_src.read_population(lines)
+    return (recs.groupBy("fips", "year", "is_male", "is_white", "is_black", "age")
+                .agg(F.sum(F.col("population").cast("long")).alias("population")))
+
+
+def report_frames(shared: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
+    """The nine reports, each ordered as written, from the shared aggregate
+    of :func:`report_aggregate` and a (state, county, fips) lookup."""
+    frames = {
+        "subtotals": panel.subtotals(shared, ["year"], _sex_label(shared), "population"),
+        "growth": (_growth(shared, names).orderBy("growth", "state", "county", "fips")
+                   .select("state", "county", "growth")),
+    }
+    for base in (1969, 2001):
+        summary = _summary(shared, names, base)
+        frames[f"steady_{base}"] = summary.orderBy("upyears", "avg", "state", "county", "fips")
+        frames[f"average_{base}"] = summary.orderBy("avg", "state", "county", "fips")
+    frames["sexratio"] = _sex_ratio(shared, names)
+    frames["white"] = _race_share(shared, names, "is_white")
+    frames["black"] = _race_share(shared, names, "is_black")
+    return frames
+
+
+def population_report_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine reports as lazily evaluated DataFrames, without writing."""
+    return report_frames(report_aggregate(census_lines(spark, root)), lookup(spark, root))
+
+
 def write_reports(spark: SparkSession, lines: DataFrame, names: DataFrame, out: str) -> DataFrame:
     """Write the nine outputs from (file, line) census rows and a
     (state, county, fips) lookup, each read once.
@@ -359,30 +390,13 @@ def write_reports(spark: SparkSession, lines: DataFrame, names: DataFrame, out:
     their small sort and write stages share the cluster instead of running
     one after another. Returns (output, folder) for each written report.
     """
-    recs = census_src.read_population(lines)
-    shared = (recs.groupBy("fips", "year", "is_male", "is_white", "is_black", "age")
-                  .agg(F.sum(F.col("population").cast("long")).alias("population"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-    reports = {
-        "subtotals": lambda: write_tsv(panel.subtotals(shared, ["year"], _sex_label(shared), "population"),
-                                       f"{out}/subtotals", order_by=["year", "sex"]),
-        "growth": lambda: write_tsv(_growth(shared, names).orderBy("growth", "state", "county", "fips")
-                                    .select("state", "county", "growth"), f"{out}/growth"),
-    }
-    for base in (1969, 2001):
-        summary = _summary(shared, names, base)
-        reports[f"steady_{base}"] = (lambda s=summary, b=base: write_tsv(
-            s.orderBy("upyears", "avg", "state", "county", "fips"), f"{out}/steady_{b}"))
-        reports[f"average_{base}"] = (lambda s=summary, b=base: write_tsv(
-            s.orderBy("avg", "state", "county", "fips"), f"{out}/average_{b}"))
-    reports["sexratio"] = lambda: write_tsv(_sex_ratio(shared, names), f"{out}/sexratio")
-    reports["white"] = lambda: write_tsv(_race_share(shared, names, "is_white"), f"{out}/white")
-    reports["black"] = lambda: write_tsv(_race_share(shared, names, "is_black"), f"{out}/black")
+    shared = report_aggregate(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    frames = report_frames(shared, names)
     try:
         shared.count()
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            for done in [pool.submit(write) for write in reports.values()]:
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            for done in [pool.submit(write_tsv, df, f"{out}/{name}") for name, df in frames.items()]:
                 done.result()
     finally:
         shared.unpersist()
-    return spark.createDataFrame([(k, f"{out}/{k}") for k in reports], "output string, folder string")
+    return spark.createDataFrame([(k, f"{out}/{k}") for k in frames], "output string, folder string")

@@ -76,3 +76,16 @@ def test_average_outputs_sorted_by_avg(written, base):
     avgs = [float(r[4]) if r[4] != "" else None for r in got]
     present = [a for a in avgs if a is not None]
     assert present == sorted(present)
+
+
+def test_report_frames_equal_written_outputs(spark, written):
+    root, out, _ = written
+    frames = census.population_report_frames(spark, root)
+    assert set(frames) == {"subtotals", "growth", "steady_1969", "average_1969", "steady_2001",
+                           "average_2001", "sexratio", "white", "black"}
+    for name, df in frames.items():
+        got = [[as_text(v) for v in r] for r in df.collect()]
+        written_rows = read_tsv_in_order(os.path.join(out, name))
+        assert len(got) == len(written_rows)
+        for g, w in zip(got, written_rows):
+            assert all(same_cell(b, a) if isinstance(a, float) else b == a for a, b in zip(g, w)), (g, w)
