@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +100,14 @@ def route_tagged(parsed: DataFrame, out: str | None = None) -> DataFrame:
     headerless tab-separated table."""
     routed = parsed.where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
     if out:
-        write_by_key(render_routed_line(routed), f"{out}/by_ticker", "output", "line")
-        write_tsv(routed, f"{out}/all")
+        # Both outputs come from the same rows: keep them while writing so
+        # the messages are parsed once, not once per output.
+        kept = routed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_by_key(render_routed_line(kept), f"{out}/by_ticker", "output", "line")
+            write_tsv(kept, f"{out}/all")
+        finally:
+            kept.unpersist()
     return routed
 
 
