@@ -19,7 +19,7 @@ from sparkfold.functions.numbers import safe_ratio
 from sparkfold.functions.text import is_ascii_digits, left_pad, strip_chars
 from sparkfold.operators import panel
 from sparkfold.operators.ordering import global_position
-from sparkfold.session import run_dir
+from sparkfold.session import kept, run_dir
 from sparkfold.sources import census as census_src
 from sparkfold.sources.files import read_lookup
 from sparkfold.sources.lookup import county_lookup
@@ -63,12 +63,12 @@ def census_ingest(spark: SparkSession, root: str, out: str | None = None,
     """Decoded population records; with ``out`` and ``quarantine`` the
     records are written as parquet and rejected lines with their reason."""
     classified = census_src.classify_lines(census_lines(spark, root))
-    recs = census_src.decode_records(classified)
-    if out:
-        recs.write.mode("overwrite").parquet(out)
-    if quarantine:
-        census_src.rejected_lines(classified).write.mode("overwrite").parquet(quarantine)
-    return recs
+    with kept(classified, bool(out and quarantine)) as rows:
+        if out:
+            census_src.decode_records(rows).write.mode("overwrite").parquet(out)
+        if quarantine:
+            census_src.rejected_lines(rows).write.mode("overwrite").parquet(quarantine)
+    return census_src.decode_records(classified)
 
 
 def census_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -197,12 +197,12 @@ def _summary(recs: DataFrame, names: DataFrame, base: int) -> DataFrame:
 def growth_summary(spark: SparkSession, root: str, base: int, out: str | None = None,
                    out_by_avg: str | None = None) -> DataFrame:
     result = _summary(records(spark, root), lookup(spark, root), base)
-    ordered = result.orderBy("upyears", "avg", "state", "county", "fips")
-    if out:
-        write_tsv(ordered, out)
-    if out_by_avg:
-        write_tsv(result.orderBy("avg", "state", "county", "fips"), out_by_avg)
-    return ordered
+    with kept(result, bool(out and out_by_avg)) as rows:
+        if out:
+            write_tsv(rows.orderBy("upyears", "avg", "state", "county", "fips"), out)
+        if out_by_avg:
+            write_tsv(rows.orderBy("avg", "state", "county", "fips"), out_by_avg)
+    return result.orderBy("upyears", "avg", "state", "county", "fips")
 
 
 def growth_summary_1969(spark: SparkSession, root: str) -> DataFrame:

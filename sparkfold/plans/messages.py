@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from sparkfold.functions.text import left_pad, tokens
 from sparkfold.operators import series
 from sparkfold.operators.ordering import position_within
 from sparkfold.plans.prices import daily_closes
+from sparkfold.session import kept
 from sparkfold.sources import messages as msg_src
 from sparkfold.sources.files import read_messages
 from sparkfold.sources.text import select_files, write_by_key, write_tsv
@@ -48,12 +48,12 @@ def message_ingest(spark: SparkSession, root: str, out: str | None = None,
                    quarantine: str | None = None) -> DataFrame:
     """Parsed messages; optionally written, with rejected lines set aside."""
     classified = msg_src.classify_messages(tweet_lines(spark, root))
-    accepted = msg_src.accepted_messages(classified)
-    if out:
-        accepted.write.mode("overwrite").parquet(out)
-    if quarantine:
-        msg_src.rejected_messages(classified).write.mode("overwrite").parquet(quarantine)
-    return accepted
+    with kept(classified, bool(out and quarantine)) as rows:
+        if out:
+            msg_src.accepted_messages(rows).write.mode("overwrite").parquet(out)
+        if quarantine:
+            msg_src.rejected_messages(rows).write.mode("overwrite").parquet(quarantine)
+    return msg_src.accepted_messages(classified)
 
 
 def message_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -100,14 +100,10 @@ def route_tagged(parsed: DataFrame, out: str | None = None) -> DataFrame:
     headerless tab-separated table."""
     routed = parsed.where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
     if out:
-        # Both outputs come from the same rows: keep them while writing so
-        # the messages are parsed once, not once per output.
-        kept = routed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_by_key(render_routed_line(kept), f"{out}/by_ticker", "output", "line")
-            write_tsv(kept, f"{out}/all")
-        finally:
-            kept.unpersist()
+        # Both outputs come from the same rows, parsed once.
+        with kept(routed) as rows:
+            write_by_key(render_routed_line(rows), f"{out}/by_ticker", "output", "line")
+            write_tsv(rows, f"{out}/all")
     return routed
 
 

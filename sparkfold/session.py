@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +65,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, eager)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def kept(df: DataFrame, needed: bool = True):
+    """Persist ``df`` (memory, spilling to disk) for a block of writes that
+    all read it, so its input is read and parsed once; unpersisted after.
+    With ``needed`` false the block gets ``df`` as it is."""
+    if not needed:
+        yield df
+        return
+    k = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield k
+    finally:
+        k.unpersist()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.operators.sketch import SketchParams, bucket_columns
 from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
+from sparkfold.session import kept
 from sparkfold.sources import messages as msg_src
 from sparkfold.tables import spread
 
@@ -64,10 +65,9 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bo
     """Parse streaming lines; append accepted rows to ``out/table`` and
     rejected lines with their reason to ``out/quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = msg_src.classify_messages(spread(batch)).persist()
-        _append_batch(msg_src.accepted_messages(classified), f"{out}/table", batch_id)
-        _append_batch(msg_src.rejected_messages(classified), f"{out}/quarantine", batch_id)
-        classified.unpersist()
+        with kept(msg_src.classify_messages(spread(batch))) as classified:
+            _append_batch(msg_src.accepted_messages(classified), f"{out}/table", batch_id)
+            _append_batch(msg_src.rejected_messages(classified), f"{out}/quarantine", batch_id)
     return _run(lines, handle, checkpoint, available_now)
 
 
@@ -76,12 +76,11 @@ def routing_stream(lines: DataFrame, out: str, checkpoint: str, available_now: b
     outputs ``out/by_ticker/output=<T>/batch=<id>/`` and the combined rows
     to ``out/all/batch=<id>/``, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = (msg_src.parse_messages(spread(batch)).where(F.col("ticker").isNotNull())
-                  .select(*ROUTED_COLUMNS).persist())
-        lines_out = render_routed_line(routed).hint("rebalance", "output")
-        _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))
-        _append_batch(routed, f"{out}/all", batch_id)
-        routed.unpersist()
+        rows = msg_src.parse_messages(spread(batch)).where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
+        with kept(rows) as routed:
+            lines_out = render_routed_line(routed).hint("rebalance", "output")
+            _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))
+            _append_batch(routed, f"{out}/all", batch_id)
     return _run(lines, handle, checkpoint, available_now)
 
 

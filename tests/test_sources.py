@@ -117,3 +117,20 @@ def test_write_by_key_layout(spark):
                    for f in os.listdir(os.path.join(path, "output=QZX")) if f.startswith("part-"))
     assert sorted(text.split()) == ["l1", "l2"]
     assert math.isclose(1.0, 1.0)
+
+
+def test_ingest_writes_records_and_quarantine_covering_every_line(spark, odd):
+    import tempfile
+
+    from sparkfold.plans import census, messages
+
+    base = tempfile.mkdtemp(prefix="ingest-")
+    census.census_ingest(spark, odd, out=f"{base}/recs", quarantine=f"{base}/bad")
+    lines = spark.read.parquet(f"{odd}/census_lines.parquet").count()
+    recs = spark.read.parquet(f"{base}/recs")
+    bad = spark.read.parquet(f"{base}/bad")
+    assert recs.count() + bad.count() == lines and bad.count() > 0
+    assert set(bad.columns) == {"file", "line", "reason"}
+    messages.message_ingest(spark, odd, out=f"{base}/msgs", quarantine=f"{base}/mbad")
+    tlines = spark.read.parquet(f"{odd}/tweet_lines.parquet").count()
+    assert spark.read.parquet(f"{base}/msgs").count() + spark.read.parquet(f"{base}/mbad").count() == tlines
