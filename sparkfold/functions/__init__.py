@@ -1,0 +1 @@
+"""Column functions: cashtags, tokens, padding, date parsing and safe arithmetic."""
