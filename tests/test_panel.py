@@ -139,3 +139,25 @@ def test_ordered_fold_is_an_order_sensitive_left_fold(spark, groups):
             acc = acc * 10 + v
         want[g] = acc
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.dictionaries(st.sampled_from(["X", "Y"]),
+                       st.dictionaries(st.integers(0, 40), st.sampled_from([1.0, 1.05, 1.2, 2.0, 0.5, 0.9]),
+                                       min_size=1, max_size=15),
+                       min_size=1))
+def test_close_pairs_within_matches_brute_force(spark, series):
+    import datetime
+    import math
+
+    from sparkfold.operators.series import close_pairs_within
+
+    start = datetime.date(2013, 12, 20)
+    rows = [(s, start + datetime.timedelta(days=d), c) for s, pts in series.items() for d, c in pts.items()]
+    df = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    got = sorted((r["symbol"], r["d1"], r["d2"], round(r["move"], 9))
+                 for r in close_pairs_within(df, 7, 0.1).collect())
+    want = sorted((s, d1, d2, round(math.log(c2) - math.log(c1), 9))
+                  for s, d1, c1 in rows for s2, d2, c2 in rows
+                  if s == s2 and 0 < (d2 - d1).days <= 7 and abs(math.log(c2) - math.log(c1)) >= 0.1)
+    assert got == want
