@@ -94,3 +94,32 @@ def ordered_fold(df: DataFrame, keys: list[str], order_by: list[str], fields: li
     rows = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in [*order_by, *fields]])))
     per = df.groupBy(*keys).agg(rows.alias("_rows"))
     return per.select(*keys, F.aggregate("_rows", init, step).alias(out))
+
+
+def longest_rising_runs(closes: DataFrame, by: str = "symbol", time: str = "trade_date",
+                        price: str = "close") -> DataFrame:
+    """Per group, the longest run of consecutive points whose price is above
+    the previous point's: ``days`` (rising points in the run), ``first_date``
+    and ``last_date``; the earliest run wins ties. Groups without a rising
+    point get no row.
+
+    ``closes`` holds one price per (group, time). Runs are found with the
+    row-number difference: within a run the position among all points and
+    the position among rising points grow together. The windows are
+    partitioned by group over one row per point, and the pick of the longest
+    run keeps fixed-width values so it stays hash-based.
+    """
+    w = Window.partitionBy(by).orderBy(time)
+    marked = closes.select(by, time, (F.col(price) > F.lag(price).over(w)).alias("_up"),
+                           F.row_number().over(w).alias("_i"))
+    runs = (marked.where(F.col("_up"))
+                  .withColumn("_run", F.col("_i") - F.row_number().over(w))
+                  .groupBy(by, "_run")
+                  .agg(F.count(F.lit(1)).alias("days"), F.min(time).alias("first_date"),
+                       F.max(time).alias("last_date")))
+    # One number orders runs by length, then earlier start (runs never share
+    # a start).
+    order = F.col("days") * F.lit(10_000_000) - F.datediff(F.col("first_date"), F.lit("1970-01-01"))
+    return runs.withColumn("_o", order).groupBy(by).agg(
+        F.max_by("days", "_o").alias("days"), F.max_by("first_date", "_o").alias("first_date"),
+        F.max_by("last_date", "_o").alias("last_date"))

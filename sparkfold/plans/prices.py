@@ -3,7 +3,7 @@ open, high, low, close, volume)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold import tables
@@ -137,28 +137,8 @@ def longest_up_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, the longest run of consecutive trading dates whose close is
     above the previous trading date's close: its length in days and its first
     and last dates (the earliest run on ties). Tickers without a rising close
-    get no row.
-
-    Runs are found with the row-number difference over one close per date:
-    within a run the position among all dates and the position among rising
-    dates grow together. The windows are partitioned by ticker over one row
-    per trading date."""
-    closes = daily_closes(spark, root)
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    marked = closes.select("symbol", "trade_date",
-                           (F.col("close") > F.lag("close").over(w)).alias("_up"),
-                           F.row_number().over(w).alias("_i"))
-    ups = marked.where(F.col("_up"))
-    runs = (ups.withColumn("_run", F.col("_i") - F.row_number().over(w))
-               .groupBy("symbol", "_run")
-               .agg(F.count(F.lit(1)).alias("days"), F.min("trade_date").alias("first_date"),
-                    F.max("trade_date").alias("last_date")))
-    # One number orders runs by length, then earlier start (runs never share
-    # a start); fixed-width max_by values keep the last step hash-based.
-    order = F.col("days") * F.lit(10_000_000) - F.datediff(F.col("first_date"), F.lit("1970-01-01"))
-    return runs.withColumn("_o", order).groupBy("symbol").agg(
-        F.max_by("days", "_o").alias("days"), F.max_by("first_date", "_o").alias("first_date"),
-        F.max_by("last_date", "_o").alias("last_date"))
+    get no row. See :func:`series.longest_rising_runs`."""
+    return series.longest_rising_runs(daily_closes(spark, root))
 
 
 def yearly_log_return(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -161,3 +161,32 @@ def test_close_pairs_within_matches_brute_force(spark, series):
                   for s, d1, c1 in rows for s2, d2, c2 in rows
                   if s == s2 and 0 < (d2 - d1).days <= 7 and abs(math.log(c2) - math.log(c1)) >= 0.1)
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.dictionaries(st.sampled_from(["X", "Y", "Z"]),
+                       st.dictionaries(st.integers(0, 30), st.integers(1, 6), min_size=1, max_size=14),
+                       min_size=1))
+def test_longest_rising_runs_match_brute_force(spark, series):
+    import datetime
+
+    from sparkfold.operators.series import longest_rising_runs
+
+    start = datetime.date(2013, 1, 1)
+    rows = [(s, start + datetime.timedelta(days=d), float(c)) for s, pts in series.items() for d, c in pts.items()]
+    df = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    got = {r["symbol"]: (r["days"], r["first_date"], r["last_date"]) for r in longest_rising_runs(df).collect()}
+    want = {}
+    for s, pts in series.items():
+        days = sorted(pts)
+        best, run = None, []
+        for prev, cur in zip(days, days[1:]):
+            if pts[cur] > pts[prev]:
+                run.append(cur)
+                if best is None or len(run) > best[0]:
+                    best = (len(run), run[0], run[-1])
+            else:
+                run = []
+        if best:
+            want[s] = (best[0], start + datetime.timedelta(days=best[1]), start + datetime.timedelta(days=best[2]))
+    assert got == want
