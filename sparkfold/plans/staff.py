@@ -53,7 +53,7 @@ def apply_steps(df: DataFrame, steps) -> DataFrame:
     return df
 
 
-def typed_text_pipeline(lines: DataFrame, columns: list[tuple[str, str]], steps,
+def record_script(lines: DataFrame, columns: list[tuple[str, str]], steps,
                         out: str | None = None, rejects: str | None = None) -> DataFrame:
     """Load space-separated lines typed by position, apply ``steps`` and
     optionally save the result as headerless tab-separated text. Lines whose
@@ -78,7 +78,7 @@ def staff_income_script(spark: SparkSession, root: str, out: str | None = None,
         ("drop", "age"),
         ("drop", "income"),
     ]
-    return typed_text_pipeline(staff_lines(spark, root), STAFF_COLUMNS, steps, out=out, rejects=rejects)
+    return record_script(staff_lines(spark, root), STAFF_COLUMNS, steps, out=out, rejects=rejects)
 
 
 def map_to(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfold.plans.staff import apply_steps, typed_text_pipeline
+from sparkfold.plans.staff import apply_steps, record_script
 
 
 def test_steps_run_in_order_with_columns_and_sql(spark):
@@ -10,7 +10,7 @@ def test_steps_run_in_order_with_columns_and_sql(spark):
         [("ann 22 1000",), ("bob  30 2000",), ("cy x 5",), ("dee 25 3000 extra",), ("",)], "line string")
     cols = [("name", "string"), ("age", "int"), ("income", "double")]
     steps = [("where", "age < 28"), ("add", "bonus", F.col("income") * 2), ("keep", "bonus", "name")]
-    got = sorted(typed_text_pipeline(lines, cols, steps).collect())
+    got = sorted(record_script(lines, cols, steps).collect())
     assert [tuple(r) for r in got] == [(2000.0, "ann"), (6000.0, "dee")]
 
 
