@@ -30,4 +30,5 @@ def cashtag_tokens(text: Column) -> Column:
 
 
 def is_cashtag(token: Column) -> Column:
+    """Whether a token is a cashtag: '$' and 1 to 5 letters."""
     return token.rlike(CASHTAG_TOKEN)

@@ -40,6 +40,7 @@ def all_distinct(cols: list[Column]) -> Column:
 
 
 def all_nonzero(cols: list[Column]) -> Column:
+    """None of the columns is zero."""
     out = F.lit(True)
     for c in cols:
         out = out & (c != 0)

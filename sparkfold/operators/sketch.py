@@ -103,6 +103,7 @@ def cms_cells(items: DataFrame, key: str, params: SketchParams, by: list[str] |
 
 def cms_build(items: DataFrame, key: str, params: SketchParams = SketchParams(),
               weight: str | None = None) -> CountMinSketch:
+    """The Count-Min sketch of the non-NULL ``key`` values, each counted once or by ``weight``."""
     return CountMinSketch(params, typed_cells(cms_cells(items, key, params, weight=weight), params))
 
 

@@ -27,6 +27,7 @@ CLOSE_DATE = "2013-12-31"
 
 
 def allocation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``allocation_lines`` table as stored."""
     return tables.load(spark, root, "allocation_lines")
 
 
@@ -44,6 +45,7 @@ def _vectors4(spark: SparkSession, root: str) -> DataFrame:
 
 
 def allocation_risk(spark: SparkSession, root: str, matrix=RISK_MATRIX) -> DataFrame:
+    """Every submitted four-asset share vector with its quadratic risk under ``matrix``."""
     v = _vectors4(spark, root)
     return v.withColumn("risk", quadratic_risk([F.col(k) for k in VECTOR], matrix))
 
@@ -56,12 +58,14 @@ def allocation_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_predicates(spark: SparkSession, root: str) -> DataFrame:
+    """Share vectors flagged when all four counts differ and when none is zero."""
     cols = [F.col(k) for k in VECTOR]
     return _vectors4(spark, root).select(
         *VECTOR, all_distinct(cols).alias("all_distinct"), all_nonzero(cols).alias("all_nonzero"))
 
 
 def rank_allocations_by_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Scored share vectors from lowest to highest risk, numbered without gaps."""
     ranked = rank_by_risk(allocation_risk(spark, root), VECTOR)
     return ranked.select("rank", *VECTOR, "risk")
 

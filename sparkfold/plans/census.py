@@ -31,14 +31,17 @@ GROWTH_START, GROWTH_END = 1969, 2011
 
 
 def census_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``census_lines`` table of (file, line) rows."""
     return tables.load(spark, root, "census_lines")
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded population records of the census lines; malformed lines are dropped."""
     return census_src.read_population(census_lines(spark, root))
 
 
 def lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The county lookup as (state, county, fips)."""
     return county_lookup(tables.load(spark, root, "county_codes"))
 
 
@@ -84,12 +87,14 @@ def read_census_files(spark: SparkSession, root: str, files: list[str] | None =
 
 
 def county_lookup_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The county lookup with each county's key made of its state and county codes."""
     return lookup(spark, root)
 
 
 # ---------------------------------------------------------------- totals
 
 def county_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total population and record count per county and year."""
     return panel.totals(records(spark, root), ["fips", "year"])
 
 
@@ -102,6 +107,7 @@ def state_year_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def census_global_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-table population, male and female totals and the record count, in one row."""
     recs = records(spark, root)
     pop = F.col("population").cast("long")
     return recs.agg(
@@ -112,6 +118,7 @@ def census_global_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_county_totals(spark: SparkSession, root: str) -> DataFrame:
+    """County-year totals in ascending (population, fips, year) order, numbered without gaps."""
     tot = panel.totals(records(spark, root), ["fips", "year"])
     return global_position(tot, [F.col("population"), F.col("fips"), F.col("year")])
 
@@ -185,6 +192,7 @@ def _period_rates(recs: DataFrame, base: int) -> DataFrame:
 
 
 def county_period_growth(spark: SparkSession, root: str, base: int = GROWTH_START) -> DataFrame:
+    """Per county, the year-over-year growth rates after its last restart at ``base`` or after a zero total."""
     return _period_rates(records(spark, root), base)
 
 
@@ -196,6 +204,8 @@ def _summary(recs: DataFrame, names: DataFrame, base: int) -> DataFrame:
 
 def growth_summary(spark: SparkSession, root: str, base: int, out: str | None = None,
                    out_by_avg: str | None = None) -> DataFrame:
+    """Per county, years of positive growth and the mean non-zero rate since ``base``, named and ordered by
+    those two; optionally written in that order and again ordered by the mean."""
     result = _summary(records(spark, root), lookup(spark, root), base)
     with kept(result, bool(out and out_by_avg)) as rows:
         if out:
@@ -206,10 +216,12 @@ def growth_summary(spark: SparkSession, root: str, base: int, out: str | None =
 
 
 def growth_summary_1969(spark: SparkSession, root: str) -> DataFrame:
+    """The growth summary since 1969."""
     return growth_summary(spark, root, 1969)
 
 
 def growth_summary_2001(spark: SparkSession, root: str) -> DataFrame:
+    """The growth summary since 2001."""
     return growth_summary(spark, root, 2001)
 
 
@@ -220,6 +232,7 @@ def _sex_ratio(recs: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def county_sex_ratio(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Males per female aged 20 to 40 in 2011 per county, named and ordered by the ratio; optionally written."""
     result = _sex_ratio(records(spark, root), lookup(spark, root))
     if out:
         write_tsv(result, out)
@@ -273,6 +286,7 @@ def _race_share(recs: DataFrame, names: DataFrame, member: str) -> DataFrame:
 
 
 def county_white_share(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Share of white people aged 20 to 40 in 2011 per county, with the cohort size; optionally written."""
     result = _race_share(records(spark, root), lookup(spark, root), "is_white")
     if out:
         write_tsv(result, out)
@@ -280,6 +294,7 @@ def county_white_share(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def county_black_share(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Share of black people aged 20 to 40 in 2011 per county, with the cohort size; optionally written."""
     result = _race_share(records(spark, root), lookup(spark, root), "is_black")
     if out:
         write_tsv(result, out)
@@ -295,6 +310,7 @@ def lookup_join(spark: SparkSession, root: str, year: int = COHORT_YEAR) -> Data
 # ---------------------------------------------------------------- row-level
 
 def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded records without the race and origin flags."""
     return records(spark, root).drop("is_white", "is_black", "is_hispanic")
 
 

@@ -31,14 +31,17 @@ ROUTED_WIDTHS = (20, 20, 140)
 
 
 def tweet_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``tweet_lines`` table of (file, line) rows."""
     return tables.load(spark, root, "tweet_lines")
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed messages, each tagged with its first whole-token cashtag or NULL."""
     return msg_src.parse_messages(tweet_lines(spark, root))
 
 
 def tagged(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed messages that carry a cashtag."""
     return messages(spark, root).where(F.col("ticker").isNotNull())
 
 
@@ -57,12 +60,14 @@ def message_ingest(spark: SparkSession, root: str, out: str | None = None,
 
 
 def message_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected message lines counted per file and reason."""
     classified = msg_src.classify_messages(tweet_lines(spark, root))
     return (msg_src.rejected_messages(classified)
             .groupBy("file", "reason").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def tag_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each parsed message's id and text with its first whole-token cashtag, or NULL."""
     return messages(spark, root).select("id", "tweet", "ticker")
 
 
@@ -119,6 +124,7 @@ def route_message_files(spark: SparkSession, paths: str | list[str], out: str |
 
 
 def ticker_file_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tagged messages as padded lines; with ``out`` written to one folder per ticker."""
     lines = render_routed_line(tagged(spark, root))
     if out:
         write_by_key(lines, out, "output", "line")
@@ -141,6 +147,8 @@ def flat_map_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_token_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Per message, array functions over its tokens: count, first token, cashtags in order and the
+    distinct cashtags sorted."""
     toks = tokens(F.col("tweet"))
     tags = F.filter(F.transform(toks, lambda t: F.upper(t)), is_cashtag)
     base = messages(spark, root).select("id", toks.alias("_t"), tags.alias("cashtags"))
@@ -228,11 +236,13 @@ def ticker_user_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the parsed messages and how many carry a cashtag, to expose the heaviest accounts."""
     return messages(spark, root).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count("ticker").alias("tagged"))
 
 
 def ticker_hourly_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of each ticker per hourly file."""
     return tagged(spark, root).groupBy("ticker", "file").agg(F.count(F.lit(1)).alias("mentions"))
 
 

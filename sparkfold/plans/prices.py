@@ -20,10 +20,12 @@ MAX_GRID_DATES = 200_000
 
 
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The ``daily_prices`` table as stored."""
     return tables.load(spark, root, "daily_prices")
 
 
 def prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price bars whose day-month-year date text parses, with their ``trade_date``."""
     return price_src.parsed_prices(daily_prices(spark, root))
 
 
@@ -36,14 +38,17 @@ def price_ingest(spark: SparkSession, root: str, rejects: str | None = None) ->
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol, date text, open and close of every price row."""
     return daily_prices(spark, root).select("symbol", "date", "open", "close")
 
 
 def rename_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The price table with symbol renamed to ticker and date to day_text."""
     return daily_prices(spark, root).withColumnsRenamed({"symbol": "ticker", "date": "day_text"})
 
 
 def derive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Each parsed bar with its daily change, its range and an up, down or flat label."""
     o, c = F.col("open"), F.col("close")
     gained, lost, same = series.direction_flags(o, c)
     direction = F.when(gained, "up").when(lost, "down").when(same, "flat")
@@ -55,6 +60,7 @@ def derive_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def direction_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The sign of close minus open of each bar as three one-hot integer columns."""
     gained, lost, same = series.direction_flags(F.col("open"), F.col("close"))
     return prices(spark, root).select(
         "symbol", "trade_date",
@@ -63,6 +69,7 @@ def direction_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_math(spark: SparkSession, root: str) -> DataFrame:
+    """Arithmetic on each bar's open and close: change, absolute change, log of close, ratio, truncated close."""
     o, c = finite(F.col("open")), finite(F.col("close"))
     change = c - o
     return prices(spark, root).select(
@@ -75,6 +82,7 @@ def price_math(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Day, month and year numbers of each bar's date text, and whether it ends in -13."""
     bars = price_src.classify_prices(daily_prices(spark, root))
     d = F.col("trade_date")
     return bars.select(
@@ -92,6 +100,7 @@ def price_calendar_order(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_direction_counts(spark: SparkSession, root: str, year: int = REPORT_YEAR,
                             out: str | None = None) -> DataFrame:
+    """Per ticker, the days of ``year`` closing above, below and at the open; optionally written."""
     rows = prices(spark, root).where(F.year("trade_date") == year)
     result = series.direction_counts(rows, ["symbol"])
     if out:
@@ -100,15 +109,18 @@ def yearly_direction_counts(spark: SparkSession, root: str, year: int = REPORT_Y
 
 
 def direction_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and calendar year, the days closing above, below and at the open, and all days."""
     rows = prices(spark, root).withColumn("year", F.year("trade_date"))
     return series.direction_counts(rows, ["symbol", "year"], days="days")
 
 
 def daily_closes(spark: SparkSession, root: str) -> DataFrame:
+    """One positive close per ticker and trading date (the largest of repeated rows)."""
     return price_src.positive_closes(prices(spark, root))
 
 
 def symbol_log_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the log return from each trading date's close to the next, labelled with the earlier date."""
     return series.log_returns(daily_closes(spark, root))
 
 
@@ -142,12 +154,15 @@ def longest_up_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_log_return(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Per ticker, the total log return over ``year`` from daily closes."""
     closes = daily_closes(spark, root).where(F.year("trade_date") == year)
     return series.total_log_return(closes)
 
 
 def big_move_pairs(spark: SparkSession, root: str, max_days: int = 7,
                    min_move: float = 0.1) -> DataFrame:
+    """Per ticker, pairs of trading dates at most ``max_days`` apart whose closes differ by at least
+    ``min_move`` in log terms."""
     return series.close_pairs_within(daily_closes(spark, root), max_days, min_move)
 
 

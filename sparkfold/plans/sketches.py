@@ -21,6 +21,7 @@ def user_items(msgs: DataFrame) -> DataFrame:
 
 
 def user_sketch(spark: SparkSession, root: str, params: SketchParams = DEFAULT_PARAMS) -> CountMinSketch:
+    """The Count-Min sketch of the numeric user ids of all parsed messages."""
     return cms_build(user_items(messages(spark, root)), "user_id", params)
 
 
@@ -58,11 +59,13 @@ def _counted_sketch(spark: SparkSession, root: str, params: SketchParams = DEFAU
 def user_frequency_estimate(spark: SparkSession, root: str) -> DataFrame:
     # Estimating over the full counts keeps this side identical to the one
     # the sketch is built from, so adaptive execution reuses its shuffle.
+    """Each user's estimated message count from the sketch."""
     counts, sk = _counted_sketch(spark, root)
     return cms_estimate(sk, counts, "user_id").select("user_id", "estimate")
 
 
 def sketch_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's estimated message count beside the true count."""
     counts, sk = _counted_sketch(spark, root)
     return cms_estimate(sk, counts, "user_id").select("user_id", "estimate", "actual")
 

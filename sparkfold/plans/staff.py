@@ -11,6 +11,7 @@ from sparkfold.sources.typed_text import classify_typed_text, staff_records, sta
 
 
 def staff_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``staff_lines`` table as stored."""
     return tables.load(spark, root, "staff_lines")
 
 

@@ -24,6 +24,8 @@ def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str |
 def message_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
                           checkpoint: str | None = None, glob: str = SOURCE_GLOB,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parse message lines as files arrive and append them to a table, rejected lines set aside; returns
+    the table."""
     out, checkpoint = _folders(spark, "message-stream", out, checkpoint)
     streams.ingest_stream(streams.line_stream(spark, root, glob, max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(f"{out}/table").drop("batch")
@@ -32,6 +34,8 @@ def message_stream_ingest(spark: SparkSession, root: str, out: str | None = None
 def cashtag_routing_stream(spark: SparkSession, root: str, out: str | None = None,
                            checkpoint: str | None = None, glob: str = SOURCE_GLOB,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Route tagged messages to per-ticker outputs and a combined table as files arrive, exactly once
+    across restarts; returns the combined table."""
     out, checkpoint = _folders(spark, "routing-stream", out, checkpoint)
     streams.routing_stream(streams.line_stream(spark, root, glob, max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(f"{out}/all").drop("batch")
@@ -40,6 +44,7 @@ def cashtag_routing_stream(spark: SparkSession, root: str, out: str | None = Non
 def ticker_mention_stream(spark: SparkSession, root: str, out: str | None = None,
                           checkpoint: str | None = None, glob: str = SOURCE_GLOB,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running mention counts per ticker over the arriving messages."""
     out, checkpoint = _folders(spark, "mention-stream", out, checkpoint)
     streams.mention_count_stream(streams.line_stream(spark, root, glob, max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(out)
@@ -48,6 +53,7 @@ def ticker_mention_stream(spark: SparkSession, root: str, out: str | None = None
 def streaming_user_sketch(spark: SparkSession, root: str, out: str | None = None,
                           checkpoint: str | None = None, glob: str = SOURCE_GLOB,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The user-id sketch kept current as message files arrive; returns its cells."""
     out, checkpoint = _folders(spark, "sketch-stream", out, checkpoint)
     streams.user_sketch_stream(streams.line_stream(spark, root, glob, max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(out)

@@ -44,8 +44,10 @@ def accepted_messages(classified: DataFrame) -> DataFrame:
 
 
 def rejected_messages(classified: DataFrame) -> DataFrame:
+    """Rejected lines with their reason: (file, line, reason)."""
     return classified.where(F.col("reason").isNotNull()).select("file", "line", "reason")
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
+    """Accepted, tagged messages of a (file, line) table."""
     return accepted_messages(classify_messages(lines))

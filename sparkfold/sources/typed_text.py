@@ -45,6 +45,7 @@ def staff_records(lines: DataFrame) -> DataFrame:
 
 
 def staff_rejects(lines: DataFrame) -> DataFrame:
+    """Staff lines that do not parse, with their reason."""
     c = classify_typed_text(lines, [("name", "string"), ("age", "int"), ("income", "double")])
     return c.where(F.col("reason").isNotNull()).select("line", "reason")
 

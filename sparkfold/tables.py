@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
+    """The path of table ``name`` in the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
