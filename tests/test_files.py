@@ -117,3 +117,13 @@ def test_population_report_from_files_equals_tables(spark):
             return "".join(open(p).read() for p in sorted(glob.glob(f"{root}/{r['output']}/part-*")))
         assert text(f"{base}/files") == text(f"{base}/tables")
         assert text(f"{base}/files") != ""
+
+
+def test_fixed_width_with_another_layout(spark):
+    from sparkfold.sources.census import Field
+
+    # Made-up records: 3-digit code, 2-letter tag, 4-digit amount; one has a letter in the amount.
+    layout = (Field("code", 1, 3, "int"), Field("tag", 4, 2, "string"), Field("amount", 6, 4, "int"))
+    folder = write_files({"r.txt": ["007ab0123", "120zz9999 extra", "001cd12x4", "9"]})
+    got = sorted(tuple(r)[1:] for r in read_fixed_width(spark, folder, layout, length=9).collect())
+    assert got == [(7, "ab", 123), (120, "zz", 9999)]
