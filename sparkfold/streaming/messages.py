@@ -51,8 +51,13 @@ def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
+         output_mode: str = "append"):
+    """Start ``stream`` through ``handler`` with its progress in
+    ``checkpoint``; with ``available_now``, process what has arrived and
+    wait for it to finish."""
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     if stream.isStreaming and available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -91,14 +96,7 @@ def mention_count_stream(lines: DataFrame, out: str, checkpoint: str, available_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _replace(batch, out)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _run(counts, handle, checkpoint, available_now, output_mode="complete")
 
 
 def user_sketch_stream(lines: DataFrame, out: str, checkpoint: str,
@@ -113,11 +111,4 @@ def user_sketch_stream(lines: DataFrame, out: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _replace(batch.select(F.col("row").cast("int"), F.col("bucket").cast("int"), "count"), out)
-    writer = cells.writeStream.outputMode("complete").foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _run(cells, handle, checkpoint, available_now, output_mode="complete")
