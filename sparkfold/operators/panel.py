@@ -128,25 +128,32 @@ def growth_summary(tot: DataFrame, key: str, period: str, measure: str, base: in
         F.avg(F.when(F.col("_after") & (F.col("_rate") != 0), F.col("_rate"))).alias("avg"))
 
 
-def cohort_ratio(df: DataFrame, key: str, measure: str, numerator: Column,
+def _key_list(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def cohort_ratio(df: DataFrame, key: str | list[str], measure: str, numerator: Column,
                  out: str = "ratio") -> DataFrame:
-    """Per entity: sum of ``measure`` where ``numerator`` ÷ sum where not.
+    """Per entity (one or more key columns): sum of ``measure`` where
+    ``numerator`` ÷ sum where not.
 
     NULL when either side has no rows or the denominator sums to 0.
     """
     m = F.col(measure).cast("long")
-    return df.groupBy(key).agg(
+    return df.groupBy(*_key_list(key)).agg(
         safe_ratio(F.sum(F.when(numerator, m)), F.sum(F.when(~numerator, m))).alias(out))
 
 
-def cohort_share(df: DataFrame, key: str, measure: str, member: Column,
+def cohort_share(df: DataFrame, key: str | list[str], measure: str, member: Column,
                  out: str = "share", total: str = "population") -> DataFrame:
-    """Per entity with at least one member row: member sum ÷ total sum.
+    """Per entity (one or more key columns) with at least one member row:
+    member sum ÷ total sum.
 
     Entities without member rows are omitted; NULL share when the total is 0.
     """
+    keys = _key_list(key)
     m = F.col(measure).cast("long")
-    agg = df.groupBy(key).agg(F.sum(F.when(member, m)).alias("_member"),
-                              F.count_if(member).alias("_rows"), F.sum(m).alias(total))
+    agg = df.groupBy(*keys).agg(F.sum(F.when(member, m)).alias("_member"),
+                                F.count_if(member).alias("_rows"), F.sum(m).alias(total))
     return (agg.where(F.col("_rows") > 0)
-               .select(key, safe_ratio(F.col("_member"), F.col(total)).alias(out), total))
+               .select(*keys, safe_ratio(F.col("_member"), F.col(total)).alias(out), total))

@@ -190,3 +190,16 @@ def test_longest_rising_runs_match_brute_force(spark, series):
         if best:
             want[s] = (best[0], start + datetime.timedelta(days=best[1]), start + datetime.timedelta(days=best[2]))
     assert got == want
+
+
+def test_cohort_operators_with_two_keys(spark):
+    # Made-up rows for two states sharing a county code.
+    rows = [("AL", "001", True, True, 6), ("AL", "001", False, False, 3), ("TX", "001", True, False, 4),
+            ("TX", "001", False, True, 2)]
+    df = spark.createDataFrame(rows, "state string, county string, is_male boolean, is_white boolean, population int")
+    ratio = {(r["state"], r["county"]): r["ratio"]
+             for r in panel.cohort_ratio(df, ["state", "county"], "population", F.col("is_male")).collect()}
+    assert ratio == {("AL", "001"): 2.0, ("TX", "001"): 2.0}
+    share = {(r["state"], r["county"]): (r["share"], r["population"])
+             for r in panel.cohort_share(df, ["state", "county"], "population", F.col("is_white")).collect()}
+    assert share == {("AL", "001"): (6 / 9, 9), ("TX", "001"): (2 / 6, 6)}
