@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def group_keys(by: str | list[str]) -> list[str]:
+    """One group column or several, as a list."""
+    return [by] if isinstance(by, str) else list(by)
+
+
 def _both_numbers(a: Column, b: Column) -> Column:
     return a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b)
 
@@ -29,7 +34,7 @@ def direction_counts(df: DataFrame, by: list[str], open_: str = "open", close: s
     return df.groupBy(*by).agg(*aggs)
 
 
-def log_returns(closes: DataFrame, by: str = "symbol", time: str = "trade_date",
+def log_returns(closes: DataFrame, by: str | list[str] = "symbol", time: str = "trade_date",
                 price: str = "close") -> DataFrame:
     """ln(next price) - ln(price), labelled with the earlier time.
 
@@ -37,28 +42,30 @@ def log_returns(closes: DataFrame, by: str = "symbol", time: str = "trade_date",
     points gives n - 1 rows. The window is partitioned by ``by`` over those
     pre-aggregated points, so a group is at most one row per date.
     """
-    w = Window.partitionBy(by).orderBy(time)
-    nxt = closes.select(by, time, price,
+    keys = group_keys(by)
+    w = Window.partitionBy(*keys).orderBy(time)
+    nxt = closes.select(*keys, time, price,
                         F.lead(time).over(w).alias("next_date"),
                         F.lead(price).over(w).alias("_next"))
     return (nxt.where(F.col("next_date").isNotNull())
-            .select(by, time, "next_date", (F.ln("_next") - F.ln(price)).alias("log_return")))
+            .select(*keys, time, "next_date", (F.ln("_next") - F.ln(price)).alias("log_return")))
 
 
-def total_log_return(closes: DataFrame, by: str = "symbol", time: str = "trade_date",
+def total_log_return(closes: DataFrame, by: str | list[str] = "symbol", time: str = "trade_date",
                      price: str = "close") -> DataFrame:
     """Sum of the daily log returns per group without a window: the sum
     telescopes to ln(last price) - ln(first price)."""
-    agg = closes.groupBy(by).agg(
+    keys = group_keys(by)
+    agg = closes.groupBy(*keys).agg(
         F.max_by(price, time).alias("_last"), F.min_by(price, time).alias("_first"),
         F.count(F.lit(1)).alias("_n"))
     return agg.select(
-        by,
+        *keys,
         F.when(F.col("_n") > 1, F.ln("_last") - F.ln("_first")).alias("total_log_return"),
         (F.col("_n") - 1).cast("long").alias("returns"))
 
 
-def close_pairs_within(closes: DataFrame, max_days: int, min_move: float, by: str = "symbol",
+def close_pairs_within(closes: DataFrame, max_days: int, min_move: float, by: str | list[str] = "symbol",
                        time: str = "trade_date", price: str = "close") -> DataFrame:
     """Pairs (d1, d2) of one group with 0 < d2 - d1 <= max_days and
     |ln p2 - ln p1| >= min_move.
@@ -69,14 +76,15 @@ def close_pairs_within(closes: DataFrame, max_days: int, min_move: float, by: st
     needs no self-join: the input is read and shuffled once, and a group's
     window holds one row per trading date.
     """
+    keys = group_keys(by)
     day = F.datediff(F.col(time), F.lit("1970-01-01"))
-    w = Window.partitionBy(by).orderBy("_day").rangeBetween(1, max_days)
+    w = Window.partitionBy(*keys).orderBy("_day").rangeBetween(1, max_days)
     later = F.collect_list(F.struct(F.col("d1").alias("d2"), F.col("_p1").alias("_p2"))).over(w)
-    ahead = (closes.select(by, F.col(time).alias("d1"), F.col(price).alias("_p1"), day.alias("_day"))
+    ahead = (closes.select(*keys, F.col(time).alias("d1"), F.col(price).alias("_p1"), day.alias("_day"))
                    .withColumn("_ahead", later))
     move = F.ln("_p2") - F.ln("_p1")
-    return (ahead.select(by, "d1", "_p1", F.inline("_ahead"))
-                 .select(by, "d1", "d2", move.alias("move"))
+    return (ahead.select(*keys, "d1", "_p1", F.inline("_ahead"))
+                 .select(*keys, "d1", "d2", move.alias("move"))
                  .where(F.abs("move") >= min_move))
 
 
@@ -96,7 +104,7 @@ def ordered_fold(df: DataFrame, keys: list[str], order_by: list[str], fields: li
     return per.select(*keys, F.aggregate("_rows", init, step).alias(out))
 
 
-def longest_rising_runs(closes: DataFrame, by: str = "symbol", time: str = "trade_date",
+def longest_rising_runs(closes: DataFrame, by: str | list[str] = "symbol", time: str = "trade_date",
                         price: str = "close") -> DataFrame:
     """Per group, the longest run of consecutive points whose price is above
     the previous point's: ``days`` (rising points in the run), ``first_date``
@@ -109,17 +117,18 @@ def longest_rising_runs(closes: DataFrame, by: str = "symbol", time: str = "trad
     partitioned by group over one row per point, and the pick of the longest
     run keeps fixed-width values so it stays hash-based.
     """
-    w = Window.partitionBy(by).orderBy(time)
-    marked = closes.select(by, time, (F.col(price) > F.lag(price).over(w)).alias("_up"),
+    keys = group_keys(by)
+    w = Window.partitionBy(*keys).orderBy(time)
+    marked = closes.select(*keys, time, (F.col(price) > F.lag(price).over(w)).alias("_up"),
                            F.row_number().over(w).alias("_i"))
     runs = (marked.where(F.col("_up"))
                   .withColumn("_run", F.col("_i") - F.row_number().over(w))
-                  .groupBy(by, "_run")
+                  .groupBy(*keys, "_run")
                   .agg(F.count(F.lit(1)).alias("days"), F.min(time).alias("first_date"),
                        F.max(time).alias("last_date")))
     # One number orders runs by length, then earlier start (runs never share
     # a start).
     order = F.col("days") * F.lit(10_000_000) - F.datediff(F.col("first_date"), F.lit("1970-01-01"))
-    return runs.withColumn("_o", order).groupBy(by).agg(
+    return runs.withColumn("_o", order).groupBy(*keys).agg(
         F.max_by("days", "_o").alias("days"), F.max_by("first_date", "_o").alias("first_date"),
         F.max_by("last_date", "_o").alias("last_date"))

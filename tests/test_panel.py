@@ -203,3 +203,23 @@ def test_cohort_operators_with_two_keys(spark):
     share = {(r["state"], r["county"]): (r["share"], r["population"])
              for r in panel.cohort_share(df, ["state", "county"], "population", F.col("is_white")).collect()}
     assert share == {("AL", "001"): (6 / 9, 9), ("TX", "001"): (2 / 6, 6)}
+
+
+def test_series_operators_with_two_group_columns(spark):
+    import datetime
+
+    from sparkfold.operators.series import close_pairs_within, log_returns, longest_rising_runs, total_log_return
+
+    # Made-up closes: the same symbol on two exchanges must stay separate series.
+    d = [datetime.date(2014, 1, i) for i in (2, 3, 6)]
+    rows = [("N", "A", d[0], 10.0), ("N", "A", d[1], 11.0), ("N", "A", d[2], 12.1),
+            ("L", "A", d[0], 20.0), ("L", "A", d[1], 10.0)]
+    df = spark.createDataFrame(rows, "venue string, symbol string, trade_date date, close double")
+    by = ["venue", "symbol"]
+    assert log_returns(df, by).count() == 3
+    totals = {r["venue"]: r["returns"] for r in total_log_return(df, by).collect()}
+    assert totals == {"N": 2, "L": 1}
+    moves = sorted((r["venue"], r["d1"], r["d2"]) for r in close_pairs_within(df, 7, 0.5, by).collect())
+    assert moves == [("L", d[0], d[1])]
+    runs = {r["venue"]: r["days"] for r in longest_rising_runs(df, by).collect()}
+    assert runs == {"N": 2}
