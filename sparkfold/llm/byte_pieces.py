@@ -7,6 +7,7 @@ import hashlib
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ class ByteCodec:
         self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.matches: dict[str, list[int]] = {}
 
-    def _encode(self, pieces: list[bytes]) -> list[list[int]]:
+    def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces of text. A match that is a token as a whole is that
         token, even where merging by rank would not build it."""
         found = [self.split.findall(p.decode()) for p in pieces]
@@ -90,9 +91,10 @@ class ByteCodec:
         for m, i in zip(new, whole):
             self.matches[m] = [i] if i is not None else [x - 1 for x in next(merged)]
         ids = [[i for m in row for i in self.matches[m]] for row in found]
+        counts = np.array([len(x) for x in ids])
         if len(self.matches) > 500_000:
             self.matches.clear()
-        return ids
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
     def encode(self, part: words.Slice) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice's documents, and where each document's begin.

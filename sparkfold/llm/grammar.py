@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +24,20 @@ from sparkfold.llm.pieces import PieceIds, gather
 SHARD_BYTES = 4 << 20
 
 #: Rounds of pair replacement, and pairs that one round replaces at most.
-ROUNDS = 12
-ROUND_RULES = 1024
+ROUNDS = 8
+ROUND_RULES = 1536
+
+#: Words per call of the tokenizer, and the character that ends each of them.
+CALL_WORDS = 100
+STOP = "\x01"
 
 #: A pair must occur this often to be worth a rule.
 LEAST_COUNT = 4
 
+_STOPS, _LETTERS = np.zeros(256, bool), np.zeros(256, bool)
+_STOPS[[44, 46]] = True
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+
 SHARDS = ("part int, block int, tokens long, doc_ids binary, doc_tokens binary, first_rule int, "
           "rounds binary, rules binary, lengths binary, width int, symbols binary")
 
@@ -99,18 +108,46 @@ def repair(symbols: np.ndarray, counts: np.ndarray, weights: np.ndarray, first:
     return grammar, symbols, np.bincount(owner, minlength=len(counts))
 
 
+def encode_words(tokenizer: Tokenizer, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the words, and each word's number of ids. Many words go into
+    one call, each followed by a word of its own that no other contains."""
+    mark = tokenizer.encode(STOP, add_special_tokens=False).ids
+    groups = [[w.decode() for w in found[at:at + CALL_WORDS]] for at in range(0, len(found), CALL_WORDS)]
+    texts = [f" {STOP} ".join([*group, ""]) for group in groups]
+    if len(mark) > 1 or any(text.count(STOP) > len(group) for text, group in zip(texts, groups)):
+        ids = [tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in found]
+        counts = np.array([len(x) for x in ids])
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
+    ids = np.concatenate([np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    stops = ids == mark[0]
+    return ids[~stops], np.diff(np.flatnonzero(stops), prepend=-1) - 1
+
+
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> PieceIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    return PieceIds(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+    whole, *parts = (tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word.,x word", "word", ".,x", "Word"))
+    if whole != [i for ids in parts for i in ids]:
+        raise ValueError("the tokenizer must drop white space and case, and keep letters apart from punctuation")
+    return PieceIds(partial(encode_words, tokenizer))
+
+
+def _tokenized_apart(part: words.Slice) -> words.Words:
+    """Words, cut once more before a full stop or comma that follows a letter:
+    the tokenizer cuts there too, and far fewer distinct pieces remain."""
+    w, data = words.find_words(part), np.frombuffer(part.data, np.uint8)
+    cuts = np.flatnonzero(_STOPS[data[1:]] & _LETTERS[data[:-1]]) + 1
+    cuts = cuts[~np.isin(cuts, part.bounds)]
+    starts, ends = np.sort(np.concatenate([w.starts, cuts])), np.sort(np.concatenate([w.ends, cuts]))
+    return words.Words(starts, ends, np.searchsorted(starts, part.bounds))
 
 
 def _shard(part: words.Slice, tokenizer: str, end_id: int) -> dict:
     """Encode a slice and compress its ids. Pairs are counted over all words
     of the slice; no pair crosses a word, and so none crosses a document."""
-    w = words.find_words(part)
-    ids, lengths, codes = _word_ids(tokenizer).distinct(part.data, w.starts, w.ends, words.hash_spans(part.data, w.starts, w.ends))
+    w = _tokenized_apart(part)
+    ids, lengths, codes = _word_ids(tokenizer).distinct(part.data, w.starts, w.ends, words.hash_spans(part.data, w.starts, w.ends, lower=True))
     first = max(int(ids.max(initial=0)), end_id) + 1
     grammar, symbols, sizes = repair(ids, lengths, np.bincount(codes, minlength=len(lengths)), first)
     stream = gather(symbols, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
@@ -141,8 +178,9 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int =
     """Encode every text, end it with ``end_id`` and write the ids to
     ``path`` in ascending order of ``doc_id``.
 
-    ``tokenizer`` names a file of the tokenizers library that drops white
-    space, readable on every executor. The files are Parquet; each row is a
+    ``tokenizer`` names a file of the tokenizers library, readable on every
+    executor, that drops white space and case and keeps letters apart from
+    punctuation. The files are Parquet; each row is a
     shard of about 4 MB of text with its own Re-Pair grammar: rules, the
     length each rule expands to, and the symbols. ``part`` and ``block`` give
     the order of shards. A null text counts as empty; rows without ``doc_id``

@@ -14,9 +14,10 @@ REMEMBERED = 2_000_000
 class PieceIds:
     """Remembers the ids of pieces of text, such as words, by their hash.
 
-    ``encode`` turns a list of pieces into a list of id lists."""
+    ``encode`` turns a list of pieces into all their ids, one piece after the
+    other, and the number of ids of each."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self._clear()
 
@@ -26,16 +27,16 @@ class PieceIds:
         self.ends = np.zeros(1 << 16, np.int64)
 
     def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
-        found = self.encode(pieces)
+        ids, counts = self.encode(pieces)
         n, used = len(self.known), self.ends[len(self.known)]
-        ends = used + np.cumsum([len(x) for x in found])
+        ends = used + np.cumsum(counts)
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) < n + len(found) + 1:
+        while len(self.ends) < n + len(pieces) + 1:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[used:ends[-1]] = np.concatenate([np.asarray(x, np.uint32) for x in found])
-        self.ends[n + 1:n + 1 + len(found)] = ends
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        self.ids[used:ends[-1]] = ids
+        self.ends[n + 1:n + 1 + len(pieces)] = ends
+        self.known.update(zip(hashes, range(n, n + len(pieces))))
 
     def look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pieces' ids, one after the other, and each piece's id count."""

@@ -11,16 +11,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text whose hashes one task packs together, or one range gathers.
 RANGE_BYTES = 32 << 20
 
-PACKED = "part int, owners binary, places binary, leaders binary, hashes binary"
-SHARED = "doc_id long, places binary, leaders binary"
+PACKED = "part int, pack long, owners binary, places binary, leaders binary, hashes binary"
 
-_PACKED_TYPE = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("owners", "places", "leaders", "hashes"))])
+_PACKED_TYPE = pa.schema([("part", pa.int32()), ("pack", pa.int64()), *((n, pa.binary()) for n in ("owners", "places", "leaders", "hashes"))])
 
 
 def hash_ranges(documents: DataFrame) -> int:
@@ -47,18 +47,18 @@ def pack_hashes(found: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray]],
     """Pack ``(bytes read, owners, places, hashes)`` of consecutive slices for
     the shuffle. Places whose hash stands for them elsewhere in the same pack
     are settled here and travel without their hash."""
-    held, size = [], 0
+    held, size, pack = [], 0, TaskContext.get().partitionId() << 32
     for step in found:
         held.append(step[1:])
         size += step[0]
         if size >= RANGE_BYTES:
-            yield from _pack(held, ranges)
-            held, size = [], 0
+            yield from _pack(held, ranges, pack)
+            held, size, pack = [], 0, pack + 1
     if held:
-        yield from _pack(held, ranges)
+        yield from _pack(held, ranges, pack)
 
 
-def _pack(held: list[tuple], ranges: int) -> Iterator[pa.RecordBatch]:
+def _pack(held: list[tuple], ranges: int, pack: int) -> Iterator[pa.RecordBatch]:
     owners, places, hashes = (np.concatenate(x) for x in zip(*held))
     if not len(hashes):
         return
@@ -70,36 +70,47 @@ def _pack(held: list[tuple], ranges: int) -> Iterator[pa.RecordBatch]:
     cuts = np.flatnonzero(np.diff(key)) + 1
     rows = []
     for own in np.split(order, cuts):
-        rows.append({"part": part[own[0]], "owners": owners[own].astype("<i8").tobytes(),
+        rows.append({"part": part[own[0]], "pack": pack, "owners": owners[own].astype("<i8").tobytes(),
                      "places": places[own].astype("<i4").tobytes(), "leaders": leaders[own].tobytes(),
                      "hashes": hashes[own].tobytes() if stands[own[0]] else b""})
     yield pa.RecordBatch.from_pylist(rows, schema=_PACKED_TYPE)
 
 
+def _entries(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The packed columns of all rows, put together."""
+    types = {"owners": "<i8", "places": "<i4", "leaders": "<i8", "hashes": "<u8"}
+    return [np.frombuffer(b"".join(table[n].to_pylist()), types[n]) for n in names]
+
+
 def _meet(table: pa.Table) -> pa.Table:
-    """All places of one hash range whose hash occurs at two places or more."""
-    done, open_ = [], []
-    for row in table.select(["owners", "places", "leaders", "hashes"]).to_pylist():
-        entry = (np.frombuffer(row["owners"], "<i8"), np.frombuffer(row["places"], "<i4"), np.frombuffer(row["leaders"], "<i8"))
-        if row["hashes"]:
-            open_.append((*entry, np.frombuffer(row["hashes"], np.uint64)))
-        else:
-            done.append(entry)
-    if open_:
-        owners, places, several, hashes = (np.concatenate(x) for x in zip(*open_))
-        leaders, counts, _ = _groups(hashes, owners)
-        found = (counts > 1) | (several >= 0)
-        done.append((owners[found], places[found], leaders[found]))
-    owners, places, leaders = (np.concatenate(x) for x in zip(*done))
+    """The places of one hash range whose hash occurs at two places or more,
+    packed by where they came from."""
+    whole = pa.compute.equal(pa.compute.binary_length(table["hashes"]), 0)
+    settled, waiting = table.filter(whole), table.filter(pa.compute.invert(whole))
+    owners, places, several, hashes = _entries(waiting, "owners", "places", "leaders", "hashes")
+    leaders, counts, _ = _groups(hashes, owners)
+    found = (counts > 1) | (several >= 0)
+    packs = np.repeat(waiting["pack"].to_numpy(), np.array(pa.compute.binary_length(waiting["places"])) // 4)
+    rows = []
+    for pack in np.unique(packs[found]):
+        own = found & (packs == pack)
+        rows.append({"pack": pack, "owners": owners[own].tobytes(), "places": places[own].tobytes(), "leaders": leaders[own].tobytes()})
+    names = ["pack", "owners", "places", "leaders"]
+    return pa.concat_tables([settled.select(names), pa.Table.from_pylist(rows, schema=settled.select(names).schema)])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a pack."""
+    owners, places, leaders = _entries(table, "owners", "places", "leaders")
     order = np.argsort(owners, kind="stable")
-    owners, places, leaders = owners[order], places[order], leaders[order]
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(owners)) + 1, [len(owners)])) if len(owners) else np.zeros(1, np.int64)
+    owners = owners[order]
+    cuts = np.flatnonzero(np.diff(owners, prepend=owners[0] - 1))
 
     def packed(values: np.ndarray) -> pa.Array:
-        offsets = pa.py_buffer((cuts * values.itemsize).astype(np.int32).tobytes())
-        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
+        offsets = np.append(cuts, len(values)) * values.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())])
 
-    return pa.table({"doc_id": pa.array(owners[cuts[:-1]], pa.int64()), "places": packed(places), "leaders": packed(leaders)})
+    return pa.table({"doc_id": pa.array(owners[cuts], pa.int64()), "places": packed(places[order]), "leaders": packed(leaders[order])})
 
 
 def shared_places(packed: DataFrame) -> DataFrame:
@@ -107,5 +118,7 @@ def shared_places(packed: DataFrame) -> DataFrame:
 
     Returns rows of ``doc_id``, ``places`` (packed 32-bit numbers) and, beside
     each place, a document in ``leaders`` (packed 64-bit ids) that holds the
-    same hash; a document may have several rows."""
-    return packed.groupBy("part").applyInArrow(_meet, SHARED)
+    same hash. A document read by two tasks, as copies of a row are, may have
+    several rows."""
+    met = packed.groupBy("part").applyInArrow(_meet, "pack long, owners binary, places binary, leaders binary")
+    return met.groupBy("pack").applyInArrow(_by_document, "doc_id long, places binary, leaders binary")
