@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def _bands(ranges: int):
         def found():
             for batch in batches:
                 ids = np.repeat(batch.column("doc_id").to_numpy(), BANDS)
-                yield (int(pa.compute.sum(batch.column("n_bytes")).as_py() or 0), ids, np.tile(np.arange(BANDS), batch.num_rows),
+                yield (int(pc.sum(batch.column("n_bytes")).as_py() or 0), ids, np.tile(np.arange(BANDS), batch.num_rows),
                        np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64))
         return shared.pack_hashes(found(), ranges)
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,12 +86,12 @@ def _entries(table: pa.Table, *names: str) -> list[np.ndarray]:
 def _meet(table: pa.Table) -> pa.Table:
     """The places of one hash range whose hash occurs at two places or more,
     packed by where they came from."""
-    whole = pa.compute.equal(pa.compute.binary_length(table["hashes"]), 0)
-    settled, waiting = table.filter(whole), table.filter(pa.compute.invert(whole))
+    whole = pc.equal(pc.binary_length(table["hashes"]), 0)
+    settled, waiting = table.filter(whole), table.filter(pc.invert(whole))
     owners, places, several, hashes = _entries(waiting, "owners", "places", "leaders", "hashes")
     leaders, counts, _ = _groups(hashes, owners)
     found = (counts > 1) | (several >= 0)
-    packs = np.repeat(waiting["pack"].to_numpy(), np.array(pa.compute.binary_length(waiting["places"])) // 4)
+    packs = np.repeat(waiting["pack"].to_numpy(), np.array(pc.binary_length(waiting["places"])) // 4)
     rows = []
     for pack in np.unique(packs[found]):
         own = found & (packs == pack)

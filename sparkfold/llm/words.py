@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
@@ -56,7 +57,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         names = [n for n in batch.schema.names if n not in ("doc_id", "text")]
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        lengths = np.array(pa.compute.binary_length(batch.column("text")).fill_null(0), np.int64)
+        lengths = np.array(pc.binary_length(batch.column("text")).fill_null(0), np.int64)
         ends = np.cumsum(lengths)
         at = 0
         while at < len(ids):
