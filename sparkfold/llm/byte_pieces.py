@@ -78,22 +78,16 @@ class ByteCodec:
         self.lengths = np.array([len(t) for t in self.tokens])
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self.matches: dict[str, list[int]] = {}
 
     def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces of text. A match that is a token as a whole is that
         token, even where merging by rank would not build it."""
         found = [self.split.findall(p.decode()) for p in pieces]
-        new = list({m: None for row in found for m in row if m not in self.matches})
-        whole = [self.ids.get(m.encode()) for m in new]
-        merge = [m for m, i in zip(new, whole) if i is None]
-        merged = iter(self.model.encode([_mapped(m.encode()) for m in merge], num_threads=1))
-        for m, i in zip(new, whole):
-            self.matches[m] = [i] if i is not None else [x - 1 for x in next(merged)]
-        ids = [[i for m in row for i in self.matches[m]] for row in found]
+        known = {m: self.ids.get(m.encode()) for row in found for m in row}
+        merge = [m for m, i in known.items() if i is None]
+        merged = dict(zip(merge, self.model.encode([_mapped(m.encode()) for m in merge], num_threads=1)))
+        ids = [[i for m in row for i in ([known[m]] if known[m] is not None else (x - 1 for x in merged[m]))] for row in found]
         counts = np.array([len(x) for x in ids])
-        if len(self.matches) > 500_000:
-            self.matches.clear()
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
     def encode(self, part: words.Slice) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from sparkfold.llm import words
 from sparkfold.llm.pieces import PieceIds, gather
 
 #: Text per shard. Each shard has a grammar of its own.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 20
 
 #: Rounds of pair replacement, and pairs that one round replaces at most.
 ROUNDS = 8
@@ -181,7 +181,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int =
     ``tokenizer`` names a file of the tokenizers library, readable on every
     executor, that drops white space and case and keeps letters apart from
     punctuation. The files are Parquet; each row is a
-    shard of about 4 MB of text with its own Re-Pair grammar: rules, the
+    shard of about 3 MB of text with its own Re-Pair grammar: rules, the
     length each rule expands to, and the symbols. ``part`` and ``block`` give
     the order of shards. A null text counts as empty; rows without ``doc_id``
     are left out; copies of a row are written as often as they occur.

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 #: Distinct pieces one worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 class PieceIds:

@@ -1,6 +1,6 @@
 """Words, word hashes and word windows of many texts at once.
 
-A *slice* is a run of consecutive documents, a few megabytes of text. All
+A *slice* is a run of consecutive documents, about a megabyte of text. All
 functions here work on a slice as arrays, so the cost per word is that of a
 few NumPy operations. Words are maximal runs of bytes other than space and
 ``\\x09`` to ``\\x0D``, and never cross from one document to the next.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: For each byte value, whether it is white space.
 SPACE = np.zeros(256, bool)
