@@ -18,16 +18,18 @@ def parse_day_month_year(text: Column) -> Column:
 
 
 # Message time text: weekday, month, day, time, a UTC offset of +0000, year.
-MESSAGE_TIME_SHAPE = "^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0000 [0-9]{4})\\z"
+MESSAGE_TIME_SHAPE = "^([A-Za-z]{3}) ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0000 [0-9]{4})\\z"
 
 
 def message_day(text: Column) -> Column:
     """UTC calendar date of text like 'Mon Jan 06 09:05:52 +0000 2014'
     (surrounding whitespace ignored); NULL when it does not parse.
 
-    Spark does not parse weekday names, so the weekday is checked for shape
-    and the rest is parsed; with the fixed +0000 offset the written day is
-    the UTC day."""
-    rest = F.regexp_extract(F.btrim(text, F.lit(" \t\r\n\f\x0b")), MESSAGE_TIME_SHAPE, 1)
+    Spark does not parse weekday names, so the rest is parsed and must fall on
+    the weekday written; with the fixed +0000 offset the written day is the
+    UTC day."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n\f\x0b"))
+    rest = F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 2)
     stamp = F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss '+0000' yyyy"))
-    return F.when(rest != "", F.to_date(stamp))
+    weekday = F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 1)
+    return F.when((rest != "") & (F.date_format(F.to_date(stamp), "EEE") == F.initcap(weekday)), F.to_date(stamp))

@@ -13,117 +13,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.functions.numbers import ceil_div, floor_div
+from sparkfold.operators.ordering import global_position, position_within
 
-# Largest item table that combinations and permutations accept: the items
-# are broadcast to every task as one array.
-MAX_ITEMS = 100_000
-
-
-def _check_k(k: int) -> None:
-    if k < 1:
-        raise ValueError("k must be at least 1")
-
+# Multiples of one triple that a task generates at a time.
+MULTIPLES = 10_000
 
 def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _numbered_items(items: DataFrame, value: str, order: str | None, max_items: int):
-    """(count, one-row table of the items sorted by ``order``)."""
-    n = items.count()
-    if n > max_items:
-        raise ValueError(f"{n} items exceed the bound {max_items}")
-    key = F.col(order or value)
-    arr = items.agg(F.array_sort(F.collect_list(F.struct(key.alias("o"), F.col(value).alias("v"))))
-                    .alias("_items"))
-    return n, arr.select(F.transform("_items", lambda e: e["v"]).alias("_items"))
-
-
-def _attach_values(positions: DataFrame, arr: DataFrame, k: int, prefix: str) -> DataFrame:
-    """Replace position columns by the items at those positions. The one
-    row of items is a scalar subquery: computed once and read by every task
-    as a value, with no join."""
-    items = arr.select("_items").scalar()
-    return positions.select(*[F.element_at(items, F.col(f"_p{i}").cast("int")).alias(f"{prefix}{i}")
-                              for i in range(1, k + 1)])
-
-
-def _grouped_selections(items: DataFrame, value: str, k: int, order: str | None, by: list[str],
-                        max_items: int, prefix: str, ordered: bool) -> DataFrame:
-    """Selections within each group of ``by``: combinations, or permutations
-    when ``ordered``. Each group's items become one sorted list (at most
-    ``max_items``, checked first); positions are generated from the group
-    row, spread over the cluster after the first level, and joined back to
-    the group's list only at the end, so generated rows never carry it."""
-    key = F.col(order or value)
-    groups = (items.groupBy(*by)
-              .agg(F.array_sort(F.collect_list(F.struct(key.alias("o"), F.col(value).alias("v")))).alias("_s"))
-              .select(*by, F.transform("_s", lambda e: e["v"]).alias("_items")))
-    largest = groups.agg(F.max(F.size("_items"))).first()[0] or 0
-    if largest > max_items:
-        raise ValueError(f"a group of {largest} items exceeds the bound {max_items}")
-    n = F.size("_items")
-    first = F.sequence(F.lit(1), n) if ordered else F.sequence(F.lit(1), n - k + 1)
-    pos = groups.where(n >= k).select(*by, n.alias("_n"), F.explode(first).alias("_p1"))
-    for j in range(2, k + 1):
-        if j == 2:
-            pos = _spread(pos)
-        if ordered:
-            used = F.array(*[F.col(f"_p{i}") for i in range(1, j)])
-            nxt = F.filter(F.sequence(F.lit(1), F.col("_n")), lambda x: ~F.array_contains(used, x))
-        else:
-            nxt = F.sequence(F.col(f"_p{j - 1}") + 1, F.col("_n") - k + j)
-        pos = pos.withColumn(f"_p{j}", F.explode(nxt))
-    lists = groups.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], "_items")
-    cond = [pos[c].eqNullSafe(lists[f"_g{i}"]) for i, c in enumerate(by)]
-    joined = pos.join(lists, cond)
-    return joined.select(*by, *[F.element_at("_items", F.col(f"_p{i}").cast("int")).alias(f"{prefix}{i}")
-                                for i in range(1, k + 1)])
+def _selections(items: DataFrame, value: str, k: int, order: str | None, by: list[str] | None,
+                prefix: str, ordered: bool) -> DataFrame:
+    """Selections of ``k`` items: combinations, or permutations when
+    ``ordered``. Items are numbered once, selections are generated as numbers,
+    and each number is joined to its item at the end; no list of items is ever
+    held in one place."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    by = by or []
+    rank = [F.col(order or value).asc_nulls_last(), F.col(value).asc_nulls_last()]
+    rows = items.select(*dict.fromkeys([*by, value, order or value]))
+    numbered = position_within(rows, by, rank, "_p") if by else global_position(rows, rank, "_p")
+    found = numbered.groupBy(*by).agg(F.max("_p").alias("_n")).where(F.col("_n") >= k)
+    for j in range(1, k + 1):
+        if j == 3:
+            found = _spread(found)
+        low = F.lit(1).cast("long") if ordered or j == 1 else F.col(f"_p{j - 1}") + 1
+        high = F.col("_n") if ordered else F.col("_n") - k + j
+        found = found.withColumn(f"_p{j}", F.explode(F.sequence(low, high)))
+        if ordered and j > 1:
+            found = found.where(~F.col(f"_p{j}").isin(*[F.col(f"_p{i}") for i in range(1, j)]))
+    for j in range(1, k + 1):
+        item = numbered.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], F.col("_p").alias("_at"), F.col(value).alias(f"_v{j}"))
+        same = F.col(f"_p{j}") == F.col("_at")
+        for i, c in enumerate(by):
+            same = same & found[c].eqNullSafe(item[f"_g{i}"])
+        found = found.join(item, same).drop("_at", *[f"_g{i}" for i in range(len(by))])
+    return found.select(*by, *[F.col(f"_v{j}").alias(f"{prefix}{j}") for j in range(1, k + 1)])
 
 
 def combinations(items: DataFrame, value: str, k: int, order: str | None = None,
-                 prefix: str = "k", max_items: int = MAX_ITEMS, by: list[str] | None = None) -> DataFrame:
+                 prefix: str = "k", by: list[str] | None = None) -> DataFrame:
     """All C(n, k) selections of ``k`` items as columns k1..kk, each listed
     in ``order`` (default: the value). Items are taken by position, so equal
     values at different positions are different items. With ``by``, the
     selections are made within each group and the group columns lead."""
-    _check_k(k)
-    if by:
-        return _grouped_selections(items, value, k, order, list(by), max_items, prefix, ordered=False)
-    n, arr = _numbered_items(items, value, order, max_items)
-    spark = items.sparkSession
-    if k > n:
-        return _attach_values(spark.range(0).select(*[F.lit(1).alias(f"_p{i}") for i in range(1, k + 1)]),
-                              arr, k, prefix)
-    pos = spark.range(1, n - k + 2).select(F.col("id").alias("_p1"))
-    for j in range(2, k + 1):
-        if j == 3:
-            pos = _spread(pos)
-        pos = pos.withColumn(f"_p{j}", F.explode(F.sequence(F.col(f"_p{j - 1}") + 1, F.lit(n - k + j))))
-    return _attach_values(pos, arr, k, prefix)
+    return _selections(items, value, k, order, by, prefix, ordered=False)
 
 
 def permutations(items: DataFrame, value: str, k: int, order: str | None = None,
-                 prefix: str = "k", max_items: int = MAX_ITEMS, by: list[str] | None = None) -> DataFrame:
+                 prefix: str = "k", by: list[str] | None = None) -> DataFrame:
     """All n!/(n-k)! ordered selections of ``k`` different items; with
     ``by``, within each group, the group columns leading."""
-    _check_k(k)
-    if by:
-        return _grouped_selections(items, value, k, order, list(by), max_items, prefix, ordered=True)
-    n, arr = _numbered_items(items, value, order, max_items)
-    spark = items.sparkSession
-    if k > n:
-        return _attach_values(spark.range(0).select(*[F.lit(1).alias(f"_p{i}") for i in range(1, k + 1)]),
-                              arr, k, prefix)
-    pos = spark.range(1, n + 1).select(F.col("id").alias("_p1"))
-    for j in range(2, k + 1):
-        if j == 3:
-            pos = _spread(pos)
-        used = F.array(*[F.col(f"_p{i}") for i in range(1, j)])
-        pos = pos.withColumn(f"_p{j}", F.explode(
-            F.filter(F.sequence(F.lit(1).cast("long"), F.lit(n).cast("long")),
-                     lambda x: ~F.array_contains(used, x))))
-    return _attach_values(pos, arr, k, prefix)
+    return _selections(items, value, k, order, by, prefix, ordered=True)
 
 
 def integer_scale(*values) -> int:
@@ -206,7 +148,11 @@ def pythagorean_triples(candidates: DataFrame, value: str) -> DataFrame:
     mn = m.select("_n", "m", F.explode(F.sequence(F.lit(1).cast("long"), F.col("m") - 1)).alias("n"))
     mn = mn.where(F.col("m") * F.col("m") + F.col("n") * F.col("n") <= F.col("_n"))
     c0 = F.col("m") * F.col("m") + F.col("n") * F.col("n")
-    mult = mn.select("m", "n", F.explode(F.sequence(F.lit(1).cast("long"), floor_div(F.col("_n"), c0))).alias("k"))
+    # The smallest triples have very many multiples: these are generated in
+    # blocks that different tasks take.
+    last = floor_div(F.col("_n"), c0)
+    blocks = _spread(mn.select("m", "n", last.alias("_last"), F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(MULTIPLES).cast("long"))).alias("_k")))
+    mult = blocks.select("m", "n", F.explode(F.sequence("_k", F.least(F.col("_k") + MULTIPLES - 1, F.col("_last")))).alias("k"))
     a = F.col("k") * (F.col("m") * F.col("m") - F.col("n") * F.col("n"))
     b = F.col("k") * 2 * F.col("m") * F.col("n")
     c = F.col("k") * (F.col("m") * F.col("m") + F.col("n") * F.col("n"))

@@ -78,6 +78,11 @@ def bucket_columns(item: Column, params: SketchParams) -> Column:
                      for a, b in params.coefficients()])
 
 
+def params_text(params: SketchParams) -> str:
+    """The parameters as text, to be stored beside a sketch."""
+    return json.dumps(params.describe(), sort_keys=True)
+
+
 def typed_cells(cells: DataFrame, params: SketchParams) -> DataFrame:
     """(row int, bucket int, count bigint) cells typed for a sketch of
     ``params``, with the parameters kept in the metadata of ``count``."""
@@ -130,15 +135,18 @@ def cms_merge(*sketches: CountMinSketch, params: SketchParams | None = None) ->
 
 
 def cms_merge_parts(parts: DataFrame, params: SketchParams, part: str | list[str]) -> CountMinSketch:
-    """Merge a table of sketches, one per value of ``part``, all built with
-    ``params`` (as :func:`cms_cells` with ``by`` builds them): the cell-wise
-    sum over the parts. The plan does not grow with the number of parts and
-    nothing is gathered on the driver."""
+    """Merge a table of sketches, one per value of ``part``: the cell-wise sum
+    over the parts. Their column ``params`` (see :func:`params_text`) says how
+    each was built; the merge fails on any other parameters than ``params``.
+    The plan does not grow with the number of parts and nothing is gathered on
+    the driver."""
     parts_cols = [part] if isinstance(part, str) else list(part)
-    missing = [c for c in [*parts_cols, "row", "bucket", "count"] if c not in parts.columns]
+    missing = [c for c in [*parts_cols, "params", "row", "bucket", "count"] if c not in parts.columns]
     if missing:
         raise ValueError(f"a table of sketches needs the columns {missing}")
-    merged = parts.groupBy("row", "bucket").agg(F.sum("count").alias("count"))
+    refused = F.raise_error(F.concat(F.lit(f"cannot merge sketches with parameters {params_text(params)} and "), F.coalesce("params", F.lit("none"))))
+    count = F.when(F.col("params").eqNullSafe(params_text(params)), F.col("count")).otherwise(refused.cast("long"))
+    merged = parts.groupBy("row", "bucket").agg(F.sum(count).alias("count"))
     return CountMinSketch(params, typed_cells(merged.where(F.col("count") > 0), params))
 
 

@@ -131,7 +131,7 @@ def county_yearly_series(spark: SparkSession, root: str) -> DataFrame:
     per = tot.groupBy("fips").agg(F.array_sort(F.collect_list(F.struct("year", "population"))).alias("_s"))
     # Walking the years in order and replacing only on a strictly larger
     # total keeps the earliest year of a tie.
-    peak = F.aggregate(F.slice("_s", 2, 1 << 16), F.get("_s", 0),
+    peak = F.aggregate(F.slice("_s", 2, F.size("_s")), F.get("_s", 0),
                        lambda acc, e: F.when(e["population"] > acc["population"], e).otherwise(acc))
     return per.select(
         "fips",
@@ -215,14 +215,14 @@ def growth_summary(spark: SparkSession, root: str, base: int, out: str | None =
     return result.orderBy("upyears", "avg", "state", "county", "fips")
 
 
-def growth_summary_1969(spark: SparkSession, root: str) -> DataFrame:
-    """The growth summary since 1969."""
-    return growth_summary(spark, root, 1969)
+def growth_summary_1969(spark: SparkSession, root: str, out: str | None = None, out_by_avg: str | None = None) -> DataFrame:
+    """The growth summary since 1969, optionally written in both orders."""
+    return growth_summary(spark, root, 1969, out, out_by_avg)
 
 
-def growth_summary_2001(spark: SparkSession, root: str) -> DataFrame:
-    """The growth summary since 2001."""
-    return growth_summary(spark, root, 2001)
+def growth_summary_2001(spark: SparkSession, root: str, out: str | None = None, out_by_avg: str | None = None) -> DataFrame:
+    """The growth summary since 2001, optionally written in both orders."""
+    return growth_summary(spark, root, 2001, out, out_by_avg)
 
 
 def _sex_ratio(recs: DataFrame, names: DataFrame) -> DataFrame:
@@ -407,12 +407,15 @@ def write_reports(spark: SparkSession, lines: DataFrame, names: DataFrame, out:
     one after another. Returns (output, folder) for each written report.
     """
     shared = report_aggregate(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    names = names.persist(StorageLevel.MEMORY_AND_DISK)
     frames = report_frames(shared, names)
     try:
         shared.count()
+        names.count()
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
             for done in [pool.submit(write_tsv, df, f"{out}/{name}") for name, df in frames.items()]:
                 done.result()
     finally:
         shared.unpersist()
+        names.unpersist()
     return spark.createDataFrame([(k, f"{out}/{k}") for k in frames], "output string, folder string")

@@ -161,16 +161,13 @@ def message_token_arrays(spark: SparkSession, root: str) -> DataFrame:
 def tweet_ticker_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every ordered-by-position pair of cashtag occurrences within a message.
 
-    Pairs are generated inside each row from its own tag array, so there is
-    no join and no shuffle; the output per message is bounded by its text.
+    Each tag is paired with those after it in its own message, one tag at a
+    time, so there is no join, no shuffle and no array of all pairs.
     """
     tags = cashtag_tokens(F.col("tweet"))
     base = messages(spark, root).select("id", tags.alias("_tags"))
-    pairs = F.flatten(F.transform(
-        "_tags",
-        lambda t, i: F.transform(F.slice("_tags", i + 2, F.size("_tags") - i - 1),
-                                 lambda u: F.struct(t.alias("tag1"), u.alias("tag2")))))
-    return base.where(F.size("_tags") > 1).select("id", F.inline(pairs))
+    firsts = base.where(F.size("_tags") > 1).select("id", "_tags", F.posexplode("_tags").alias("_i", "tag1"))
+    return firsts.select("id", "tag1", F.explode(F.slice("_tags", F.col("_i") + 2, F.size("_tags"))).alias("tag2"))
 
 
 def ticker_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -188,12 +185,9 @@ def ticker_cooccurrence_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     tags = F.array_sort(F.array_distinct(cashtag_tokens(F.col("tweet"))))
     base = messages(spark, root).select("id", tags.alias("_tags")).where(F.size("_tags") > 0)
-    alone = F.transform("_tags", lambda t: F.struct(t.alias("tag1"), F.lit(None).cast("string").alias("tag2")))
-    pairs = F.flatten(F.transform(
-        "_tags",
-        lambda t, i: F.transform(F.slice("_tags", i + 2, F.size("_tags") - i - 1),
-                                 lambda u: F.struct(t.alias("tag1"), u.alias("tag2")))))
-    counted = (base.select("id", F.inline(F.concat(alone, pairs))).distinct()
+    firsts = base.select("id", "_tags", F.posexplode("_tags").alias("_i", "tag1"))
+    partners = F.concat(F.array(F.lit(None).cast("string")), F.slice("_tags", F.col("_i") + 2, F.size("_tags")))
+    counted = (firsts.select("id", "tag1", F.explode(partners).alias("tag2")).distinct()
                    .groupBy("tag1", "tag2")
                    .agg(F.count(F.lit(1)).alias("messages"), F.max(F.col("tag2").isNull()).alias("_single")))
     both = counted.where(~F.col("_single")).select("tag1", "tag2", "messages")
@@ -246,25 +240,9 @@ def ticker_hourly_mentions(spark: SparkSession, root: str) -> DataFrame:
     return tagged(spark, root).groupBy("ticker", "file").agg(F.count(F.lit(1)).alias("mentions"))
 
 
-def ticker_message_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Per ticker, position-aligned lists of ids, users and times.
-
-    One sorted list of structs is built and then projected, so the lists
-    cannot drift apart. The result row of a ticker holds all of its rows by
-    definition; nothing else is gathered in one place."""
-    per = tagged(spark, root).groupBy("ticker").agg(
-        F.array_sort(F.collect_list(F.struct("id", "user_id", "tweet", "created_at"))).alias("_r"))
-    return per.select(
-        "ticker",
-        F.transform("_r", lambda e: e["id"]).alias("ids"),
-        F.transform("_r", lambda e: e["user_id"]).alias("user_ids"),
-        F.transform("_r", lambda e: e["created_at"]).alias("created_ats"),
-        F.size("_r").cast("long").alias("messages"))
-
-
 def ticker_message_chunks(spark: SparkSession, root: str, chunk_size: int = 10_000) -> DataFrame:
-    """The lists of :func:`ticker_message_lists` cut into chunks of at most
-    ``chunk_size`` entries, one row per (ticker, chunk).
+    """Per ticker, position-aligned lists of ids, users and times in chunks of
+    at most ``chunk_size`` entries, one row per (ticker, chunk).
 
     Each ticker's rows are numbered in list order by a range-partitioned
     sort, so a ticker holding a large share of the rows is numbered by many

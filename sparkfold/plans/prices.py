@@ -14,9 +14,6 @@ from sparkfold.sources import prices as price_src
 from sparkfold.sources.text import write_tsv
 
 REPORT_YEAR = 2013
-# Largest number of distinct trading dates accepted for the date grid: the
-# grid broadcasts the list of dates, so its size must stay bounded.
-MAX_GRID_DATES = 200_000
 
 
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -166,27 +163,22 @@ def big_move_pairs(spark: SparkSession, root: str, max_days: int = 7,
     return series.close_pairs_within(daily_closes(spark, root), max_days, min_move)
 
 
-def symbol_date_grid(spark: SparkSession, root: str, max_dates: int = MAX_GRID_DATES) -> DataFrame:
+def symbol_date_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every symbol crossed with every trading date seen, with a flag for
     the pairs that have a price row.
 
-    The set of dates is bounded by the calendar span of the data; it is
-    counted first and then read by every task as one sorted array (a scalar
-    subquery). Each symbol's own dates are gathered per symbol (at most one
-    entry per date), so the grid is generated inside each symbol's row
-    without shuffling it.
+    All dates, one entry per calendar day at most, are read by every task as
+    one sorted array (a scalar subquery). Each symbol has its own dates as
+    present and the others as absent, without a search per date.
     """
     present = prices(spark, root).select("symbol", "trade_date").distinct()
     per_symbol = present.groupBy("symbol").agg(F.collect_list("trade_date").alias("_own"))
     # The dates are taken from the per-symbol lists, so both sides of the
     # grid read the same shuffle of the price table.
     dates = per_symbol.select(F.explode("_own").alias("trade_date")).distinct()
-    n_dates = dates.count()
-    if n_dates > max_dates:
-        raise ValueError(f"{n_dates} distinct dates exceed the grid bound {max_dates}")
     # The sorted list of all dates is a scalar subquery: computed once and
     # read by every task as a value, with no join.
     all_dates = dates.agg(F.array_sort(F.collect_list("trade_date"))).scalar()
-    cells = F.transform("_all", lambda d: F.struct(d.alias("trade_date"),
-                                                     F.array_contains("_own", d).alias("has_row")))
-    return per_symbol.withColumn("_all", all_dates).select("symbol", F.inline(cells))
+    own = F.transform("_own", lambda d: F.struct(d.alias("trade_date"), F.lit(True).alias("has_row")))
+    others = F.transform(F.array_except("_all", "_own"), lambda d: F.struct(d.alias("trade_date"), F.lit(False).alias("has_row")))
+    return per_symbol.withColumn("_all", all_dates).select("symbol", F.inline(F.concat(own, others)))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.operators.sketch import SketchParams, cms_build, cms_cells, cms_estimate, cms_merge_parts
+from sparkfold.operators.sketch import SketchParams, cms_build, cms_cells, cms_estimate, cms_merge_parts, params_text
 from sparkfold.operators.sketch import CountMinSketch
 from sparkfold.plans.messages import messages
-from sparkfold.session import cut_lineage
 
 DEFAULT_PARAMS = SketchParams(eps=0.01, probability=90, seed=1)
 
@@ -36,11 +35,10 @@ def user_sketch_build(spark: SparkSession, root: str, out: str | None = None) ->
 
 def sketch_merge(spark: SparkSession, root: str, params: SketchParams = DEFAULT_PARAMS) -> DataFrame:
     """Sketches built per day of files, then merged. One pass builds the
-    cells of every day's sketch at once (at most days x depth x width rows,
-    checkpointed), and the merge adds them cell by cell, however many days
+    cells of every day's sketch at once (at most days x depth x width rows), and the merge adds them cell by cell, however many days
     there are."""
     items = user_items(messages(spark, root)).withColumn("day", F.substring_index("file", "/", 1))
-    per_day = cut_lineage(cms_cells(items, "user_id", params, by=["day"]))
+    per_day = cms_cells(items, "user_id", params, by=["day"]).withColumn("params", F.lit(params_text(params)))
     return cms_merge_parts(per_day, params, "day").cells
 
 

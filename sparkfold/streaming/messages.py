@@ -2,11 +2,9 @@
 
 Message lines arrive as files in a folder. Every job reads them with a
 file-stream source, applies the same parsing as the batch jobs and writes
-through ``foreachBatch``, where a micro-batch read by fewer tasks than
-there are slots (a few small files) is spread before parsing. Each
-micro-batch lands in its own ``batch=<id>`` partition with dynamic
-partition overwrite, so a batch replayed after a failure replaces its
-earlier attempt: no row is lost or written twice.
+through ``foreachBatch``. Each micro-batch overwrites its own ``batch=<id>``
+folder, so a batch replayed after a failure replaces its earlier attempt: no
+row is lost or written twice.
 Aggregating jobs keep their state in the checkpoint (bounded by the number
 of keys or sketch cells) and rewrite the whole, small result each batch.
 """
@@ -14,13 +12,13 @@ of keys or sketch cells) and rewrite the whole, small result each batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sparkfold.operators.sketch import SketchParams, bucket_columns
+from sparkfold.operators.sketch import SketchParams, bucket_columns, params_text, typed_cells
 from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
 from sparkfold.session import kept
 from sparkfold.sources import messages as msg_src
-from sparkfold.tables import spread
 
 LINE_SCHEMA = "file string, line string"
 
@@ -36,15 +34,11 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 def _append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> None:
-    """Append one micro-batch under ``<path>/<partition_by...>/batch=<id>/``.
-
-    Dynamic partition overwrite replaces only the partitions this batch
-    writes, so a replayed batch replaces its earlier attempt while the other
-    batches stay; per-key outputs keep one folder per key with a sub-folder
-    per batch."""
-    (df.withColumn("batch", F.lit(batch_id))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "batch").format(fmt).save(path))
+    """Write one micro-batch to ``<path>/batch=<id>/<partition_by...>/``. The
+    folder is the batch's own and is replaced as a whole, whatever the number
+    of keys in it."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*partition_by).format(fmt).save(f"{path}/batch={batch_id}"))
 
 
 def _replace(df: DataFrame, path: str) -> None:
@@ -70,18 +64,18 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bo
     """Parse streaming lines; append accepted rows to ``out/table`` and
     rejected lines with their reason to ``out/quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with kept(msg_src.classify_messages(spread(batch))) as classified:
+        with kept(msg_src.classify_messages(batch)) as classified:
             _append_batch(msg_src.accepted_messages(classified), f"{out}/table", batch_id)
             _append_batch(msg_src.rejected_messages(classified), f"{out}/quarantine", batch_id)
     return _run(lines, handle, checkpoint, available_now)
 
 
 def routing_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Route tagged messages: padded lines appended to the per-ticker
-    outputs ``out/by_ticker/output=<T>/batch=<id>/`` and the combined rows
-    to ``out/all/batch=<id>/``, batch by batch."""
+    """Route tagged messages: padded lines to the per-ticker outputs
+    ``out/by_ticker/batch=<id>/output=<T>/`` and the combined rows to
+    ``out/all/batch=<id>/``, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = msg_src.parse_messages(spread(batch)).where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
+        rows = msg_src.parse_messages(batch).where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
         with kept(rows) as routed:
             lines_out = render_routed_line(routed).hint("rebalance", "output")
             _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))
@@ -99,10 +93,25 @@ def mention_count_stream(lines: DataFrame, out: str, checkpoint: str, available_
     return _run(counts, handle, checkpoint, available_now, output_mode="complete")
 
 
+def _same_params(spark: SparkSession, path: str, params: str) -> None:
+    """Store ``params`` under ``path``, or compare them with those stored."""
+    try:
+        stored = [r["value"] for r in spark.read.text(path).collect()]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spark.createDataFrame([(params,)], "value string").coalesce(1).write.text(path)
+        return
+    if stored != [params]:
+        raise ValueError(f"the stream was started with sketch parameters {stored}, not {params}")
+
+
 def user_sketch_stream(lines: DataFrame, out: str, checkpoint: str,
                        params: SketchParams = SketchParams(), available_now: bool = True):
     """Keep the user-id Count-Min sketch current. The streaming state is one
-    counter per (row, bucket), so it never exceeds depth x width entries."""
+    counter per (row, bucket), so it never exceeds depth x width entries. The
+    parameters are kept in the checkpoint; resuming with others is refused."""
+    _same_params(lines.sparkSession, f"{checkpoint}/sketch_params", params_text(params))
     msgs = msg_src.parse_messages(lines)
     uid = F.when(F.col("user_id").rlike("^[0-9]+\\z"), F.col("user_id").try_cast("bigint"))
     items = msgs.select(uid.alias("u")).where(F.col("u").isNotNull())
@@ -110,5 +119,5 @@ def user_sketch_stream(lines: DataFrame, out: str, checkpoint: str,
              .groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("count")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _replace(batch.select(F.col("row").cast("int"), F.col("bucket").cast("int"), "count"), out)
+        _replace(typed_cells(batch, params), out)
     return _run(cells, handle, checkpoint, available_now, output_mode="complete")

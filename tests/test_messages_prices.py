@@ -1,7 +1,7 @@
 import pytest
 
 from sparkfold.plans import messages, messages_sql, prices, prices_sql
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 CASES = [
     ("message_ingest", messages.message_ingest, messages_sql.MESSAGE_INGEST_SQL),
@@ -19,7 +19,6 @@ CASES = [
     ("mention_counts_by_ticker", messages.mention_counts_by_ticker, messages_sql.MENTION_COUNTS_BY_TICKER_SQL),
     ("user_message_counts", messages.user_message_counts, messages_sql.USER_MESSAGE_COUNTS_SQL),
     ("ticker_hourly_mentions", messages.ticker_hourly_mentions, messages_sql.TICKER_HOURLY_MENTIONS_SQL),
-    ("ticker_message_lists", messages.ticker_message_lists, messages_sql.TICKER_MESSAGE_LISTS_SQL),
     ("ticker_message_chunks", messages.ticker_message_chunks, messages_sql.TICKER_MESSAGE_CHUNKS_SQL),
     ("mention_return_join", messages.mention_return_join, messages_sql.MENTION_RETURN_JOIN_SQL),
     ("ticker_user_reach", messages.ticker_user_reach, messages_sql.TICKER_USER_REACH_SQL),
@@ -50,10 +49,10 @@ def test_query_matches_sql(spark, request, folder, name, query, sql):
     root = request.getfixturevalue(folder)
     df = query(spark, root)
     if name == "price_calendar_order":
-        # Rows sharing a symbol and date may take their positions in any
-        # order, so compare the multiset of (symbol, position, date).
-        df = df.select("symbol", "position", "trade_date")
-        sql = f"SELECT symbol, position, trade_date FROM ({sql})"
+        # Rows of one symbol and date may take their positions in any order:
+        # compare the positions and, apart from them, the closes.
+        assert_same(df.select("symbol", "trade_date", "close"), root, f"SELECT symbol, trade_date, close FROM ({sql})")
+        df, sql = df.drop("close"), f"SELECT symbol, position, trade_date FROM ({sql})"
     assert_same(df, root, sql)
 
 
@@ -71,8 +70,8 @@ def test_message_chunks_concatenate_to_lists(spark, request, folder):
         ids.extend(r["ids"])
         users.extend(r["user_ids"])
         times.extend(r["created_ats"])
-    lists = {r["ticker"]: (list(r["ids"]), list(r["user_ids"]), list(r["created_ats"]))
-             for r in messages.ticker_message_lists(spark, root).collect()}
+    lists = {ticker: (ids, users, times) for ticker, ids, users, times, _ in
+             duck(root).execute(messages_sql.TICKER_MESSAGE_LISTS_SQL).fetchall()}
     assert joined == lists
 
 

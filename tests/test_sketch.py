@@ -90,14 +90,16 @@ def test_per_day_merge_equals_whole_sketch(spark, request, folder):
 
 
 def test_merging_a_table_of_sketches_equals_merging_the_list(spark):
-    from sparkfold.operators.sketch import cms_cells, cms_merge_parts
+    from sparkfold.operators.sketch import cms_cells, cms_merge_parts, params_text
 
     items = keyed(spark).withColumn("part", F.col("key") % 4)
     p = SketchParams()
-    table = cms_cells(items, "key", p, by=["part"])
+    table = cms_cells(items, "key", p, by=["part"]).withColumn("params", F.lit(params_text(p)))
     merged = cms_merge_parts(table, p, "part")
     listed = cms_merge(*[cms_build(items.where(F.col("part") == i), "key") for i in range(4)])
     whole = cms_build(items, "key")
     rows = lambda sk: sorted(tuple(r) for r in sk.cells.collect())
     assert rows(merged) == rows(listed) == rows(whole)
     assert "count_min_sketch" in merged.cells.schema["count"].metadata
+    with pytest.raises(Exception, match="cannot merge sketches"):
+        cms_merge_parts(table, SketchParams(seed=5), "part").cells.collect()

@@ -1,6 +1,5 @@
 """Parsers and sinks on small rows built here, odd rows included."""
 
-import math
 import os
 import tempfile
 
@@ -75,10 +74,11 @@ def test_day_month_year_parsing(spark):
 
 
 def test_message_day(spark):
-    texts = [" Mon Jan 06 23:59:59 +0000 2014\r", "Mon Jan 06 09:00:00 +0100 2014", "junk"]
+    texts = [" Mon Jan 06 23:59:59 +0000 2014\r", "Mon Jan 06 09:00:00 +0100 2014", "junk",
+             "Xyz Jan 06 09:00:00 +0000 2014", "Tue Jan 06 09:00:00 +0000 2014"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [str(r[0]) if r[0] else None for r in df.select(message_day(F.col("t"))).collect()]
-    assert got == ["2014-01-06", None, None]
+    assert got == ["2014-01-06", None, None, None, None]
 
 
 def test_staff_typed_text(spark):
@@ -116,7 +116,6 @@ def test_write_by_key_layout(spark):
     text = "".join(open(os.path.join(path, "output=QZX", f)).read()
                    for f in os.listdir(os.path.join(path, "output=QZX")) if f.startswith("part-"))
     assert sorted(text.split()) == ["l1", "l2"]
-    assert math.isclose(1.0, 1.0)
 
 
 def test_ingest_writes_records_and_quarantine_covering_every_line(spark, odd):

@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.operators.sketch import SketchParams, cms_build
@@ -77,7 +78,7 @@ def test_routing_stream_exactly_once(spark):
     assert bag(final, cols) == bag(want, cols)
     routed = spark.read.option("lineSep", "\n").text(f"{holder['out']}/by_ticker")
     assert sorted(routed.columns) == ["batch", "output", "value"]
-    tickers = sorted(d for d in os.listdir(f"{holder['out']}/by_ticker") if d.startswith("output="))
+    tickers = sorted({d for _, folders, _ in os.walk(f"{holder['out']}/by_ticker") for d in folders if d.startswith("output=")})
     assert tickers == ["output=ABC", "output=QQ", "output=XY"]
     want_lines = render_routed_line(want.select(*ROUTED_COLUMNS))
     assert bag(routed, ["output", "value"]) == bag(want_lines, ["output", "line"])
@@ -116,3 +117,12 @@ def test_sketch_stream_equals_batch(spark):
     items = msgs.select(F.col("user_id").try_cast("bigint").alias("u")).where(F.col("u").isNotNull())
     batch = cms_build(items, "u", SketchParams())
     assert bag(final, ["row", "bucket", "count"]) == bag(batch.cells, ["row", "bucket", "count"])
+
+
+def test_sketch_stream_refuses_other_parameters(spark):
+    src, work = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-out-")
+    drop_file(src, 0, "20140106/09.tsv")
+    lines = streams.line_stream(spark, src, "tweet_lines*.parquet")
+    streams.user_sketch_stream(lines, f"{work}/out", f"{work}/ck", SketchParams(seed=1))
+    with pytest.raises(ValueError, match="parameters"):
+        streams.user_sketch_stream(lines, f"{work}/out", f"{work}/ck", SketchParams(seed=2))
