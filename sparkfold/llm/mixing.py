@@ -65,7 +65,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     runs = (placed.groupBy("name", "run").agg(F.sum("size").alias("run_size"))
             .select(F.col("name").alias("run_source"), F.col("run").alias("run_number"),
                     F.coalesce(F.sum("run_size").over(Window.partitionBy("name").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")))
-    within = F.sum("size").over(Window.partitionBy("source", "run").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    within = F.sum("size").over(Window.partitionBy("source", "run").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
     middle = F.col("before") + F.col("within") - F.col("size") / 2
     times = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda copy: F.try_divide(copy * F.col("source_size") + middle, F.col("target")))
     return (placed.withColumn("within", within)

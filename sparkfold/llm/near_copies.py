@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm import shared, words
@@ -106,44 +106,71 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(percent: int):
-    """Links that join the documents of one family, checked on full sets."""
+    """Links that join the documents of one block, checked on full sets.
+    Documents with the same ``known`` count as joined already."""
     cut = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
 
     def compare(table: pa.Table) -> pa.Table:
-        sets, ids, side = [], [], []
-        for part in words.slices(table.select(["doc_id", "text", "own"]).to_batches()):
+        sets, ids, known = [], [], []
+        for part in words.slices(table.select(["doc_id", "text", "known"]).to_batches()):
             sets += shingle_sets(part)
             ids += part.ids.tolist()
-            side += part.extra["own"]
-        sketches, sizes, side = np.stack([registers(s) for s in sets]), np.array([len(s) for s in sets]), np.array(side)
-        across = table["low"][0].as_py() != table["high"][0].as_py()
-        root = list(range(len(sets)))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        links = []
+            known += part.extra["known"]
+        sketches, sizes = np.stack([registers(s) for s in sets]), np.array([len(s) for s in sets])
+        group, links = np.unique(known, return_inverse=True)[1], []
         for i in range(len(sets) - 1):
-            rest = slice(i + 1, None)
+            rest = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+            rest = rest[100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest])]
             likely = similarity(sketches[i], sketches[rest])
-            fits = (likely >= cut) & (100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest]))
-            if across:
-                fits &= side[rest] != side[i]
-            found = np.flatnonzero(fits)
-            for j in found[np.argsort(-likely[found], kind="stable")] + i + 1:
-                if top(i) != top(j):
+            order = np.argsort(-likely, kind="stable")
+            for j in rest[order[likely[order] >= cut]]:
+                if group[i] != group[j]:
                     both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                        root[top(j)] = top(i)
+                        group[group == group[j]] = group[i]
                         links.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return compare
 
 
+def _blocks(n_bytes: Column) -> Column:
+    """Into how many blocks to split so much text."""
+    return F.greatest(F.ceil(n_bytes / BLOCK_BYTES), F.lit(1)).cast("int")
+
+
+def _block(blocks: Column) -> Column:
+    """A document's block among so many."""
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _one_by_one(members: DataFrame) -> DataFrame:
+    """Deal each family's documents over blocks. Its first document is in all
+    of them, so a family of copies of one text is joined whole."""
+    blocks = members.groupBy("family").agg(_blocks(F.sum("n_bytes")).alias("blocks"))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return (members.join(blocks, "family")
+            .select("doc_id", "family", F.col("doc_id").alias("known"), F.lit(0).alias("low"),
+                    F.explode(F.when(F.expr("doc_id = family"), everywhere).otherwise(F.array(_block(F.col("blocks"))))).alias("high")))
+
+
+def _remaining(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of blocks that may hold further links of families of several
+    blocks. Most of a large family is one group by now; only the documents
+    outside its largest group still meet all others."""
+    known = members.join(joined, "doc_id", "left").withColumn("known", F.coalesce("component_id", "doc_id"))
+    groups = known.groupBy("family", "known").agg(F.sum("n_bytes").alias("n_bytes"))
+    largest = (groups.groupBy("family").agg(F.max(F.struct("n_bytes", "known")).alias("top"), F.sum("n_bytes").alias("total"), F.count("*").alias("groups"))
+               .where((F.col("groups") > 1) & (_blocks(F.col("total")) > 1))
+               .select("family", F.col("top.known").alias("main"), _blocks(F.col("top.n_bytes")).alias("inner"),
+                       _blocks(F.col("total") - F.col("top.n_bytes")).alias("outer")))
+    inside, last = F.expr("known = main"), F.col("inner") + F.col("outer") - 1
+    return (known.join(largest, "family")
+            .withColumn("own", F.when(inside, _block(F.col("inner"))).otherwise(F.col("inner") + _block(F.col("outer"))))
+            .withColumn("other", F.explode(F.sequence(F.when(inside, F.col("inner")).otherwise(0), last)))
+            .select("doc_id", "family", "known", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose word shingles agree in ``percent`` of their union.
 
@@ -152,7 +179,9 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     first. Those that agree in a band of registers form families; within a
     family the sketches' corrected similarity picks the pairs whose full sets
     are compared, and pairs already joined are skipped. A large family is
-    compared in blocks over several tasks, so no pair is left out.
+    split into blocks over several tasks. Each block is joined by itself first;
+    then documents still outside the family's largest group meet all its
+    blocks, so no link is lost and copies of one text cost no pairs of blocks.
 
     Returns ``doc_id, n_shingles, component_id, kept`` per document:
     ``component_id`` is the smallest ``doc_id`` reachable over such links and
@@ -167,16 +196,16 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     singles = sets.select(F.col("first_id").alias("doc_id"), "n_bytes", "bands")
     meetings = shared.shared_places(singles.mapInArrow(_bands(shared.hash_ranges(documents)), shared.PACKED))
     families = components(meetings.mapInArrow(_leaders, "a long, b long"))
-    members = stored(families.union(families.select("component_id", "component_id").distinct()).toDF("doc_id", "family"), "families")
-
-    blocks = (members.join(singles.select("doc_id", "n_bytes"), "doc_id").groupBy("family")
-              .agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).alias("blocks")))
-    placed = (members.join(blocks, "family")
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks").cast("int"), F.lit(1)) - 1)))
-              .select("doc_id", "family", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    links = texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy("family", "low", "high").applyInArrow(_confirm(percent), "a long, b long")
-    grouped = components(links).toDF("first_id", "component_id")
+    members = (families.union(families.select("component_id", "component_id").distinct()).toDF("doc_id", "family")
+               .join(singles.select("doc_id", "n_bytes"), "doc_id"))
+    members = stored(members, "families")
+
+    def links(placed: DataFrame) -> DataFrame:
+        return texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy("family", "low", "high").applyInArrow(_confirm(percent), "a long, b long")
+
+    joined = components(links(_one_by_one(members)))
+    further = links(_remaining(members, joined))
+    grouped = components(joined.toDF("a", "b").union(further)).toDF("first_id", "component_id")
 
     named = (sets.select("set_key", "n_shingles", "first_id").join(grouped, "first_id", "left")
              .select("set_key", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id")))

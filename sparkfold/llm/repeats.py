@@ -83,7 +83,7 @@ def _remove(window: int, with_text: bool):
                     np.add.at(cover, starts + window, -1)
                     tokens = list(compress(tokens, np.cumsum(cover[:n]) == 0))
                 kept = b" ".join(tokens)
-                rows.append((int(part.ids[i]), n, n - len(tokens), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
+                rows.append((part.extra["own_id"][i], n, n - len(tokens), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                 names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
@@ -103,19 +103,19 @@ def remove_repeats(documents: DataFrame, window: int = 35, with_text: bool = Tru
 
     Returns ``doc_id, n_words, n_removed, kept_sha256, kept_text`` per
     document; the kept words are joined by one space. ``with_text=False``
-    leaves ``kept_text`` null. A null or empty text has no words. Rows without
-    ``doc_id`` are left out. Repeated rows with one ``doc_id`` count as places
-    of their own only by their text's position, so give each row its own id.
+    leaves ``kept_text`` null. A null or empty text has no words. Every row is a
+    document of its own, also where rows repeat, share a ``doc_id`` or have
+    none.
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     ranges = shared.hash_ranges(documents)
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").cast("long").alias("own_id"), F.col("text").cast("binary").alias("text"))
 
     def with_places(packed: DataFrame) -> DataFrame:
         places = shared.shared_places(packed).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
         return texts.join(places.hint("shuffle_hash"), "doc_id", "left")
 
-    anchors = texts.mapInArrow(_anchors(window, ranges), shared.PACKED)
-    windows = with_places(anchors).where("places is not null").mapInArrow(_windows(window, ranges), shared.PACKED)
+    anchors = texts.drop("own_id").mapInArrow(_anchors(window, ranges), shared.PACKED)
+    windows = with_places(anchors).where("places is not null").drop("own_id").mapInArrow(_windows(window, ranges), shared.PACKED)
     return with_places(windows).mapInArrow(_remove(window, with_text), DEDUPED)

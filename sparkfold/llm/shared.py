@@ -16,9 +16,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfold.llm.words import mixed
+
 #: Bytes of text whose hashes one task packs together, or one range gathers.
 RANGE_BYTES = 32 << 20
 
+#: Settled places that travel together.
+SETTLED = 1 << 16
+
+#: Stands for no leader; no document may have this id.
+NONE = np.iinfo(np.int64).min
+
 PACKED = "part int, pack long, owners binary, places binary, leaders binary, hashes binary"
 
 _PACKED_TYPE = pa.schema([("part", pa.int32()), ("pack", pa.int64()), *((n, pa.binary()) for n in ("owners", "places", "leaders", "hashes"))])
@@ -47,7 +55,8 @@ def _groups(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
 def pack_hashes(found: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
     """Pack ``(bytes read, owners, places, hashes)`` of consecutive slices for
     the shuffle. Places whose hash stands for them elsewhere in the same pack
-    are settled here and travel without their hash."""
+    are settled here and travel without their hash, dealt evenly over the
+    ranges, so a hash with very many places loads no range more than others."""
     held, size, pack = [], 0, TaskContext.get().partitionId() << 32
     for step in found:
         held.append(step[1:])
@@ -64,8 +73,9 @@ def _pack(held: list[tuple], ranges: int, pack: int) -> Iterator[pa.RecordBatch]
     if not len(hashes):
         return
     leaders, counts, stands = _groups(hashes, owners)
-    leaders[stands & (counts == 1)] = -1
-    part = (hashes % np.uint64(ranges)).astype(np.int32)
+    leaders[stands & (counts == 1)] = NONE
+    spread = mixed(np.arange(len(hashes), dtype=np.uint64) // np.uint64(SETTLED) + np.uint64(pack))
+    part = (np.where(stands, hashes, spread) % np.uint64(ranges)).astype(np.int32)
     order = np.argsort(part * 2 + stands, kind="stable")
     key = (part * 2 + stands)[order]
     cuts = np.flatnonzero(np.diff(key)) + 1
@@ -90,12 +100,11 @@ def _meet(table: pa.Table) -> pa.Table:
     settled, waiting = table.filter(whole), table.filter(pc.invert(whole))
     owners, places, several, hashes = _entries(waiting, "owners", "places", "leaders", "hashes")
     leaders, counts, _ = _groups(hashes, owners)
-    found = (counts > 1) | (several >= 0)
     packs = np.repeat(waiting["pack"].to_numpy(), np.array(pc.binary_length(waiting["places"])) // 4)
-    rows = []
-    for pack in np.unique(packs[found]):
-        own = found & (packs == pack)
-        rows.append({"pack": pack, "owners": owners[own].tobytes(), "places": places[own].tobytes(), "leaders": leaders[own].tobytes()})
+    found = np.flatnonzero((counts > 1) | (several != NONE))
+    found = found[np.argsort(packs[found], kind="stable")]
+    rows = [{"pack": packs[own[0]], "owners": owners[own].tobytes(), "places": places[own].tobytes(), "leaders": leaders[own].tobytes()}
+            for own in np.split(found, np.flatnonzero(np.diff(packs[found])) + 1) if len(own)]
     names = ["pack", "owners", "places", "leaders"]
     return pa.concat_tables([settled.select(names), pa.Table.from_pylist(rows, schema=settled.select(names).schema)])
 

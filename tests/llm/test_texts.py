@@ -61,6 +61,13 @@ def test_repeated_windows_are_removed(spark, texts):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest() and got[i].kept_text == kept.decode()
 
 
+def test_rows_with_one_id_are_documents_of_their_own(spark):
+    long, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, long), (1, other), (2, long + " end"), (None, "x y"), (3, "z"), (3, "z")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 2, 0), (1, 40, 0), (1, 40, 40), (2, 41, 40), (3, 1, 0), (3, 1, 0)]
+
+
 def test_cover_aligns_any_two_places():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
@@ -83,6 +90,19 @@ def test_near_copies_equal_all_pairs(spark, texts, monkeypatch, block):
     assert len(set(group)) < len(texts) - 10
 
 
+def test_large_family_is_joined_without_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_BYTES", 4000)
+    words = [f"w{i}" for i in range(100)]
+    edited = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(100)]
+    members = spark.createDataFrame([(i, 0, len(t)) for i, t in enumerate(edited)], "doc_id long, family long, n_bytes long")
+    joined = spark.createDataFrame([(i, 0) for i in range(1, 100)], "doc_id long, component_id long")
+    assert near_copies._one_by_one(members).count() < 120
+    assert near_copies._remaining(members, joined).count() == 0
+    assert near_copies._remaining(members, joined.where("doc_id < 99")).where("doc_id < 99").count() == 99
+    below_zero = documents(spark, edited).withColumn("doc_id", F.col("doc_id") - 200)
+    assert {r.component_id for r in near_copies.near_copies(below_zero).collect()} == {-200}
+
+
 def test_sketch_estimates_similarity():
     values = near_copies.words.mixed(np.arange(3000, dtype=np.uint64))
     one, other = (near_copies.registers(np.sort(values[a:a + 2000])) for a in (0, 500))
