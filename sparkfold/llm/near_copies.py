@@ -201,10 +201,11 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(members, "families")
 
     def links(placed: DataFrame) -> DataFrame:
-        return texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy("family", "low", "high").applyInArrow(_confirm(percent), "a long, b long")
+        return texts.join(placed, "doc_id").groupBy("family", "low", "high").applyInArrow(_confirm(percent), "a long, b long")
 
-    joined = components(links(_one_by_one(members)))
-    further = links(_remaining(members, joined))
+    joined = components(links(_one_by_one(members).hint("shuffle_hash")))
+    # Written first, so that its size is known: it is mostly empty, and then no text moves.
+    further = links(stored(_remaining(members, joined), "remaining"))
     grouped = components(joined.toDF("a", "b").union(further)).toDF("first_id", "component_id")
 
     named = (sets.select("set_key", "n_shingles", "first_id").join(grouped, "first_id", "left")
