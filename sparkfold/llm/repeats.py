@@ -54,6 +54,8 @@ def _windows(window: int, ranges: int):
                 w = words.find_words(part)
                 starts, hashes = words.hash_windows(words.hash_spans(part.data, w.starts, w.ends), w.first, window)
                 doc, place = _places(part.extra["places"])
+                inside = place < w.counts[doc]
+                doc, place = doc[inside], place[inside]
                 near = np.zeros(len(w.starts) + 1, np.int64)
                 np.add.at(near, np.maximum(w.first[doc], w.first[doc] + place - PERIOD + 1), 1)
                 np.add.at(near, w.first[doc] + place + 1, -1)
@@ -112,10 +114,11 @@ def remove_repeats(documents: DataFrame, window: int = 35, with_text: bool = Tru
     ranges = shared.hash_ranges(documents)
     texts = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").cast("long").alias("own_id"), F.col("text").cast("binary").alias("text"))
 
+    # Both joins read the same columns of ``texts``, so its shuffle is made once.
     def with_places(packed: DataFrame) -> DataFrame:
         places = shared.shared_places(packed).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
         return texts.join(places.hint("shuffle_hash"), "doc_id", "left")
 
     anchors = texts.drop("own_id").mapInArrow(_anchors(window, ranges), shared.PACKED)
-    windows = with_places(anchors).where("places is not null").drop("own_id").mapInArrow(_windows(window, ranges), shared.PACKED)
+    windows = with_places(anchors).where("places is not null").mapInArrow(_windows(window, ranges), shared.PACKED)
     return with_places(windows).mapInArrow(_remove(window, with_text), DEDUPED)

@@ -61,11 +61,12 @@ def test_repeated_windows_are_removed(spark, texts):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest() and got[i].kept_text == kept.decode()
 
 
-def test_rows_with_one_id_are_documents_of_their_own(spark):
+def test_repeated_rows_and_rows_without_id_are_documents(spark):
     long, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
-    rows = [(1, long), (1, other), (2, long + " end"), (None, "x y"), (3, "z"), (3, "z")]
+    rows = [(1, long), (1, "too short"), (1, other.replace("b", "d")), (2, long + " end"), (None, "x y"), (None, None), (None, other), (3, other), (4, "c" + other), (4, "c" + other)]
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 2, 0), (1, 40, 0), (1, 40, 40), (2, 41, 40), (3, 1, 0), (3, 1, 0)]
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [
+        (0, 0, 0), (0, 2, 0), (0, 40, 40), (1, 2, 0), (1, 40, 0), (1, 40, 40), (2, 41, 40), (3, 40, 40), (4, 40, 40), (4, 40, 40)]
 
 
 def test_cover_aligns_any_two_places():
