@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from sparkfold.llm.storage import stored
 
-#: A run of 16 or more characters of keys and encodings, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: A name that a value is given to: words with few digits, before ``=`` or,
+#: where the value is quoted, ``:`` or ``=>``. Padding at the end of a value is
+#: not followed by another one.
+NAME = (r"[_-]*+(?:[A-Za-z]++[0-9]{0,4}+(?![A-Za-z0-9])[_-]*+)++"
+        r"(?:=|[ \t]++=[ \t]*+|[\"'`]?[ \t]*+(?::|=>)[ \t]*+(?=[\"'`]))[\"'`]?[A-Za-z0-9+/_$-]")
+
+#: A run of 16 or more characters of keys and encodings that is no such name.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?!{NAME})[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
 
 #: Characters of text kept on either side of a candidate.
 BEFORE, AFTER = 48, 24
@@ -41,13 +47,16 @@ FEATURES = ("length", "digit_share", "letter_share", "distinct_characters", "cas
 
 def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate with its neighbourhood: ``doc_id, place, found, before,
-    after``. A text is cut at its candidates once, not searched for each."""
+    after``. A text is cut at its candidates once, not searched for each; a
+    candidate next to another has that one in its neighbourhood."""
     text = F.col("text")
     parts = documents.select(F.col("doc_id").cast("long"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), text).where(F.size("found") > 0)
+    place, none = F.col("place"), F.lit("")
+    before = F.concat(F.coalesce(F.get("all", place - 1), none), F.get("gaps", place))
+    after = F.concat(F.get("gaps", place + 1), F.coalesce(F.get("all", place + 1), none))
     return (parts.withColumn("gaps", F.split(text, CANDIDATE, -1))
-            .select("doc_id", "gaps", F.posexplode("found").alias("place", "found"))
-            .select("doc_id", "place", "found", F.right(F.get("gaps", F.col("place")), F.lit(BEFORE)).alias("before"),
-                    F.left(F.get("gaps", F.col("place") + 1), F.lit(AFTER)).alias("after")))
+            .select("doc_id", "gaps", F.col("found").alias("all"), F.posexplode("found").alias("place", "found"))
+            .select("doc_id", "place", "found", F.right(before, F.lit(BEFORE)).alias("before"), F.left(after, F.lit(AFTER)).alias("after")))
 
 
 def describe(found: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def describe(found: DataFrame) -> DataFrame:
         "case_changes": count("(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])") / length,
         "kind_changes": count("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])") / length,
         "dictionary_share": (length - F.length(F.regexp_replace(F.lower(value), DICTIONARY, ""))) / length,
-        "in_path": F.greatest(has(value, "/[^/]+/"), has(before, r"(://\S*|[/\\.])$")),
+        "in_path": F.greatest(has(value, "/[^/]+/"), has(before, r"(://[^\s?#]*|[/\\.])$")),
         "named_credential": has(before, f"(?i)({CREDENTIAL_WORDS})\\W{{0,6}}$"),
         "named_other": has(before, f"(?i)({OTHER_WORDS})\\W{{0,6}}$"),
         "assigned": has(before, r"[=:]\s*[\"'`]?$"),

@@ -61,6 +61,24 @@ def test_secrets_are_found_and_redacted(spark):
     assert secret_scan.scan_secrets(docs.where("false")).count() == 0
 
 
+def test_assigned_secrets_are_found_in_every_form(spark):
+    pick = random.Random(8)
+    digits, letters = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    forms = ["api_key={}", "AWS_SECRET_ACCESS_KEY={}\nDEBUG=1", "see https://example.com/a?page=2&token={}&x=1", 'password = "{}"',
+             '{{"service_account_password": "{}"}}', "export LONG_SERVICE_NAME_TOKEN = {}"]
+    keys = ["".join(pick.choices(kind, k=32)) for kind in (digits, letters) for _ in range(60)]
+    texts = [f"some words {forms[i % len(forms)].format(key)} and more" for i, key in enumerate(keys)]
+    plain = ["an internationalization-friendly text", "commit {} fixed", "https://example.com/files/{}/index", "padded QWxhZGRpbjpvcGVuU2VzYW1lQQ== end"]
+    texts += [plain[i % len(plain)].format("".join(pick.choices(digits, k=40))) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan_secrets(docs).cache()
+    assert {r.found for r in found.where("secret").collect()} == set(keys)
+    assert not found.where("found rlike '(?i)^[a-z_]+(key|token|password)=*$'").count()
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, found).collect()}
+    assert clean[1] == "some words AWS_SECRET_ACCESS_KEY=[SECRET]\nDEBUG=1 and more"
+    assert all(clean[i] == texts[i] for i in range(120, 200))
+
+
 def test_vector_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(pivots, "BLOCK_ROWS", 60)
     random_ = np.random.default_rng(1)
