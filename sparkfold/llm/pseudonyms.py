@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,23 @@ ROUNDS = 8
 #: Dates are permuted among the days from FIRST_DAY to LAST_DAY.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
-#: What may be personal: an e-mail address, a date, an IPv4 address, a North
-#: American phone number, a payment card number.
-VALUES = re.compile(rb"""
+#: What may be personal, in the order it is looked for, each in what the ones
+#: before left over: e-mail addresses, dates and IPv4 addresses, then payment
+#: cards among runs of digit groups, then North American phone numbers.
+MARKED = re.compile(rb"""
     (?P<email>(?<![\w.+%-])[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?<![\w.-])(?:
         (?P<date>\d{4}-\d\d-\d\d)(?![\w-])
-      | (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
-      | (?P<card>\d(?:[ -]?\d){12,18})(?![\w-]))
-  | (?P<phone>(?<![\w.-])(?:\+?1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
+      | (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d))
 """, re.VERBOSE)
+GROUPS = re.compile(rb"(?<![\w.-])\d(?:[ -]?\d){12,}(?![\w-])")
+PHONE = re.compile(rb"(?P<phone>(?<![\w.-])(?:\+?1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))")
+
+#: First digits and lengths that card issuers use, and how cards are grouped.
+#: A part of a longer run must have either, or most tables of numbers would
+#: hold a part whose check digit fits.
+ISSUED = re.compile(rb"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[05689]\d{12,17}|(?:5[0678]|6\d)\d{11,17}")
+GROUPED = re.compile(rb"\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
 
 
 def permute(value: int, size: int, key: bytes, use: bytes) -> int:
@@ -107,20 +116,49 @@ def _email(text: bytes, key: bytes) -> bytes:
     return bytes(out) + b"@" + domain
 
 
-_CHANGE: dict[str, Callable[[bytes, bytes], bytes | None]] = {"card": _card, "phone": _phone, "date": _date, "address": _address, "email": _email}
+_CHANGE: dict[str, Callable[[bytes, bytes], bytes | None]] = {"phone": _phone, "date": _date, "address": _address, "email": _email}
 
+#: Start and end of a value in its text, and what replaces it.
+Change = tuple[int, int, bytes]
 
-def pseudonymize(text: bytes, key: bytes) -> tuple[bytes, int]:
-    """The text with its valid personal values permuted, and their number."""
-    count = 0
 
-    def change(match: re.Match[bytes]) -> bytes:
-        nonlocal count
+def _matches(pattern: re.Pattern[bytes], text: bytes, start: int, end: int, key: bytes) -> Iterator[Change]:
+    for match in pattern.finditer(text, start, end):
         new = _CHANGE[match.lastgroup](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
+        if new is not None:
+            yield match.start(), match.end(), new
+
+
+def _cards(text: bytes, start: int, end: int, key: bytes) -> Iterator[Change]:
+    """Cards in runs of digit groups. Other numbers may stand next to a card,
+    such as its expiry or code, so every part from one group's start to
+    another's end is tried; issued numbers come first, then longer ones."""
+    for match in GROUPS.finditer(text, start, end):
+        groups, found = [m.span() for m in re.finditer(rb"\d+", match[0])], []
+        for i, (a, _) in enumerate(groups):
+            digits = b""
+            for c, b in groups[i:i + 19]:
+                digits += match[0][c:b]
+                if len(digits) > 19:
+                    break
+                issued, part = ISSUED.fullmatch(digits) is not None, match[0][a:b]
+                if len(digits) > 12 and (issued or part == match[0] or GROUPED.fullmatch(part)) and (new := _card(part, key)):
+                    found.append((not issued, -len(digits), a, b, new))
+        taken = bytearray(len(match[0]))
+        for _, _, a, b, new in sorted(found):
+            if not any(taken[a:b]):
+                taken[a:b] = b"\1" * (b - a)
+                yield match.start() + a, match.start() + b, new
 
-    return VALUES.sub(change, text), count
+
+def pseudonymize(text: bytes, key: bytes) -> tuple[bytes, int]:
+    """The text with its valid personal values permuted, and their number."""
+    done: list[Change] = []
+    for find in (partial(_matches, MARKED), _cards, partial(_matches, PHONE)):
+        gaps = zip([0, *(b for _, b, _ in done)], [*(a for a, _, _ in done), len(text)])
+        done = sorted(done + [change for a, b in gaps for change in find(text, a, b, key)])
+    kept = [text[a:b] for a, b in zip([0, *(b for _, b, _ in done)], [*(a for a, _, _ in done), len(text)])]
+    return b"".join(chain(*zip(kept, (new for _, _, new in done)), kept[-1:])), len(done)
 
 
 def hide_personal_values(documents: DataFrame, key: bytes) -> DataFrame:

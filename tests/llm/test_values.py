@@ -32,6 +32,17 @@ def test_personal_values_keep_format_and_links(spark):
     assert date.fromisoformat(new.split("born ")[1][:10]) and new.endswith("@mail.example.com")
 
 
+@pytest.mark.parametrize("text, hidden", [
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]), ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("12 4111111111111111", ["4111111111111111"]), ("12 34 4111 1111 1111 1111 5500-0000-0000-0004", ["4111 1111 1111 1111", "5500-0000-0000-0004"]),
+    ("212-555-0199 2024", ["212-555-0199"]), ("212-555-0199 2024-01-02 4111111111111111 10.0.0.1", ["212-555-0199", "2024-01-02", "4111111111111111", "10.0.0.1"]),
+    ("4111111111111111 77@example.com", ["4111111111111111", "77@example.com"]), ("1 2 3 4 5 6 7 8 9 10 11 12", [])])
+def test_neighbouring_numbers_hide_no_value(text, hidden):
+    new, count = pseudonyms.pseudonymize(text.encode(), KEY)
+    assert count == len(hidden) and not any(value.encode() in new for value in hidden)
+    assert all(pseudonyms.pseudonymize(value.encode(), KEY)[0] in new for value in hidden)
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(2)
     calm = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(300)]
