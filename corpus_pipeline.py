@@ -24,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_copies.near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: 80 % of their shingles."""
+    return docs.join(near_copies.near_copies(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,12 +16,10 @@ from sparkfold.llm.storage import stored
 
 SHINGLE_WORDS = 5
 
-#: Registers per document and how many make a band. Two sets that share 85 %
-#: of their union agree in at least one of the 36 bands but for one pair in a
-#: million; at 20 % that happens for one pair in two thousand.
+#: Registers per document, and the share of pairs just at the limit that may
+#: agree in no band of them.
 REGISTERS = 256
-BAND_ROWS = 7
-BANDS = REGISTERS // BAND_ROWS
+MISSED = 5e-6
 
 #: Mantissa bits kept beside the leading-zero count, and the chance that two
 #: different minima still give the same register.
@@ -34,7 +32,13 @@ BLOCK_BYTES = 8 << 20
 SKETCHED = "doc_id long, n_shingles long, n_bytes long, set_key long, bands binary"
 
 _BORROW = np.argsort(words.mixed(np.arange(REGISTERS ** 2, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
-_WEIGHTS = words.mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
+_WEIGHTS = words.mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def band_rows(percent: int) -> int:
+    """Registers per band: as many as ``MISSED`` allows, as wider bands bring
+    fewer unlike documents together. That is 7 at 85 % and 6 at 80 %."""
+    return max([1, *(n for n in range(2, REGISTERS + 1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED)])
 
 
 def shingle_sets(part: words.Slice) -> list[np.ndarray]:
@@ -71,26 +75,31 @@ def similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((others == one).mean(1) - COLLISION) / (1 - COLLISION)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in words.slices(batches):
-        sets = shingle_sets(part)
-        keys, bands = [], []
-        for s in sets:
-            keys.append(int(words.mixed(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None)
-            rows = registers(s)[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64) if len(s) else None
-            bands.append(words.mixed((rows * _WEIGHTS).sum(1, dtype=np.uint64)).tobytes() if len(s) else None)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part.ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(np.diff(part.bounds), pa.int64()),
-             pa.array(keys, pa.int64()), pa.array(bands, pa.binary())],
-            names=["doc_id", "n_shingles", "n_bytes", "set_key", "bands"])
+def _sketch(width: int):
+    used = REGISTERS // width * width
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in words.slices(batches):
+            sets = shingle_sets(part)
+            keys, bands = [], []
+            for s in sets:
+                keys.append(int(words.mixed(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None)
+                rows = (registers(s)[:used].astype(np.uint64) * _WEIGHTS[:used]).reshape(-1, width) if len(s) else None
+                bands.append(words.mixed(rows.sum(1, dtype=np.uint64)).tobytes() if len(s) else None)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(np.diff(part.bounds), pa.int64()),
+                 pa.array(keys, pa.int64()), pa.array(bands, pa.binary())],
+                names=["doc_id", "n_shingles", "n_bytes", "set_key", "bands"])
+
+    return read
 
 
-def _bands(ranges: int):
+def _bands(ranges: int, bands: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
-                ids = np.repeat(batch.column("doc_id").to_numpy(), BANDS)
-                yield (int(pc.sum(batch.column("n_bytes")).as_py() or 0), ids, np.tile(np.arange(BANDS), batch.num_rows),
+                ids = np.repeat(batch.column("doc_id").to_numpy(), bands)
+                yield (int(pc.sum(batch.column("n_bytes")).as_py() or 0), ids, np.tile(np.arange(bands), batch.num_rows),
                        np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64))
         return shared.pack_hashes(found(), ranges)
 
@@ -190,11 +199,12 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     ``doc_id`` are left out; copies of a row each get the same answer.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    sketches = stored(texts.mapInArrow(_sketch, SKETCHED), "sketches")
+    width = band_rows(percent)
+    sketches = stored(texts.mapInArrow(_sketch(width), SKETCHED), "sketches")
     sets = stored(sketches.where("set_key is not null").groupBy("set_key", "n_shingles")
                   .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("n_bytes", "doc_id").alias("n_bytes")), "sets")
     singles = sets.select(F.col("first_id").alias("doc_id"), "n_bytes", "bands")
-    meetings = shared.shared_places(singles.mapInArrow(_bands(shared.hash_ranges(documents)), shared.PACKED))
+    meetings = shared.shared_places(singles.mapInArrow(_bands(shared.hash_ranges(documents), REGISTERS // width), shared.PACKED))
     families = components(meetings.mapInArrow(_leaders, "a long, b long"))
     members = (families.union(families.select("component_id", "component_id").distinct()).toDF("doc_id", "family")
                .join(singles.select("doc_id", "n_bytes"), "doc_id"))

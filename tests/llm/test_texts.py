@@ -104,6 +104,11 @@ def test_large_family_is_joined_without_pairs_of_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_copies.near_copies(below_zero).collect()} == {-200}
 
 
+def test_bands_fit_the_limit():
+    assert [near_copies.band_rows(p) for p in (80, 85)] == [6, 7]
+    assert all((1 - (p / 100) ** n) ** (256 // n) < 1e-5 for p in range(20, 100, 5) for n in [near_copies.band_rows(p)])
+
+
 def test_sketch_estimates_similarity():
     values = near_copies.words.mixed(np.arange(3000, dtype=np.uint64))
     one, other = (near_copies.registers(np.sort(values[a:a + 2000])) for a in (0, 500))

@@ -125,6 +125,13 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert sorted(mix) == sorted(mixing.mix_sources(docs).collect())
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(55)]
+    texts = [" ".join(words), " ".join([*words[:27], "changed", *words[28:]]), " ".join(words[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_pipeline_stages_take_effect(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, counts = docs.columns, [docs.count()]
