@@ -4,6 +4,9 @@ Every stage is a function ``(spark, docs, root)`` on all documents that the
 one before it kept; ``root`` is the folder with the tables that some stages
 read beside them. ``run`` writes each stage's result to the shared folder, so
 a lost executor never costs more than the stage at work.
+
+A ``doc_id`` may be null or stand in several rows. Each row counts as a
+document of its own.
 """
 
 from __future__ import annotations
@@ -17,26 +20,43 @@ from sparkfold.llm import byte_pieces, mixing, near_copies, quality, secret_scan
 from sparkfold.llm.storage import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_id`` each, written once: whatever reads them
+    sees the same numbers."""
+    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality rules or the forest reject."""
-    verdicts = quality.judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drop the documents that the quality rules or the forest reject. Equal
+    rows get equal verdicts, so two hashes of its content identify a row."""
+    hashes = {"row_hash": F.xxhash64("doc_id", "text"), "row_hash_2": F.xxhash64(F.lit(1), "text", "doc_id")}
+    rows = docs.withColumns(hashes)
+    verdicts = quality.judge_quality(rows, spark.read.parquet(f"{root}/labels.parquet"), carried=list(hashes))
+    return rows.join(verdicts.where("kept").select(*hashes), list(hashes), "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies: 80 % of their shingles."""
-    return docs.join(near_copies.near_copies(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: 80 % of their shingles.
+    It is the one with the smallest ``doc_id``."""
+    rows = numbered(docs)
+    groups = near_copies.near_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), percent=80).select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_id"))["row_id"]
+    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace credentials in the texts by a mark."""
-    return secret_scan.redact_secrets(docs, secret_scan.scan_secrets(docs))
+    """Replace credentials in the texts by a mark. Findings belong to a hash of
+    the row; should two rows share it, neither text holds the other's."""
+    rows = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    return secret_scan.redact_secrets(rows, secret_scan.scan_secrets(rows)).withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the mix says, in the order of the mix."""
-    taken = mixing.mix_sources(docs).select("doc_id", F.explode("times").alias("mix_time"))
-    return docs.join(taken, "doc_id").repartitionByRange("mix_time").sortWithinPartitions("mix_time", "doc_id").select(docs.columns)
+    rows = numbered(docs)
+    taken = mixing.mix_sources(rows, carried=["row_id"]).select("row_id", F.explode("times").alias("mix_time"))
+    return rows.join(taken, "row_id").repartitionByRange("mix_time").sortWithinPartitions("mix_time", "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

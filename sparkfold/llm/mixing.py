@@ -40,7 +40,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, r
             .select("source", "source_size", "documents", "target"))
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2, seed: int = 17, carried: Sequence[str] = ()) -> DataFrame:
     """Decide how often each document enters a mix of weighted sources.
 
     Documents are shuffled within their source by a hash. Each copy is served
@@ -54,9 +54,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     ``copies``, ``taken`` (words of all copies) and ``times`` (the virtual time
     of each copy; order the mix by it). A null text has size 0; size-0
     documents enter no mix. Null sources form one source. Equal rows are
-    documents of their own.
+    documents of their own; ``carried`` names further columns to return, such
+    as one that tells equal rows apart.
     """
-    sized = stored(documents.select(F.col("doc_id").cast("long"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = stored(documents.select(F.col("doc_id").cast("long"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carried)
                    .withColumn("turn", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30))), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = source_targets(sources, weights, share, repeats).withColumnRenamed("source", "name")
@@ -65,11 +66,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     runs = (placed.groupBy("name", "run").agg(F.sum("size").alias("run_size"))
             .select(F.col("name").alias("run_source"), F.col("run").alias("run_number"),
                     F.coalesce(F.sum("run_size").over(Window.partitionBy("name").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")))
-    within = F.sum("size").over(Window.partitionBy("source", "run").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    within = F.sum("size").over(Window.partitionBy("source", "run").orderBy("turn", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, 0))
     middle = F.col("before") + F.col("within") - F.col("size") / 2
     times = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda copy: F.try_divide(copy * F.col("source_size") + middle, F.col("target")))
     return (placed.withColumn("within", within)
             .join(runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("run") == F.col("run_number")))
             .withColumn("times", F.when(F.col("size") > 0, F.filter(times, lambda t: t < 1)).otherwise(F.array().cast("array<double>")))
             .withColumn("copies", F.size("times"))
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "times"))
+            .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "times", *carried))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -81,7 +81,8 @@ def text_counts(part: words.Slice) -> dict[str, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.slices(batches):
         counts = text_counts(part)
-        yield pa.RecordBatch.from_arrays([pa.array(part.ids, pa.int64()), *(pa.array(counts[c], pa.int64()) for c in COUNTS)], names=["doc_id", *COUNTS])
+        yield pa.RecordBatch.from_arrays([pa.array(part.ids, pa.int64(), from_pandas=True), *(pa.array(counts[c], pa.int64()) for c in COUNTS),
+                                          *(pa.array(x, pa.int64()) for x in part.extra.values())], names=["doc_id", *COUNTS, *part.extra])
 
 
 def rule_features(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -166,7 +167,7 @@ def anomaly_limit(scored: DataFrame, labels: DataFrame) -> float:
     return best / 1000 if gain[best] > 0 else 2.0
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Judge every document by base rules and an isolation forest.
 
     The base rules reject texts of under 20 words and those with over 30 % of
@@ -176,10 +177,11 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, the counts in ``COUNTS``, ``base_failed``, ``anomaly``
     and ``kept``. A null or empty text has no words and fails. Rows are judged
-    one by one, so copies and null ids keep their rows.
+    one by one, so copies and null ids keep their rows. ``carried`` names
+    columns of longs that are returned as well.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    counts = stored(texts.mapInArrow(_count, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)), "counts")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *carried)
+    counts = stored(texts.mapInArrow(_count, "doc_id long, " + ", ".join(f"{c} long" for c in (*COUNTS, *carried))), "counts")
     fails = F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
     sample = counts.where(~fails).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).toPandas()
     if not len(sample):

@@ -132,6 +132,24 @@ def test_pipeline_drops_copies_from_80_percent_on(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+def test_pipeline_takes_each_row_as_a_document(spark, tmp_path):
+    pick = random.Random(9)
+    text = lambda: " ".join("".join(pick.choices("abcdefgh", k=pick.randint(3, 8))) for _ in range(60))
+    again, key = text(), "".join(pick.choices("0123456789abcdef", k=40))
+    rows = [(7, again)] * 3 + [(7, text()), (None, text()), (None, f'{text()} token = "{key}"'), (8, text())]
+    spark.createDataFrame([(8, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    good = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in rows)
+    single = corpus_pipeline.drop_near_copies(spark, good, "")
+    assert sorted(r.text for r in single.collect()) == sorted({t for _, t in rows})
+    hidden = corpus_pipeline.hide_secrets(spark, single, "").collect()
+    assert len(hidden) == 5 and not any(key in r.text for r in hidden) and sum(r.doc_id is None for r in hidden) == 2
+    # One source alone is mixed to one and a half times its size: here 11 of 14 copies at most.
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert 10 <= mixed.count() <= 11 and corpus_pipeline.encode(spark, mixed, "").count() == mixed.count()
+
+
 def test_pipeline_stages_take_effect(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, counts = docs.columns, [docs.count()]
