@@ -1,6 +1,7 @@
 """Text operators against plain versions. All texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -109,6 +110,12 @@ def test_bands_fit_the_limit():
     assert all((1 - (p / 100) ** n) ** (256 // n) < 1e-5 for p in range(20, 100, 5) for n in [near_copies.band_rows(p)])
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_estimates_miss_few_pairs_at_the_limit(percent):
+    share, least = percent / 100, near_copies.least_likely(percent) * near_copies.REGISTERS
+    assert sum(math.comb(256, n) * share ** n * (1 - share) ** (256 - n) for n in range(257) if n < least) < 1e-7
+
+
 def test_sketch_estimates_similarity():
     values = near_copies.words.mixed(np.arange(3000, dtype=np.uint64))
     one, other = (near_copies.registers(np.sort(values[a:a + 2000])) for a in (0, 500))
