@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 #: Vectors of one block, of queries or candidates. Two blocks meet in a task.
 BLOCK_ROWS = 8192
 
-#: Components of this size or more, after scaling, would not add up exactly.
-LARGEST = 1 << 22
+#: Scores and scaled components must be smaller than this to fit a long.
+LARGEST = 1 << 63
 
 #: Candidates whose score is computed at a time, in order of their bounds.
 STEP = 512
 
 
 def whole_vectors(rows: DataFrame, vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, null for unusable vectors."""
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST))
-    return F.when(usable, scaled)
+    """``floor(scale * x)`` of each component, null for vectors with a null or
+    non-finite one. Components too large for a long are an error."""
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x.cast("double") * scale) < float(LARGEST), F.floor(x.cast("double") * scale).cast("double")).otherwise(
+            F.raise_error(F.lit("a vector's component is too large for exact scores")).cast("double"))
+
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
+    return F.when(usable, F.transform(vector, whole))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -34,28 +38,43 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def exact_scores(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, in the fastest type that is exact."""
+    most = float(np.abs(candidates).max(initial=0)) * float(np.abs(query).max(initial=0)) * len(query)
+    if most < 1 << 52:
+        return (candidates @ query).astype(np.int64)
+    if most < 1 << 62:
+        return candidates.astype(np.int64) @ query.astype(np.int64)
+    scores = [sum(int(a) * int(b) for a, b in zip(row, query)) for row in candidates]
+    if any(abs(s) >= LARGEST for s in scores):
+        raise ValueError("a score is too large for a long")
+    return np.array(scores, np.int64)
+
+
 def _search(pivots: np.ndarray, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         width = pivots.shape[1]
         q, c = _matrix(queries["vector"], width), _matrix(candidates["vector"], width)
         ids = candidates["vec_id"].to_numpy()
         far = np.stack([np.sqrt(((c - p) ** 2).sum(1)) for p in pivots], 1) if len(c) else np.zeros((0, len(pivots)))
-        norms = (c ** 2).sum(1)
+        norms, reach = (c ** 2).sum(1), np.sqrt((pivots ** 2).sum(1).max())
         found = []
         for query_id, vector in zip(queries["vec_id"].to_pylist(), q):
-            near = np.abs(far - np.sqrt(((pivots - vector) ** 2).sum(1))).max(1)
-            bounds = (vector @ vector + norms - near ** 2) / 2 + 1e-6 * (1 + norms)
+            own = vector @ vector
+            rounding = 1e-12 * (reach + np.sqrt(own) + np.sqrt(norms))
+            near = np.maximum(np.abs(far - np.sqrt(((pivots - vector) ** 2).sum(1))).max(1) - rounding, 0)
+            bounds = (own + norms - near ** 2) / 2 + 1e-6 * (1 + norms) + 1e-12 * own
             order = np.argsort(-bounds)
-            best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+            best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
             for at in range(0, len(order), STEP):
                 if len(best) == k and bounds[order[at]] < best[-1]:
                     break
                 step = order[at:at + STEP]
                 step = step[ids[step] != query_id]
-                all_ids, scores = np.concatenate([best_ids, ids[step]]), np.concatenate([best, c[step] @ vector])
+                all_ids, scores = np.concatenate([best_ids, ids[step]]), np.concatenate([best, exact_scores(c[step], vector)])
                 top = np.lexsort((all_ids, -scores))[:k]
                 best_ids, best = all_ids[top], scores[top]
-            found.append((np.full(len(best), query_id), best_ids, best.astype(np.int64)))
+            found.append((np.full(len(best), query_id), best_ids, best))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table({n: pa.array(x, pa.int64()) for n, x in zip(("query_id", "vec_id", "score"), columns)})
 
@@ -73,8 +92,8 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5, scale: int = 256
     candidates, so no task holds more than two blocks.
 
     Returns ``query_id, rank, vec_id, score``; equal scores go by the smaller
-    ``vec_id``. Rows with a null id or vector, or with a null, non-finite or
-    huge component take no part. Shorter vectors are padded with zeros. A query
+    ``vec_id``. Rows with a null id or vector, or with a null or non-finite
+    component take no part; a score that does not fit a long is an error. Shorter vectors are padded with zeros. A query
     never finds rows that carry its own id; copies of a row each count.
     """
     rows = (embeddings.select(F.col("vec_id").cast("long"), whole_vectors(embeddings, vector, scale).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))

@@ -105,6 +105,24 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     assert pivots.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_vector_search_keeps_large_components(spark):
+    random_ = np.random.default_rng(2)
+    rows = [(i, (random_.integers(-9, 10, 4) * 10.0 ** (i % 7) + 0.5).tolist()) for i in range(70)]
+    got = {}
+    for r in pivots.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 14).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    whole = {i: [int(256 * x) for x in v] for i, v in rows}
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    assert got == {q: [(-s, i) for s, i in sorted((-score(q, i), i) for i in whole if i != q)[:5]] for q in range(14)}
+
+
+def test_exact_scores_of_any_size():
+    rows, query = np.array([[2.0 ** 40, 1.0], [3.0, -5.0]]), np.array([2.0 ** 22, 1.0])
+    assert pivots.exact_scores(rows, query).tolist() == [2 ** 62 + 1, 3 * 2 ** 22 - 5]
+    with pytest.raises(ValueError, match="too large"):
+        pivots.exact_scores(rows * 2, query)
+
+
 def test_mix_meets_its_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RUN_ROWS", 50)
     pick = random.Random(6)
