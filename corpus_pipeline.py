@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in the texts by a mark. Findings belong to a hash of
-    the row; should two rows share it, neither text holds the other's."""
+    the row; should two rows share one, each is searched for the other's too."""
     rows = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
     return secret_scan.redact_secrets(rows, secret_scan.scan_secrets(rows)).withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
