@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm import byte_pieces, grammar, mixing, near_copies, pivots, pseudonyms, quality, repeats, secret_scan, toxicity
+from sparkfold.llm import byte_pieces, grammar, lm_scores, mixing, near_copies, pivots, pseudonyms, quality, repeats, secret_scan, toxicity
 from sparkfold.session import run_dir
 
 
@@ -74,3 +74,8 @@ def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix all sources by weights 3, 1 and 2 to one and a half times the corpus."""
     return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model of the corpus."""
+    return lm_scores.score_texts(_table(spark, root, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
