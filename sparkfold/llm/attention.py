@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Numbers that stand for one token, and those that predict the next.
-WIDTH = 32
+WIDTH = 24
 
 #: Tokens that attend to each other.
 WINDOW = 32
@@ -160,12 +160,11 @@ class Attention:
 
 def _exp_sum(scores: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """Turn scores into their exponentials times ``mask`` and return the sums
-    of their last axis. Scores count as -60 to 60, so the sums stay finite and
-    above 0."""
-    np.clip(scores, -60, 60, out=scores)
+    of their last axis. Scores count as 60 at most, so the sums stay finite."""
+    np.minimum(scores, 60, out=scores)
     np.exp(scores, out=scores)
     scores *= mask
-    return scores @ np.ones((scores.shape[-1], 1), scores.dtype)
+    return scores @ np.ones((scores.shape[-1], 1), scores.dtype) + scores.dtype.type(1e-30)
 
 
 def _choose(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
