@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 DAY_MONTH_YEAR_SHAPE = "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\\z"
 
 
-def parse_day_month_year(text: Column) -> Column:
-    """Calendar date of 'd-MMM-yy' text, month in any case, year 2000 + yy.
+def parse_day_month_year(text: Column, last_year: int = 2099) -> Column:
+    """Calendar date of 'd-MMM-yy' text, month in any case. The two-digit year
+    lies in the hundred years that end with ``last_year``.
 
     Text of any other shape, or a day that does not exist, gives NULL.
     """
-    return F.when(text.rlike(DAY_MONTH_YEAR_SHAPE), F.try_to_date(text, "d-MMM-yy"))
+    year = F.lit(last_year) - F.pmod(F.lit(last_year) - F.right(text, F.lit(2)).try_cast("int"), F.lit(100))
+    full = F.concat(F.substring_index(text, "-", 2), F.lit("-"), year.cast("string"))
+    return F.when(text.rlike(DAY_MONTH_YEAR_SHAPE), F.try_to_date(full, "d-MMM-yyyy"))
 
 
 # Message time text: weekday, month, day, time, a UTC offset of +0000, year.
@@ -33,3 +36,15 @@ def message_day(text: Column) -> Column:
     stamp = F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss '+0000' yyyy"))
     weekday = F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 1)
     return F.when((rest != "") & (F.date_format(F.to_date(stamp), "EEE") == F.initcap(weekday)), F.to_date(stamp))
+
+
+def message_time(text: Column) -> Column:
+    """The instant of text that :func:`message_day` reads, else NULL."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n\f\x0b"))
+    stamp = F.try_to_timestamp(F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 2), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.when(message_day(text).isNotNull(), stamp)
+
+
+def hour_of(time: Column) -> Column:
+    """A timestamp cut to its full hour in UTC."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(time) / 3600) * 3600)

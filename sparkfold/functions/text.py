@@ -14,13 +14,13 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(text, WHITESPACE_CLASS + "+"), lambda t: t != "")
 
 
-def left_pad(text: Column, width: int) -> Column:
+def left_pad(text: Column, width: int, fill: str = " ") -> Column:
     """Right-align ``text`` to at least ``width`` characters; never truncates.
 
     ``lpad`` cuts longer values and ``format_string`` counts UTF-16 units,
     so the padding is computed from the character count instead.
     """
-    return F.concat(F.repeat(F.lit(" "), F.greatest(F.lit(0), F.lit(width) - F.char_length(text))), text)
+    return F.concat(F.repeat(F.lit(fill), F.greatest(F.lit(0), F.lit(width) - F.char_length(text))), text)
 
 
 def is_ascii_digits(text: Column) -> Column:

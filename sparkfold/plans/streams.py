@@ -57,3 +57,13 @@ def streaming_user_sketch(spark: SparkSession, root: str, out: str | None = None
     out, checkpoint = _folders(spark, "sketch-stream", out, checkpoint)
     streams.user_sketch_stream(streams.line_stream(spark, root, glob, max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(out)
+
+
+def trending_ticker_stream(spark: SparkSession, root: str, out: str | None = None,
+                           checkpoint: str | None = None, glob: str = SOURCE_GLOB,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ten most discussed tickers of each hour, corrected as late and
+    redelivered messages arrive."""
+    out, checkpoint = _folders(spark, "trending-stream", out, checkpoint)
+    streams.trending_stream(streams.line_stream(spark, root, glob, max_files_per_trigger), out, checkpoint)
+    return spark.read.schema("hour timestamp, place int, ticker string, messages bigint, slot bigint").parquet(f"{out}/board").drop("slot")

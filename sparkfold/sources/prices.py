@@ -10,9 +10,10 @@ from sparkfold.functions.dates import parse_day_month_year
 PRICE_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume"]
 
 
-def classify_prices(bars: DataFrame) -> DataFrame:
-    """Add ``trade_date`` (NULL when the date text does not parse)."""
-    return bars.withColumn("trade_date", parse_day_month_year(F.col("date")))
+def classify_prices(bars: DataFrame, last_year: int = 2099) -> DataFrame:
+    """Add ``trade_date`` (NULL when the date text does not parse). Two-digit
+    years lie in the hundred years that end with ``last_year``."""
+    return bars.withColumn("trade_date", parse_day_month_year(F.col("date"), last_year))
 
 
 def parsed_prices(bars: DataFrame) -> DataFrame:

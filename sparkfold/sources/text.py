@@ -8,19 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Options that make Spark's CSV writer emit plain headerless TSV: no quoting,
-# no escaping, no whitespace trimming, empty strings written as nothing.
-TSV_WRITE_OPTIONS = {
-    "sep": "\t",
-    "header": "false",
-    "quote": "",
-    "escape": "",
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
+# No quoting, no escaping, no trimming; only a line feed ends a line.
 TSV_READ_OPTIONS = {
     "sep": "\t",
     "header": "false",
@@ -29,6 +17,7 @@ TSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "lineSep": "\n",
 }
 
 
@@ -62,16 +51,18 @@ def write_tsv(df: DataFrame, path: str, order_by: list | None = None,
     """Write ``df`` as headerless, unquoted tab-separated text.
 
     With ``order_by`` the part files are written from a range-partitioned
-    sort, so reading them in name order gives the total order. Values
-    holding a tab or line break cannot be represented; NULL and the empty
-    string are both written as nothing.
+    sort, so reading them in name order gives the total order. Each row's
+    values are joined by tabs exactly as they are, so a carriage return stays
+    part of its value. Values holding a tab or line feed cannot be represented;
+    NULL and the empty string are both written as nothing.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**TSV_WRITE_OPTIONS).csv(path)
+    fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in out.columns]
+    out.select(F.concat_ws("\t", *fields).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_by_key(df: DataFrame, path: str, key: str, line: str, mode: str = "overwrite") -> None:

@@ -11,10 +11,11 @@ of keys or sketch cells) and rewrite the whole, small result each batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sparkfold.functions.dates import hour_of, message_time
 from sparkfold.operators.sketch import SketchParams, bucket_columns, params_text, typed_cells
 from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
 from sparkfold.session import kept
@@ -93,6 +94,33 @@ def mention_count_stream(lines: DataFrame, out: str, checkpoint: str, available_
     return _run(counts, handle, checkpoint, available_now, output_mode="complete")
 
 
+def trending_stream(lines: DataFrame, out: str, checkpoint: str, top: int = 10, available_now: bool = True):
+    """Keep ``out/board``, the ``top`` most discussed tickers of each hour.
+
+    Messages count in the hour they were written, whenever their line arrives,
+    and copies of a message count once. The ids of the last three days are the
+    stream's state; lines written longer before the newest may be left out. Each
+    batch adds its new messages to ``out/counts`` and places the tickers of the
+    hours it touched anew. A replayed batch replaces its own counts, and so
+    gives the same board."""
+    said = msg_src.parse_messages(lines).where(F.col("ticker").isNotNull()).select(hour_of(message_time(F.col("created_at"))).alias("hour"), "ticker", "id").where("hour is not null")
+    # An hour more than three days: rows right on the border are kept.
+    new = said.withWatermark("hour", "73 hours").dropDuplicates(["hour", "ticker", "id"])
+    slot = F.unix_timestamp("hour").alias("slot")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("hour", "ticker").agg(F.count("*").alias("messages"))
+        _append_batch(counts.select("*", slot), f"{out}/counts", batch_id, partition_by=("slot",))
+        every = batch.sparkSession.read.schema("hour timestamp, ticker string, messages bigint, batch bigint, slot bigint").parquet(f"{out}/counts")
+        # One entry per hour, so the scan reads only the hours touched.
+        touched = [r["slot"] for r in every.where(F.col("batch") == batch_id).select("slot").distinct().collect()]
+        totals = every.where(F.col("slot").isin(touched)).groupBy("slot", "hour", "ticker").agg(F.sum("messages").alias("messages"))
+        place = F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("messages"), "ticker"))
+        (totals.withColumn("place", place).where(F.col("place") <= top).select("hour", "place", "ticker", "messages", "slot")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(f"{out}/board"))
+    return _run(new, handle, checkpoint, available_now)
+
+
 def _same_params(spark: SparkSession, path: str, params: str) -> None:
     """Store ``params`` under ``path``, or compare them with those stored."""
     try:
