@@ -22,8 +22,21 @@ from sparkfold.llm.storage import stored
 NAME = (r"[_-]*+(?:[A-Za-z]++[0-9]{0,4}+(?![A-Za-z0-9])[_-]*+)++"
         r"(?:=|[ \t]++=[ \t]*+|[\"'`]?[ \t]*+(?::|=>)[ \t]*+(?=[\"'`]))[\"'`]?[A-Za-z0-9+/_$-]")
 
-#: A run of 16 or more characters of keys and encodings that is no such name.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?!{NAME})[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
+#: Names whose value may be a short password.
+PASSWORD_NAMES = r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key)"
+
+#: What counts as a candidate: a value of 6 or more characters under such a name,
+#: quoted or with a digit or sign in it; a password within a URL; what follows
+#: ``Bearer``; and any run of 16 or more characters of keys and encodings that
+#: is no name of another value.
+CANDIDATE = "|".join((
+    rf"(?<=[=: \t\"'`])(?=[^\s\"'`,;&]{{6}})(?<={PASSWORD_NAMES}[\"'`]?[ \t]{{0,2}}[=:][ \t]{{0,2}}[\"'`]?)(?:(?<=[\"'`])|(?=[^\s\"'`,;&]*[0-9!@#$%^*]))[^\s\"'`,;&]{{6,}}",
+    r"(?<=:)(?<=://[^\s/:@]{1,40}:)[^\s/@]{3,}(?=@)",
+    r"(?<= )(?<=[Bb]earer )[A-Za-z0-9._~+/-]{16,}={0,2}",
+    rf"(?<![A-Za-z0-9+/_-])(?!{NAME})[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"))
+
+#: How keys of widespread services begin.
+KEY_PREFIXES = "gh[opusr]_|github_pat_|glpat-|sk_live_|rk_live_|xox[abprs]-|AKIA|ASIA|AIza|npm_|pypi-"
 
 #: Characters of text kept on either side of a candidate.
 BEFORE, AFTER = 48, 24
@@ -42,7 +55,7 @@ SAMPLE_ROWS = 10_000
 TREES, DEPTH, SEED = 20, 6, 11
 
 FEATURES = ("length", "digit_share", "letter_share", "distinct_characters", "case_changes", "kind_changes", "dictionary_share",
-            "in_path", "named_credential", "named_other", "assigned", "quoted")
+            "in_path", "in_url_login", "known_prefix", "named_credential", "named_other", "assigned", "quoted")
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -70,6 +83,7 @@ def describe(found: DataFrame) -> DataFrame:
     def has(of: Column, pattern: str) -> Column:
         return of.rlike(pattern).cast("double")
 
+    login = F.least(has(before, r"://[^\s/:@]{1,40}:$"), has(after, "^@"))
     return found.withColumns({
         "length": length,
         "digit_share": count("[0-9]") / length,
@@ -78,27 +92,34 @@ def describe(found: DataFrame) -> DataFrame:
         "case_changes": count("(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])") / length,
         "kind_changes": count("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])") / length,
         "dictionary_share": (length - F.length(F.regexp_replace(F.lower(value), DICTIONARY, ""))) / length,
-        "in_path": F.greatest(has(value, "/[^/]+/"), has(before, r"(://[^\s?#]*|[/\\.])$")),
+        "in_path": F.greatest(has(value, "/[^/]+/"), has(before, r"(://[^\s?#]*|[/\\.])$")) * (1 - login),
+        "in_url_login": login,
+        "known_prefix": has(value, f"^({KEY_PREFIXES})"),
         "named_credential": has(before, f"(?i)({CREDENTIAL_WORDS})\\W{{0,6}}$"),
         "named_other": has(before, f"(?i)({OTHER_WORDS})\\W{{0,6}}$"),
-        "assigned": has(before, r"[=:]\s*[\"'`]?$"),
+        "assigned": has(before, r"([=:]\s*[\"'`]?|[Bb]earer )$"),
         "quoted": F.least(has(before, "[\"'`]$"), has(after, "^[\"'`]")),
     })
 
 
 def rule_labels(described: DataFrame) -> DataFrame:
-    """Label findings where the text itself says what they are: assigned under
-    a credential's name (1), or named otherwise, in a path or all digits (0)."""
-    label = (F.when(F.expr("named_credential = 1 and assigned = 1 and digit_share < 1"), 1.0)
-             .when(F.expr("named_other = 1 or in_path = 1 or digit_share = 1 or (assigned = 0 and quoted = 0)"), 0.0))
+    """Label findings where the text itself says what they are: assigned under a
+    credential's name, a login within a URL or a key of a known service (1), or
+    named otherwise, in a path, all digits, or a loose run of letters (0). All others
+    stay unlabelled, for the forest to judge by their likeness to these."""
+    label = (F.when(F.expr("(named_credential = 1 and assigned = 1 and digit_share < 1) or in_url_login = 1 or known_prefix = 1"), 1.0)
+             .when(F.expr("named_other = 1 or in_path = 1 or digit_share = 1 or (assigned = 0 and quoted = 0 and digit_share < 0.1)"), 0.0))
     return described.withColumn("label", label).where("label is not null")
 
 
 def train_filter(labelled: DataFrame) -> PipelineModel | None:
     """Fit the forest on labelled findings: ``FEATURES`` and ``label`` (1 for
-    true). Up to ``SAMPLE_ROWS`` of each kind are used, chosen by a hash. There
-    is no forest where only one kind is labelled."""
-    kinds = [labelled.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place").limit(SAMPLE_ROWS) for kind in (0.0, 1.0)]
+    true). About ``SAMPLE_ROWS`` of each kind are used, chosen by a hash, so no
+    task sends more than its share. There is no forest where only one kind is
+    labelled."""
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    drawn = F.pmod(F.xxhash64("doc_id", "place"), F.lit(1 << 40))
+    kinds = [labelled.where((F.col("label") == kind) & (drawn < F.lit(int(min(1, SAMPLE_ROWS / counts.get(kind, 1)) * (1 << 40))))) for kind in (0.0, 1.0)]
     sample = stored(kinds[0].union(kinds[1]).select(*FEATURES, "label"), "findings")
     if sample.select("label").distinct().count() < 2:
         return None
@@ -120,7 +141,7 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
     described = stored(describe(candidates(documents)), "candidates")
     model = train_filter(rule_labels(described) if labelled is None else labelled)
     if model is None:
-        chance = F.col("named_credential") * F.col("assigned") * (F.col("digit_share") < 1).cast("double")
+        chance = F.greatest(F.col("named_credential") * F.col("assigned") * (F.col("digit_share") < 1).cast("double"), "in_url_login", "known_prefix")
         scored = described.withColumn("probability", chance)
     else:
         scored = model.transform(described).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
@@ -130,7 +151,8 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
 def redact_secrets(documents: DataFrame, findings: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace the secrets among ``findings`` in their documents' texts. All
     rows and columns stay."""
-    secrets = (findings.where("secret").groupBy(F.col("doc_id").alias("secret_doc_id")).agg(F.collect_set("found").alias("found_secrets")))
-    text = F.aggregate(F.coalesce("found_secrets", F.array().cast("array<string>")), F.col("text"), lambda done, x: F.replace(done, x, F.lit(mark)))
-    return (documents.join(secrets, F.col("doc_id") == F.col("secret_doc_id"), "left")
-            .select(*(text.alias("text") if c == "text" else F.col(c) for c in documents.columns)))
+    secrets = findings.where("secret").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("found").alias("all"))
+    whole = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.col("text").alias("plain"))
+    longest_first = F.array_sort(F.coalesce("all", F.array().cast("array<string>")), lambda a, b: F.length(b) - F.length(a))
+    text = F.aggregate(longest_first, F.col("plain"), lambda done, x: F.replace(done, x, F.lit(mark)))
+    return whole.join(secrets, F.col("own_id") == F.col("owner"), "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")

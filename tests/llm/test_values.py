@@ -176,3 +176,36 @@ def test_pipeline_stages_take_effect(spark, odd):
         counts.append(docs.count())
         assert name == "encode" or docs.columns == columns
     assert counts[0] > counts[1] > counts[2] == counts[3] < counts[4] == counts[5]
+
+
+def test_common_forms_of_secrets_are_found(spark):
+    """The keys and passwords here are made up for the test."""
+    pick = random.Random(12)
+    some = lambda n, of="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789": "".join(pick.choices(of, k=n))
+    forms = {"short": lambda s: f'password = "{s}"', "yaml": lambda s: f"db_password: {s}1", "bearer": lambda s: f"Authorization: Bearer {s}{s}{s}", "url": lambda s: f"postgres://admin:{s}@host/db",
+             "prefix": lambda s: f"use ghp_{s}{s}{s} for it", "header": lambda s: f"curl -H 'x-api-key: {s}{s}'"}
+    clean = {"commit": lambda s: f"commit {some(40, '0123456789abcdef')}", "path": lambda s: f"see /usr/lib/{some(18)}/{some(8)}.so", "link": lambda s: f"https://example.org/a/{some(20)}",
+             "prose": lambda s: "the password was changed and the token expired"}
+    rows = [(kind, s, make(s)) for kind, make in (forms | clean).items() for s in (some(12) for _ in range(20))]
+    docs = spark.createDataFrame([(i, f"Some words. {text} More words.") for i, (_, _, text) in enumerate(rows)], "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, secret_scan.scan_secrets(docs)).collect()}
+    missed, wrong = {}, {}
+    for i, (kind, s, text) in enumerate(rows):
+        if kind in forms and s in hidden[i]:
+            missed[kind] = missed.get(kind, 0) + 1
+        if kind in clean and text not in hidden[i]:
+            wrong[kind] = wrong.get(kind, 0) + 1
+    assert not missed and not wrong
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    pick = random.Random(13)
+    names = ["row_hash", "row_hash_2", "row_id", "given_id", "found_secrets", "mix_time", "row", "owner", "kept", "component_id"]
+    rows = [(i, " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(50)), "a", *(f"{n}{i}" for n in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "source string", *(f"{n} string" for n in names)]))
+    spark.createDataFrame([(8, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns, name
+        assert {tuple(r) for r in got.collect()} <= set(rows), name
+        assert got.where("false").columns and stage(spark, docs.where("false"), str(tmp_path)).count() == 0, name
