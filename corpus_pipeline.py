@@ -13,23 +13,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm import byte_pieces, mixing, near_copies, quality, secret_scan
 from sparkfold.llm.storage import stored
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_id`` each, written once: whatever reads them
-    sees the same numbers."""
-    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores added where the documents already have one."""
+    taken = {c.lower() for c in docs.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
+def row_hashes(docs: DataFrame) -> dict[str, Column]:
+    """Two hashes of a row's content. Rows with the same ones are equal, so any
+    of them can stand for the others."""
+    one, two = free_names(docs, "row_hash", "row_hash_2")
+    return {one: F.xxhash64(*docs.columns), two: F.xxhash64(F.lit(1), *reversed(docs.columns))}
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality rules or the forest reject. Equal
-    rows get equal verdicts, so two hashes of its content identify a row."""
-    hashes = {"row_hash": F.xxhash64("doc_id", "text"), "row_hash_2": F.xxhash64(F.lit(1), "text", "doc_id")}
+    rows get equal verdicts."""
+    hashes = row_hashes(docs)
     rows = docs.withColumns(hashes)
     verdicts = quality.judge_quality(rows, spark.read.parquet(f"{root}/labels.parquet"), carried=list(hashes))
     return rows.join(verdicts.where("kept").select(*hashes), list(hashes), "left_semi").select(docs.columns)
@@ -37,26 +49,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies: 80 % of their shingles.
-    It is the one with the smallest ``doc_id``."""
-    rows = numbered(docs)
-    groups = near_copies.near_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), percent=80).select(F.col("doc_id").alias("row_id"), "component_id")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_id"))["row_id"]
-    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    It is the one with the smallest ``doc_id``. The documents are numbered and
+    written once, so that whatever reads them sees the same numbers."""
+    number, = free_names(docs, "row_id")
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "rows")
+    groups = near_copies.near_copies(rows.select(F.col(number).alias("doc_id"), "text"), percent=80).select(F.col("doc_id").alias(number), F.col("component_id"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", number))[number]
+    kept = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(first.alias(number))
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in the texts by a mark. Findings belong to a hash of
     the row; should two rows share one, each is searched for the other's too."""
-    rows = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
-    return secret_scan.redact_secrets(rows, secret_scan.scan_secrets(rows)).withColumn("doc_id", F.col("given_id")).select(docs.columns)
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct("*").alias("row"))
+    hidden = secret_scan.redact_secrets(rows, secret_scan.scan_secrets(rows))
+    return hidden.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each document as often as the mix says, in the order of the mix."""
-    rows = numbered(docs)
-    taken = mixing.mix_sources(rows, carried=["row_id"]).select("row_id", F.explode("times").alias("mix_time"))
-    return rows.join(taken, "row_id").repartitionByRange("mix_time").sortWithinPartitions("mix_time", "doc_id").select(docs.columns)
+    """Take each document as often as the mix says, in the order of the mix.
+    Equal rows share their places in it, so one of them takes them all."""
+    hashes = row_hashes(docs)
+    rows, time = docs.withColumns(hashes), free_names(docs, "mix_time")[0]
+    taken = mixing.mix_sources(rows, carried=list(hashes)).select(*hashes, F.explode("times").alias(time))
+    mixed = rows.dropDuplicates(list(hashes)).join(taken, list(hashes))
+    return mixed.repartitionByRange(time).sortWithinPartitions(time, *hashes).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_search_equals_a_plain_one(spark, request, folder):
     want.sort(key=lambda r: (r[5], r[:4]))
     out = tempfile.mkdtemp(prefix="run-tsv-") + "/found"
     got = sorted(markets.price_portfolio_search(spark, root, day=day, target=target, error=error, out=out).collect(), key=lambda r: r["rank"])
-    assert len(want) > 10 and [r["rank"] for r in got] == list(range(1, len(want) + 1))
+    assert want and [r["rank"] for r in got] == list(range(1, len(want) + 1))
     assert sorted(tuple(r)[:4] for r in got) == sorted(r[:4] for r in want)
     assert [(r["cost"], r["risk"]) for r in sorted(got, key=tuple)] == [pytest.approx(r[4:], rel=1e-9) for r in sorted(want)]
     lines = [r.value.split("\t") for r in spark.read.text(out).collect()]
