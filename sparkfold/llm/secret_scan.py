@@ -29,11 +29,13 @@ PASSWORD_NAMES = r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|a
 #: quoted or with a digit or sign in it; a password within a URL; what follows
 #: ``Bearer``; and any run of 16 or more characters of keys and encodings that
 #: is no name of another value.
-CANDIDATE = "|".join((
-    rf"(?<=[=: \t\"'`])(?=[^\s\"'`,;&]{{6}})(?<={PASSWORD_NAMES}[\"'`]?[ \t]{{0,2}}[=:][ \t]{{0,2}}[\"'`]?)(?:(?<=[\"'`])|(?=[^\s\"'`,;&]*[0-9!@#$%^*]))[^\s\"'`,;&]{{6,}}",
-    r"(?<=:)(?<=://[^\s/:@]{1,40}:)[^\s/@]{3,}(?=@)",
-    r"(?<= )(?<=[Bb]earer )[A-Za-z0-9._~+/-]{16,}={0,2}",
-    rf"(?<![A-Za-z0-9+/_-])(?!{NAME})[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"))
+#: The character before the first three is looked at once for all of them.
+CANDIDATE = (
+    r"(?<=[=: \t\"'`])(?:"
+    rf"(?=[^\s\"'`,;&]{{6}})(?<={PASSWORD_NAMES}[\"'`]?[ \t]{{0,2}}[=:][ \t]{{0,2}}[\"'`]?)(?:(?<=[\"'`])|(?=[^\s\"'`,;&]*[0-9!@#$%^*]))[^\s\"'`,;&]{{6,}}"
+    r"|(?<=:)(?=[^\s/@]{3,64}@)(?<=://[^\s/:@]{1,40}:)[^\s/@]{3,}"
+    r"|(?=[A-Za-z0-9._~+/-]{16})(?<=[Bb]earer )[A-Za-z0-9._~+/-]{16,}={0,2}"
+    rf")|(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{16}})(?!{NAME})[A-Za-z0-9+/_-]{{16,}}+={{0,2}}")
 
 #: How keys of widespread services begin.
 KEY_PREFIXES = "gh[opusr]_|github_pat_|glpat-|sk_live_|rk_live_|xox[abprs]-|AKIA|ASIA|AIza|npm_|pypi-"
