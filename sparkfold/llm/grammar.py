@@ -23,37 +23,38 @@ from sparkfold.llm.pieces import PieceIds, gather
 #: Text per shard. Each shard has a grammar of its own.
 SHARD_BYTES = 3 << 20
 
-#: Rounds of pair replacement, and pairs that one round replaces at most.
-ROUNDS = 8
-ROUND_RULES = 1536
+#: One round replaces the most frequent pair and all that occur at least one
+#: in so many times as often.
+ROUND_SPAN = 16
 
 #: Words per call of the tokenizer, and the character that ends each of them.
 CALL_WORDS = 100
 STOP = "\x01"
 
-#: A pair must occur this often to be worth a rule.
-LEAST_COUNT = 4
+#: A pair must be replaced this often to save more than its rule takes.
+LEAST_COUNT = 8
 
 _STOPS, _LETTERS = np.zeros(256, bool), np.zeros(256, bool)
 _STOPS[[44, 46]] = True
 _LETTERS[[*range(65, 91), *range(97, 123)]] = True
 
-SHARDS = ("part int, block int, tokens long, doc_ids binary, doc_tokens binary, first_rule int, "
+SHARDS = ("part int, block int, tokens long, doc_ids binary, doc_tokens binary, alphabet binary, "
           "rounds binary, rules binary, lengths binary, width int, symbols binary")
 
 
 class Grammar(NamedTuple):
-    """Rule ``i`` writes symbol ``first + i`` as two earlier symbols.
-    ``rounds`` has the number of rules after each round of replacement."""
-    first: int
+    """The first symbols stand for the ids in ``alphabet``. Rule ``i`` writes
+    symbol ``len(alphabet) + i`` as two earlier symbols. ``rounds`` has the
+    number of rules after each round of replacement."""
+    alphabet: np.ndarray
     rounds: np.ndarray
     rules: np.ndarray
 
     def expansions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all symbols one after the other, and each symbol's
         offset and length there."""
-        ids = np.arange(self.first, dtype=np.uint32)
-        offsets, lengths = np.arange(self.first), np.ones(self.first, np.int64)
+        ids = self.alphabet.astype(np.uint32)
+        offsets, lengths = np.arange(len(ids)), np.ones(len(ids), np.int64)
         for a, b in zip(np.concatenate(([0], self.rounds[:-1])), self.rounds):
             pair = self.rules[a:b].astype(np.int64)
             parts = gather(ids, offsets[pair].ravel(), lengths[pair].ravel())
@@ -64,48 +65,69 @@ class Grammar(NamedTuple):
         return ids, offsets, lengths
 
 
-def _replaceable(rank: np.ndarray) -> np.ndarray:
-    """Positions whose pair goes first among its overlapping neighbours; a
-    lower rank goes first, and of equal ones the left."""
-    before = np.concatenate(([np.iinfo(np.int64).max], rank[:-1]))
-    after = np.concatenate((rank[1:], [np.iinfo(np.int64).max]))
-    return (rank < before) & (rank <= after) & (rank < np.iinfo(np.int64).max)
-
-
-def repair(symbols: np.ndarray, counts: np.ndarray, weights: np.ndarray, first: int) -> tuple[Grammar, np.ndarray, np.ndarray]:
-    """Build a grammar for sequences that occur ``weights`` times each.
-
-    ``symbols`` holds the sequences one after the other, ``counts`` their
-    lengths. Each round counts all adjacent pairs, gives the most frequent
-    ones a symbol from ``first`` on and replaces them. Returns the grammar,
-    the shorter sequences and their lengths."""
-    symbols, rules, rounds = symbols.astype(np.int64), [], []
-    owner = np.repeat(np.arange(len(counts)), counts)
-    made = 0
-    for _ in range(ROUNDS):
-        inner = owner[1:] == owner[:-1]
-        if not inner.any():
+def _replaceable(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which of the pairs at these ascending places go first among those they
+    overlap with. A lower rank goes first; in a row of equal ones, every other
+    pair goes."""
+    beside = np.diff(at) == 1
+    after = np.append(~beside | (rank[:-1] <= rank[1:]), True)
+    before = np.append(True, ~beside | (rank[1:] <= rank[:-1]))
+    first = np.flatnonzero(np.append(True, ~beside | (rank[1:] != rank[:-1])))
+    odd = (np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))) & 1
+    return before & after & (odd == 0)
+
+
+def _maybe_frequent(pairs: np.ndarray) -> np.ndarray:
+    """Which pairs can occur ``LEAST_COUNT`` times, as so many share their
+    hash. This spares the exact count most of the rare ones."""
+    buckets = (pairs * 0x1E3779B97F4A7C15 >> 44) & 0xFFFFF
+    return (np.bincount(buckets) >= LEAST_COUNT)[buckets]
+
+
+def repair(ids: np.ndarray, end_id: int) -> tuple[Grammar, np.ndarray]:
+    """Build a grammar for a stream of ids and write the stream in its symbols.
+
+    Each round counts all adjacent pairs, gives the most frequent ones a symbol
+    and replaces them, until no pair can be replaced ``LEAST_COUNT`` times.
+    ``end_id`` is in no pair, so no rule reaches over the end of a document."""
+    alphabet = np.flatnonzero(np.bincount(ids, minlength=end_id + 1))
+    place = np.zeros(max(int(ids.max(initial=0)), end_id) + 1, np.int64)
+    place[alphabet] = np.arange(len(alphabet))
+    symbols, end, rules, rounds, made = place[ids], int(place[end_id]), [], [], len(alphabet)
+    # Pairs only get rarer, so those found rare are not counted again.
+    waiting, limit = np.arange(len(symbols) - 1), None
+    while True:
+        left, right = symbols[waiting], symbols[waiting + 1]
+        found = left << 32 | right
+        use = (left != end) & (right != end) & _maybe_frequent(found)
+        waiting = waiting[use]
+        if not len(waiting):
             break
-        codes, pairs = pd.factorize(symbols[:-1][inner] << 32 | symbols[1:][inner])
-        often = np.bincount(codes, weights[owner[:-1][inner]], len(pairs))
-        best = np.argsort(-often, kind="stable")[:ROUND_RULES]
-        best = best[often[best] >= LEAST_COUNT]
-        if not len(best):
-            break
-        ranks = np.full(len(pairs), np.iinfo(np.int64).max)
+        codes, pairs = pd.factorize(found[use])
+        often = np.bincount(codes)
+        limit = max(LEAST_COUNT, min(often.max(), limit or often.max()) // ROUND_SPAN)
+        best = np.flatnonzero(often >= limit)
+        best = best[np.argsort(-often[best], kind="stable")]
+        ranks = np.full(len(often), -1)
         ranks[best] = np.arange(len(best))
-        rank = np.full(len(symbols), np.iinfo(np.int64).max)
-        rank[:-1][inner] = ranks[codes]
-        at = np.flatnonzero(_replaceable(rank))
-        symbols[at] = first + made + rank[at]
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols, owner = symbols[keep], owner[keep]
-        rules.append(np.stack([pairs[best] >> 32, pairs[best] & 0xFFFFFFFF], 1))
-        made += len(best)
-        rounds.append(made)
-    grammar = Grammar(first, np.array(rounds, np.int64), np.concatenate([*rules, np.zeros((0, 2), np.int64)]))
-    return grammar, symbols, np.bincount(owner, minlength=len(counts))
+        rank = ranks[codes]
+        at, rank = waiting[rank >= 0], rank[rank >= 0]
+        first = _replaceable(at, rank)
+        at, rank = at[first], rank[first]
+        paying = np.bincount(rank, minlength=len(best)) >= LEAST_COUNT
+        if not paying.any() and limit == LEAST_COUNT:
+            break
+        at, rank = at[paying[rank]], rank[paying[rank]]
+        symbols[at] = made + (np.cumsum(paying) - 1)[rank]
+        again, keep = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        again[waiting[often[codes] >= LEAST_COUNT]] = True
+        again[at], again[np.maximum(at, 1) - 1], keep[at + 1] = True, True, False
+        symbols, waiting = symbols[keep], np.flatnonzero(again[keep][:-1])
+        own = pairs[best[paying]]
+        rules.append(np.stack([own >> 32, own & 0xFFFFFFFF], 1))
+        made += len(own)
+        rounds.append(made - len(alphabet))
+    return Grammar(alphabet, np.array(rounds, np.int64), np.concatenate([*rules, np.zeros((0, 2), np.int64)])), symbols
 
 
 def encode_words(tokenizer: Tokenizer, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -144,28 +166,24 @@ def _tokenized_apart(part: words.Slice) -> words.Words:
 
 
 def _shard(part: words.Slice, tokenizer: str, end_id: int) -> dict:
-    """Encode a slice and compress its ids. Pairs are counted over all words
-    of the slice; no pair crosses a word, and so none crosses a document."""
+    """Encode a slice, end each document and compress all its ids."""
     w = _tokenized_apart(part)
     ids, lengths, codes = _word_ids(tokenizer).distinct(part.data, w.starts, w.ends, words.hash_spans(part.data, w.starts, w.ends, lower=True))
-    first = max(int(ids.max(initial=0)), end_id) + 1
-    grammar, symbols, sizes = repair(ids, lengths, np.bincount(codes, minlength=len(lengths)), first)
-    stream = gather(symbols, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
-    ends = np.concatenate(([0], np.cumsum(sizes[codes])))[w.first[1:]]
-    stream = np.insert(stream, ends, end_id)
-    doc_tokens = np.diff(np.concatenate(([0], np.cumsum(lengths[codes])))[w.first]) + 1
-    width = 2 if first + len(grammar.rules) <= 1 << 16 else 4
-    return {"tokens": int(doc_tokens.sum()), "doc_ids": part.ids.astype("<i8").tobytes(), "doc_tokens": doc_tokens.astype("<i8").tobytes(),
-            "first_rule": first, "rounds": grammar.rounds.astype("<i4").tobytes(), "rules": grammar.rules.astype("<u4").tobytes(),
-            "lengths": grammar.expansions()[2][first:].astype("<u4").tobytes(), "width": width, "symbols": stream.astype(f"<u{width}").tobytes()}
+    ends = np.concatenate(([0], np.cumsum(lengths[codes])))[w.first]
+    stream = np.insert(gather(ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes]), ends[1:], end_id)
+    grammar, symbols = repair(stream, end_id)
+    width = 2 if len(grammar.alphabet) + len(grammar.rules) <= 1 << 16 else 4
+    return {"tokens": len(stream), "doc_ids": part.ids.astype("<i8").tobytes(), "doc_tokens": (np.diff(ends) + 1).astype("<i8").tobytes(),
+            "alphabet": grammar.alphabet.astype("<u4").tobytes(), "rounds": grammar.rounds.astype("<i4").tobytes(), "rules": grammar.rules.astype("<u4").tobytes(),
+            "lengths": grammar.expansions()[2][len(grammar.alphabet):].astype("<u4").tobytes(), "width": width, "symbols": symbols.astype(f"<u{width}").tobytes()}
 
 
 def read_tokens(shard: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a shard. The stored expansion lengths tell
     which symbols hold them; only those are expanded."""
     symbols = np.frombuffer(shard["symbols"], f"<u{shard['width']}").astype(np.int64)
-    grammar = Grammar(shard["first_rule"], np.frombuffer(shard["rounds"], "<i4"), np.frombuffer(shard["rules"], "<u4").reshape(-1, 2))
-    stored = np.concatenate([np.ones(grammar.first, np.int64), np.frombuffer(shard["lengths"], "<u4").astype(np.int64)])
+    grammar = Grammar(*(np.frombuffer(shard[name], "<u4") for name in ("alphabet", "rounds")), np.frombuffer(shard["rules"], "<u4").reshape(-1, 2))
+    stored = np.concatenate([np.ones(len(grammar.alphabet), np.int64), np.frombuffer(shard["lengths"], "<u4").astype(np.int64)])
     ends = np.cumsum(stored[symbols])
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1

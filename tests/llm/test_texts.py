@@ -138,6 +138,33 @@ def test_token_files_round_trip(spark, texts):
     assert all((grammar.read_tokens(shard, a, b) == ids[a:b]).all() for a, b in ((0, 1), (5, 90), (len(ids) - 3, len(ids))))
 
 
+def expand(grammar_, symbols):
+    """The plain way to undo the rules."""
+    known = [[int(i)] for i in grammar_.alphabet]
+    for a, b in grammar_.rules.tolist():
+        known.append(known[a] + known[b])
+    return [i for s in symbols.tolist() for i in known[s]], known
+
+
+def test_grammar_shrinks_phrases_but_no_rule_spans_documents():
+    pick = np.random.default_rng(4)
+    phrase = pick.integers(10, 5000, 40)
+    texts = [np.concatenate([pick.integers(10, 5000, n), phrase, np.full(n % 9, 7), [2]]) for n in range(64)]
+    stream = np.concatenate(texts)
+    found, symbols = grammar.repair(stream, 2)
+    ids, known = expand(found, symbols)
+    assert ids == stream.tolist() and not any(2 in x for x in known if len(x) > 1)
+    # Each of the 64 copies of the phrase ends up as one symbol.
+    assert max(map(len, known)) >= 40 and len(symbols) <= len(stream) - 64 * 39
+    pairs = Counter(p for p in zip(symbols.tolist(), symbols[1:].tolist()) if found.alphabet.searchsorted(2) not in p)
+    assert max(pairs.values()) < grammar.LEAST_COUNT
+
+
+@pytest.mark.parametrize("ids", [[2], [2, 2], [5, 2], [5] * 100 + [2], [2] * 50, [5, 6] * 50 + [2]])
+def test_grammar_of_small_streams(ids):
+    assert expand(*grammar.repair(np.array(ids), 2))[0] == ids
+
+
 def test_byte_pieces_equal_tiktoken(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = {t: i for i, t in enumerate(byte_pieces.read_ranks(file))}
