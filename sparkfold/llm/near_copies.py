@@ -212,7 +212,8 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     sets = stored(sketches.where("set_key is not null").groupBy("set_key", "n_shingles")
                   .agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("n_bytes", "doc_id").alias("n_bytes")), "sets")
     singles = sets.select(F.col("first_id").alias("doc_id"), "n_bytes", "bands")
-    meetings = shared.shared_places(singles.mapInArrow(_bands(shared.hash_ranges(documents), REGISTERS // width), shared.PACKED))
+    ranges = shared.hash_ranges(documents)
+    meetings = shared.shared_places(singles.mapInArrow(_bands(ranges, REGISTERS // width), shared.PACKED), ranges)
     families = components(meetings.mapInArrow(_leaders, "a long, b long"))
     members = (families.union(families.select("component_id", "component_id").distinct()).toDF("doc_id", "family")
                .join(singles.select("doc_id", "n_bytes"), "doc_id"))

@@ -116,7 +116,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, with_text: bool = Tru
 
     # Both joins read the same columns of ``texts``, so its shuffle is made once.
     def with_places(packed: DataFrame) -> DataFrame:
-        places = shared.shared_places(packed).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+        places = shared.shared_places(packed, ranges).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
         return texts.join(places.hint("shuffle_hash"), "doc_id", "left")
 
     anchors = texts.drop("own_id").mapInArrow(_anchors(window, ranges), shared.PACKED)

@@ -21,6 +21,10 @@ from sparkfold.llm.words import mixed
 #: Bytes of text whose hashes one task packs together, or one range gathers.
 RANGE_BYTES = 32 << 20
 
+#: Tasks that the ranges are dealt over at most; beyond, a task takes several
+#: ranges one after the other.
+MOST_TASKS = 10_000
+
 #: Settled places that travel together.
 SETTLED = 1 << 16
 
@@ -123,12 +127,14 @@ def _by_document(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(owners[cuts], pa.int64()), "places": packed(places[order]), "leaders": packed(leaders[order])})
 
 
-def shared_places(packed: DataFrame) -> DataFrame:
-    """Places whose hash occurs at two or more places, from ``pack_hashes``.
+def shared_places(packed: DataFrame, ranges: int) -> DataFrame:
+    """Places whose hash occurs at two or more places, from ``pack_hashes``
+    with so many ranges. The ranges are dealt out in turn, so that no task
+    gets more of them than others.
 
     Returns rows of ``doc_id``, ``places`` (packed 32-bit numbers) and, beside
     each place, a document in ``leaders`` (packed 64-bit ids) that holds the
     same hash. A document read by two tasks, as copies of a row are, may have
     several rows."""
-    met = packed.groupBy("part").applyInArrow(_meet, "pack long, owners binary, places binary, leaders binary")
+    met = packed.repartitionById(min(ranges, MOST_TASKS), "part").groupBy("part").applyInArrow(_meet, "pack long, owners binary, places binary, leaders binary")
     return met.groupBy("pack").applyInArrow(_by_document, "doc_id long, places binary, leaders binary")
