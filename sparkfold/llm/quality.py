@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm import words
-from sparkfold.llm.storage import stored
+from sparkfold.llm.storage import hashed_sample, stored
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -183,7 +183,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, carried: Sequence[str
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *carried)
     counts = stored(texts.mapInArrow(_count, "doc_id long, " + ", ".join(f"{c} long" for c in (*COUNTS, *carried))), "counts")
     fails = F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
-    sample = counts.where(~fails).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).toPandas()
+    sample = hashed_sample(counts.where(~fails), SAMPLE_ROWS, "doc_id", *COUNTS).toPandas()
     if not len(sample):
         return counts.withColumns({"base_failed": fails, "anomaly": F.lit(0.0), "kept": ~fails})
     forest = isolation_forest(rule_features({c: sample[c].to_numpy() for c in COUNTS}))

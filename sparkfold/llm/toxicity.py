@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm import words
+from sparkfold.llm.storage import hashed_sample
 
 #: Labelled documents of each kind, toxic or not, that the model is fitted on.
 SAMPLE_ROWS = 4000
@@ -128,7 +129,7 @@ def train_severity(documents: DataFrame, labels: DataFrame) -> Severity:
     marked = labels.where("toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     chosen = None
     for kind in (0, 1):
-        own = marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+        own = hashed_sample(marked.where(F.col("toxic") == kind), SAMPLE_ROWS, "doc_id")
         chosen = own if chosen is None else chosen.union(own)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = texts.mapInArrow(_word_sets, "toxic int, words binary").toPandas()
