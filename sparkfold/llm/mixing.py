@@ -40,15 +40,33 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, r
             .select("source", "source_size", "documents", "target"))
 
 
+def closing_time(served: DataFrame, budget: float) -> float:
+    """The time of the first copy that exceeds the budget when the copies of
+    all sources stand in one order by time; infinite if they all fit in.
+
+    ``served`` has the ``size`` of each document and the ``times`` of its
+    copies. Copies are sorted into ranges of time, whose sums tell in which one
+    the budget ends; only that range is added up copy by copy."""
+    copies = served.select("size", F.explode("times").alias("time"))
+    ranges = served.count() // RUN_ROWS + 1
+    sums = (copies.groupBy(F.floor(F.col("time") * ranges).alias("range")).agg(F.sum("size").alias("words"))
+            .withColumn("total", F.sum("words").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0))))
+    last = sums.where(F.col("total") > budget).orderBy("range").first()
+    if last is None:
+        return float("inf")
+    total = F.sum("size").over(Window.orderBy("time", "size").rowsBetween(Window.unboundedPreceding, 0)) + (last.total - last.words)
+    return copies.where(F.floor(F.col("time") * ranges) == last.range).withColumn("total", total).where(F.col("total") > budget).agg(F.min("time")).first()[0]
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2, seed: int = 17, carried: Sequence[str] = ()) -> DataFrame:
     """Decide how often each document enters a mix of weighted sources.
 
     Documents are shuffled within their source by a hash. Each copy is served
     at a virtual time: the source's words up to the copy's middle, divided by
-    the source's target. All sources reach their targets, and the mix its total
-    budget, at time 1; copies served later are cut off. Running totals come
-    from hash ranges of about 10,000 documents, so a source with most of the
-    rows is spread over many tasks.
+    the source's target, so all sources near their targets together. The copies
+    of all sources are sorted by time, and those beyond the total budget are cut
+    off. Running totals come from ranges of about 10,000 documents, so a source
+    with most of the rows is spread over many tasks.
 
     Returns per row ``doc_id``, ``size`` (words), ``source_size``, ``target``,
     ``copies``, ``taken`` (words of all copies) and ``times`` (the virtual time
@@ -69,8 +87,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     within = F.sum("size").over(Window.partitionBy("source", "run").orderBy("turn", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, 0))
     middle = F.col("before") + F.col("within") - F.col("size") / 2
     times = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda copy: F.try_divide(copy * F.col("source_size") + middle, F.col("target")))
-    return (placed.withColumn("within", within)
-            .join(runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("run") == F.col("run_number")))
-            .withColumn("times", F.when(F.col("size") > 0, F.filter(times, lambda t: t < 1)).otherwise(F.array().cast("array<double>")))
+    served = stored(placed.withColumn("within", within)
+                    .join(runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("run") == F.col("run_number")))
+                    .withColumn("times", F.when(F.col("size") > 0, times).otherwise(F.array().cast("array<double>")))
+                    .select("doc_id", "size", "source_size", "target", "times", *carried), "served")
+    end = closing_time(served, targets.agg(F.sum("target")).first()[0] or 0.0)
+    return (served.withColumn("times", F.filter("times", lambda t: t < end))
             .withColumn("copies", F.size("times"))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "times", *carried))
