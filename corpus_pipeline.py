@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm import byte_pieces, mixing, near_copies, quality, secret_scan
-from sparkfold.llm.storage import stored
+from sparkfold.llm.storage import scratch
+from sparkfold.session import run_dir
 
 
 def free_names(docs: DataFrame, *names: str) -> list[str]:
@@ -49,14 +50,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies: 80 % of their shingles.
-    It is the one with the smallest ``doc_id``. The documents are numbered and
-    written once, so that whatever reads them sees the same numbers."""
-    number, = free_names(docs, "row_id")
-    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "rows")
-    groups = near_copies.near_copies(rows.select(F.col(number).alias("doc_id"), "text"), percent=80).select(F.col("doc_id").alias(number), F.col("component_id"))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", number))[number]
-    kept = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(first.alias(number))
-    return rows.join(kept, number, "left_semi").select(docs.columns)
+    It is the one with the smallest ``doc_id``. A hash of the row names it, and
+    of equal rows one is left before the groups are looked up, so texts move
+    once."""
+    hashes = row_hashes(docs)
+    rows, name = docs.withColumns(hashes), next(iter(hashes))
+    groups = near_copies.near_copies(rows.select(F.col(name).alias("doc_id"), "text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias(name), F.col("component_id").alias("near_group")).distinct()
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *hashes))
+    kept = rows.select("doc_id", *hashes).join(groups, name).groupBy("near_group").agg(first.alias("first")).select(*(F.col("first")[h].alias(h) for h in hashes))
+    return rows.dropDuplicates(list(hashes)).join(kept, list(hashes), "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -97,5 +100,9 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name)
+        path = run_dir(spark, name)
+        with scratch(spark):
+            result = stage(spark, docs, root)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
