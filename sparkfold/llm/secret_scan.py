@@ -29,12 +29,13 @@ PASSWORD_NAMES = r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|a
 #: quoted or with a digit or sign in it; a password within a URL; what follows
 #: ``Bearer``; and any run of 16 or more characters of keys and encodings that
 #: is no name of another value.
-#: The character before the first three is looked at once for all of them.
+#: The character before the first three is looked at once for all of them, and
+#: each looks for a short sign before it before it looks for a name.
 CANDIDATE = (
     r"(?<=[=: \t\"'`])(?:"
-    rf"(?=[^\s\"'`,;&]{{6}})(?<={PASSWORD_NAMES}[\"'`]?[ \t]{{0,2}}[=:][ \t]{{0,2}}[\"'`]?)(?:(?<=[\"'`])|(?=[^\s\"'`,;&]*[0-9!@#$%^*]))[^\s\"'`,;&]{{6,}}"
+    rf"(?<=[=:][ \t]{{0,2}}[\"'`]?)(?=[^\s\"'`,;&]{{6}})(?<={PASSWORD_NAMES}[\"'`]?[ \t]{{0,2}}[=:][ \t]{{0,2}}[\"'`]?)(?:(?<=[\"'`])|(?=[^\s\"'`,;&]*[0-9!@#$%^*]))[^\s\"'`,;&]{{6,}}"
     r"|(?<=:)(?=[^\s/@]{3,64}@)(?<=://[^\s/:@]{1,40}:)[^\s/@]{3,}"
-    r"|(?=[A-Za-z0-9._~+/-]{16})(?<=[Bb]earer )[A-Za-z0-9._~+/-]{16,}={0,2}"
+    r"|(?<=[Bb]earer )[A-Za-z0-9._~+/-]{16,}={0,2}"
     rf")|(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{16}})(?!{NAME})[A-Za-z0-9+/_-]{{16,}}+={{0,2}}")
 
 #: How keys of widespread services begin.
@@ -64,13 +65,14 @@ def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate with its neighbourhood: ``doc_id, place, found, before,
     after``. A text is cut at its candidates once, not searched for each; a
     candidate next to another has that one in its neighbourhood."""
-    text = F.col("text")
-    parts = documents.select(F.col("doc_id").cast("long"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), text).where(F.size("found") > 0)
-    place, none = F.col("place"), F.lit("")
+    text, place, none = F.col("text"), F.col("place"), F.lit("")
+    parts = documents.select(F.col("doc_id").cast("long"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), text)
     before = F.concat(F.coalesce(F.get("all", place - 1), none), F.get("gaps", place))
     after = F.concat(F.get("gaps", place + 1), F.coalesce(F.get("all", place + 1), none))
-    return (parts.withColumn("gaps", F.split(text, CANDIDATE, -1))
-            .select("doc_id", "gaps", F.col("found").alias("all"), F.posexplode("found").alias("place", "found"))
+    # A filter on ``found`` would be moved below it and search every text twice;
+    # one on the exploded rows is not.
+    return (parts.withColumn("gaps", F.when(F.size("found") > 0, F.split(text, CANDIDATE, -1)))
+            .select("doc_id", "gaps", F.col("found").alias("all"), F.posexplode_outer("found").alias("place", "found")).where("place is not null")
             .select("doc_id", "place", "found", F.right(before, F.lit(BEFORE)).alias("before"), F.left(after, F.lit(AFTER)).alias("after")))
 
 
