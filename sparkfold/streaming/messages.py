@@ -26,11 +26,12 @@ LINE_SCHEMA = "file string, line string"
 
 def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming (file, line) rows from parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", glob)
+    """Streaming (file, line) rows from parquet tables arriving in ``folder``.
+    A table whose name matches ``glob`` is one file or a folder of files."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def _append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.operators.sketch import SketchParams, cms_build
+from sparkfold.plans import streams as jobs
 from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
 from sparkfold.sources import messages as msg_src
 from sparkfold.streaming import messages as streams
@@ -126,3 +127,16 @@ def test_sketch_stream_refuses_other_parameters(spark):
     streams.user_sketch_stream(lines, f"{work}/out", f"{work}/ck", SketchParams(seed=1))
     with pytest.raises(ValueError, match="parameters"):
         streams.user_sketch_stream(lines, f"{work}/out", f"{work}/ck", SketchParams(seed=2))
+
+
+@pytest.mark.parametrize("name", ["cashtag_routing_stream"])
+def test_table_kept_as_a_folder_gives_the_same_rows(spark, name):
+    one, many = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-src-")
+    all_lines(spark).coalesce(1).write.parquet(f"{many}/tweet_lines.parquet")
+    all_lines(spark).repartition(3).write.mode("append").parquet(f"{many}/tweet_lines.parquet")
+    for i, n in enumerate([*LINES, *LINES]):
+        drop_file(one, i, n)
+    job = getattr(jobs, name)
+    got, want = job(spark, many), job(spark, one)
+    assert got.count() > 0
+    assert bag(got, want.columns) == bag(want, want.columns)
