@@ -129,7 +129,7 @@ def test_sketch_stream_refuses_other_parameters(spark):
         streams.user_sketch_stream(lines, f"{work}/out", f"{work}/ck", SketchParams(seed=2))
 
 
-@pytest.mark.parametrize("name", ["cashtag_routing_stream", "message_stream_ingest", "streaming_user_sketch", "ticker_mention_stream"])
+@pytest.mark.parametrize("name", ["cashtag_routing_stream", "message_stream_ingest", "streaming_user_sketch", "ticker_mention_stream", "trending_ticker_stream"])
 def test_table_kept_as_a_folder_gives_the_same_rows(spark, name):
     one, many = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-src-")
     all_lines(spark).coalesce(1).write.parquet(f"{many}/tweet_lines.parquet")
