@@ -37,11 +37,15 @@ OVERLAP = 4
 #: Subwords seen less often share one code.
 RARE = 5
 
-#: Windows that are scored together, make one training step, and train one
-#: copy of the model; copies and weights that are averaged at a time.
-SCORED, STEP, TRAINER_WINDOWS = 512, 64, 1 << 17
+#: Windows that are scored together, go to one copy of the model together, and
+#: train one copy; copies and weights that are averaged at a time.
+SCORED, BLOCK, TRAINER_WINDOWS = 512, 1 << 12, 1 << 18
 FAN_IN, PIECE = 32, 1 << 16
 
+#: Least and most windows of one training step, and steps a copy should make
+#: before its steps grow. Larger steps cost less per window.
+STEP, LARGE_STEP, STEPS = 64, 512, 256
+
 _PACKS = ("pack long, doc_ids binary, held binary, sizes binary, words binary, hashes binary, checks binary, seen binary, "
           "id_counts binary, ids binary")
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -228,22 +232,27 @@ def _subwords(size: int):
     return count
 
 
-def _choose(codes: np.ndarray, share: float, trainers: int, seed: int):
-    """Windows to train on, dealt to trainers: ``share`` of those of every
-    document to learn from."""
+def _choose(codes: np.ndarray, share: float, trainers: int, turn: int, rounds: int, seed: int):
+    """Blocks of windows to train on in one of the rounds, dealt to trainers:
+    ``share`` of those of every document to learn from. A block holds each
+    window's code before and its codes, and bits for those that count."""
     end = len(codes) - 1
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pack in _rows(batches):
             ids, bounds = pack.sequence(end)
+            own = codes[ids]
             doc, start = _windows(bounds)
             drawn = words.mixed(start.astype(np.uint64) + words.mixed(np.array([pack.pack + seed], np.uint64)))
-            use = ~pack.held[doc] & (drawn < np.uint64(min(share, 1) * (2 ** 64 - 2048)))
-            before, wanted, counts = _cut(codes[ids], bounds, doc[use], start[use], codes[end])
-            trainer = (words.mixed(drawn[use]) % np.uint64(trainers)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(trainer), pa.array(drawn[use].view(np.int64)),
-                                              *(pa.array([r.tobytes() for r in a], pa.binary()) for a in (before.astype(np.uint16), wanted.astype(np.uint16), counts))],
-                                             names=["trainer", "turn", "before", "wanted", "counts"])
+            use = np.flatnonzero(~pack.held[doc] & (drawn % np.uint64(rounds) == turn) & (drawn < np.uint64(min(share, 1) * (2 ** 64 - 2048))))
+            use = use[np.argsort(drawn[use])]
+            for at in range(0, len(use), BLOCK):
+                part = use[at:at + BLOCK]
+                before, wanted, counts = _cut(own, bounds, doc[part], start[part], codes[end])
+                block = np.concatenate([before[:, :1], wanted], 1).astype(np.uint16)
+                trainer = int(words.mixed(drawn[part[:1]])[0] % np.uint64(trainers))
+                yield pa.RecordBatch.from_arrays([pa.array([trainer]), pa.array(drawn[part[:1]].view(np.int64)), pa.array([_write(block.ravel())]), pa.array([_write(np.packbits(counts))])],
+                                                 names=["trainer", "turn", "codes", "counts"])
 
     return choose
 
@@ -252,14 +261,18 @@ def _train(weights: np.ndarray, codes: int, turn: int, rounds: int):
     """One trainer's steps over its windows of this round."""
     def train(table: pa.Table) -> pa.Table:
         table = table.sort_by("turn")
-        before, wanted, counts = (np.frombuffer(b"".join(table[n].to_pylist()), k).reshape(-1, WINDOW) for n, k in (("before", np.uint16), ("wanted", np.uint16), ("counts", bool)))
+        blocks = np.concatenate([_read(b, np.uint16) for b in table["codes"].to_pylist()]).reshape(-1, WINDOW + 1)
+        counts = np.unpackbits(np.concatenate([_read(b, np.uint8) for b in table["counts"].to_pylist()])).reshape(-1, WINDOW).astype(bool)
+        order = np.random.default_rng(turn).permutation(len(blocks))
+        step = min(max(len(blocks) // STEPS, STEP), LARGE_STEP)
         model = Attention(codes, weights.copy())
         trainer = Trainer(model)
-        for at in range(0, len(before), STEP):
-            part = slice(at, at + STEP)
-            trainer.step(before[part].astype(np.int64), wanted[part].astype(np.int64), counts[part], rate=1 - 0.9 * (turn + at / len(before)) / rounds)
+        for at in range(0, len(blocks), step):
+            part = order[at:at + step]
+            some = blocks[part].astype(np.int64)
+            trainer.step(some[:, :-1], some[:, 1:], counts[part], rate=1 - 0.9 * (turn + at / len(blocks)) / rounds)
         pieces = range(0, len(weights), PIECE)
-        return pa.table({"trainer": [table["trainer"][0].as_py()] * len(pieces), "piece": list(pieces), "trained": [len(before)] * len(pieces),
+        return pa.table({"trainer": [table["trainer"][0].as_py()] * len(pieces), "piece": list(pieces), "trained": [len(blocks)] * len(pieces),
                          "weights": [model.weights[p:p + PIECE].tobytes() for p in pieces]})
 
     return train
@@ -294,10 +307,10 @@ def train_model(packs: DataFrame, vocabulary: int, share: float, least: int, rou
     windows = int(counts.sum()) // (WINDOW - OVERLAP) + 1
     share = max(share, least / windows)
     trainers = int(windows * min(share, 1)) // TRAINER_WINDOWS + 1
-    chosen = stored(packs.select("pack", "held", "sizes", "words", "id_counts", "ids").mapInArrow(
-        _choose(codes, share, trainers, seed), "trainer long, turn long, before binary, wanted binary, counts binary"), "windows")
     for turn in range(rounds):
-        weights = chosen.where(F.pmod(F.xxhash64("turn"), F.lit(rounds)) == turn).groupBy("trainer").applyInArrow(_train(model.weights, model.codes, turn, rounds), _TRAINED)
+        chosen = packs.select("pack", "held", "sizes", "words", "id_counts", "ids").mapInArrow(
+            _choose(codes, share, trainers, turn, rounds, seed), "trainer long, turn long, codes binary, counts binary")
+        weights = chosen.groupBy("trainer").applyInArrow(_train(model.weights, model.codes, turn, rounds), _TRAINED)
         copies = trainers
         while copies > 1:
             weights = weights.groupBy((F.col("trainer") / FAN_IN).cast("long").alias("group"), "piece").applyInArrow(_average, _TRAINED)
@@ -337,7 +350,7 @@ def _score(weights: np.ndarray, size: int, codes: np.ndarray, within: np.ndarray
     return score
 
 
-def score_texts(documents: DataFrame, ranks: str, share: float = 1 / 128, least: int = 100_000, rounds: int = 2, seed: int = 11) -> DataFrame:
+def score_texts(documents: DataFrame, ranks: str, share: float = 1, least: int = 100_000, rounds: int = 2, seed: int = 11) -> DataFrame:
     """Log probabilities (base 10) of all texts under two models of the corpus.
 
     Texts count as lower-case (A-Z) words and one end. The documents for which
@@ -347,10 +360,11 @@ def score_texts(documents: DataFrame, ranks: str, share: float = 1 / 128, least:
     self-attention model over subwords; overlapping windows score each subword
     once. ``ranks`` names the file with the subwords.
 
-    The attention model's weights are fitted on ``share`` of the windows of
-    every document, and on ``least`` windows or all if that is more; its first
-    estimates, and all counts, come from every word. Large corpora train copies
-    of the model side by side, which are averaged after each of ``rounds``.
+    The attention model's weights are fitted on every window of the documents
+    to learn from, and so are its first estimates and all counts. A ``share``
+    below 1 fits the weights on fewer windows, but on ``least`` if there are as
+    many. Large corpora train copies of the model side by side, which are
+    averaged after each of ``rounds``.
 
     Returns ``doc_id, held_out, n_tokens`` (with the end), ``n_known`` (tokens
     seen while learning), ``train_tokens, base_score, score``. A null or empty

@@ -70,6 +70,12 @@ def test_several_trainers_learn_too(spark, monkeypatch):
     assert sum(r.score for r in trained) > 0.9 * sum(r.score for r in untrained)
 
 
+def test_learns_from_every_window_unless_told_otherwise(spark):
+    df = spark.createDataFrame(made_up(300, 4), SCHEMA).coalesce(1)
+    usual, whole = ({r.doc_id: r.score for r in lm_scores.score_texts(df, RANKS, least=1, **more).collect()} for more in ({}, {"share": 1}))
+    assert usual == pytest.approx(whole)
+
+
 def test_no_documents(spark):
     assert lm_scores.score_texts(spark.createDataFrame([], SCHEMA), RANKS).collect() == []
 
