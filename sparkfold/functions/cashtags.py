@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkfold.functions.text import WHITESPACE_CLASS, tokens
+from sparkfold.functions.text import WHITESPACE_CLASS
 
 # A cashtag token after upper-casing: '$' followed by 1 to 5 ASCII letters.
 CASHTAG_TOKEN = "^\\$[A-Z]{1,5}\\z"
 
 # The same test inside running text: preceded by the start or whitespace and
-# followed by whitespace or the end, so '$ABC,' and 'x$ABC' never match.
-_FIRST_CASHTAG = "(?:^|" + WHITESPACE_CLASS + ")(\\$[A-Z]{1,5})(?=" + WHITESPACE_CLASS + "|\\z)"
+# followed by whitespace or the end, so '$ABC,' and 'x$ABC' never match. The
+# search begins at each '$', which is far quicker than at each space.
+_BESIDE = "[^" + WHITESPACE_CLASS[1:]
+_CASHTAG = "\\$(?<!" + _BESIDE + "\\$)[A-Z]{1,5}(?!" + _BESIDE + ")"
 
 
 def first_cashtag(text: Column) -> Column:
@@ -20,13 +22,13 @@ def first_cashtag(text: Column) -> Column:
 
     One regular-expression scan per row; no intermediate token array.
     """
-    found = F.regexp_extract(F.upper(text), _FIRST_CASHTAG, 1)
+    found = F.regexp_extract(F.upper(text), _CASHTAG, 0)
     return F.when(found != "", found)
 
 
 def cashtag_tokens(text: Column) -> Column:
     """All cashtag tokens of the upper-cased text, in order, repeats kept."""
-    return F.filter(tokens(F.upper(text)), lambda t: t.rlike(CASHTAG_TOKEN))
+    return F.regexp_extract_all(F.upper(text), F.lit(_CASHTAG), F.lit(0))
 
 
 def is_cashtag(token: Column) -> Column:

@@ -20,10 +20,13 @@ _ID_SHAPE = "^[+-]?[0-9]+\\z"
 
 def classify_messages(lines: DataFrame) -> DataFrame:
     """(file, line) → parsed fields plus ``reason`` (NULL when accepted)."""
-    fields = F.split(F.regexp_replace("line", "\\t+\\z", ""), "\\t", -1)
-    id_text = F.get(fields, 0)
+    # Filters repeat the expressions of ``reason`` for every line, so these only
+    # search for tabs; the fields are split once, for accepted lines.
+    text = F.rtrim(F.col("line"), F.lit("\t"))
+    fields = F.split(text, "\t", -1)
+    id_text = F.substring_index(text, "\t", 1)
     id_num = F.when(id_text.rlike(_ID_SHAPE), id_text.try_cast("bigint"))
-    reason = (F.when(F.size(fields) < 4, F.lit("few_fields"))
+    reason = (F.when(F.substring_index(text, "\t", 3) == text, F.lit("few_fields"))
                .when(id_num.isNull(), F.lit("bad_id"))
                .when(id_num == 0, F.lit("zero_id")))
     return lines.select(
