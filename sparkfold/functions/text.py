@@ -11,7 +11,7 @@ WHITESPACE_CLASS = "[ \\t\\r\\n\\f\\x0B]"
 
 def tokens(text: Column) -> Column:
     """Whitespace-separated tokens of ``text``, empty tokens dropped."""
-    return F.filter(F.split(text, WHITESPACE_CLASS + "+"), lambda t: t != "")
+    return F.array_remove(F.split(text, WHITESPACE_CLASS + "+"), "")
 
 
 def left_pad(text: Column, width: int, fill: str = " ") -> Column:

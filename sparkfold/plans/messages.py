@@ -150,8 +150,7 @@ def message_token_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Per message, array functions over its tokens: count, first token, cashtags in order and the
     distinct cashtags sorted."""
     toks = tokens(F.col("tweet"))
-    tags = F.filter(F.transform(toks, lambda t: F.upper(t)), is_cashtag)
-    base = messages(spark, root).select("id", toks.alias("_t"), tags.alias("cashtags"))
+    base = messages(spark, root).select("id", toks.alias("_t"), cashtag_tokens(F.col("tweet")).alias("cashtags"))
     distinct = F.array_sort(F.array_distinct("cashtags"))
     return base.select(
         "id", F.size("_t").alias("n_tokens"), F.get("_t", 0).alias("first_token"),
