@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold import tables
-from sparkfold.functions.cashtags import is_cashtag
+from sparkfold.functions.cashtags import cashtag_tokens
 from sparkfold.functions.dates import message_day, message_time
 from sparkfold.functions.numbers import safe_ratio
-from sparkfold.functions.text import tokens
+from sparkfold.functions.text import WHITESPACE_CLASS, tokens
 from sparkfold.plans.markets import history_returns, market_dates, numbered_history
 from sparkfold.plans.messages import messages
 from sparkfold.plans.prices import daily_prices
@@ -23,6 +23,9 @@ BASELINE_DAYS = 28
 #: Market dates looked at on each side of an event.
 AROUND = 5
 
+# One character of a token.
+_IN_TOKEN = "[^" + WHITESPACE_CLASS[1:]
+
 
 def mention_bursts(spark: SparkSession, root: str, least: int = 5, times: int = 3) -> DataFrame:
     """Days on which at least ``least`` different messages name a ticker, and
@@ -73,10 +76,11 @@ def mention_event_study(spark: SparkSession, root: str) -> DataFrame:
 def message_template(tweet) -> F.Column:
     """The upper-cased words of a text, with each ticker or amount as ``$`` and
     each link as ``/``."""
-    def plain(token):
-        return F.when(token.contains("$"), "$").when(token.contains("/"), "/").otherwise(token)
-
-    return F.transform(tokens(F.upper(tweet)), plain)
+    plain = F.upper(tweet)
+    for sign in ("\\$", "/"):
+        # Whole tokens, each looked at once from its first character.
+        plain = F.regexp_replace(plain, f"(?<!{_IN_TOKEN}){_IN_TOKEN}*?{sign}{_IN_TOKEN}*+", sign)
+    return tokens(plain)
 
 
 def message_campaigns(spark: SparkSession, root: str, least: int = 10, feed: str | None = None) -> DataFrame:
@@ -87,9 +91,9 @@ def message_campaigns(spark: SparkSession, root: str, least: int = 10, feed: str
     template's ids, users and tickers are made distinct first, which spreads a
     template that a bot posts all day over many tasks."""
     rows = messages(spark, root).withColumn("_words", message_template(F.col("tweet")))
-    own = F.size(F.filter("_words", lambda w: ~w.isin("$", "/")))
+    own = F.size(F.array_remove(F.array_remove("_words", "$"), "/"))
     named = rows.withColumn("template", F.when(own >= 3, F.array_join("_words", " "))).drop("_words")
-    tags = F.transform(F.filter(tokens(F.upper(F.col("tweet"))), is_cashtag), lambda t: F.struct(F.lit("ticker").alias("kind"), t.alias("value")))
+    tags = F.transform(cashtag_tokens(F.col("tweet")), lambda t: F.struct(F.lit("ticker").alias("kind"), t.alias("value")))
     facts = F.concat(F.array(F.struct(F.lit("id").alias("kind"), F.col("id").cast("string").alias("value")), F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("value"))), tags)
     each = (named.where("template is not null").select("template", message_time(F.col("created_at")).alias("at"), F.inline(facts))
             .groupBy("template", "kind", "value").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")))
