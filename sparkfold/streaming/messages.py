@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from sparkfold.functions.dates import hour_of, message_time
 from sparkfold.operators.sketch import SketchParams, bucket_columns, params_text, typed_cells
 from sparkfold.plans.messages import ROUTED_COLUMNS, render_routed_line
-from sparkfold.session import kept
 from sparkfold.sources import messages as msg_src
 
 LINE_SCHEMA = "file string, line string"
@@ -64,24 +63,28 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 def ingest_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Parse streaming lines; append accepted rows to ``out/table`` and
-    rejected lines with their reason to ``out/quarantine``."""
+    rejected lines with their reason to ``out/quarantine``.
+
+    The lines are read for each output, as a batch can hold more of them than
+    memory; finding the rejected ones takes no parsing of their fields."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with kept(msg_src.classify_messages(batch)) as classified:
-            _append_batch(msg_src.accepted_messages(classified), f"{out}/table", batch_id)
-            _append_batch(msg_src.rejected_messages(classified), f"{out}/quarantine", batch_id)
+        classified = msg_src.classify_messages(batch)
+        _append_batch(msg_src.accepted_messages(classified), f"{out}/table", batch_id)
+        _append_batch(msg_src.rejected_messages(classified), f"{out}/quarantine", batch_id)
     return _run(lines, handle, checkpoint, available_now)
 
 
 def routing_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Route tagged messages: padded lines to the per-ticker outputs
     ``out/by_ticker/batch=<id>/output=<T>/`` and the combined rows to
-    ``out/all/batch=<id>/``, batch by batch."""
+    ``out/all/batch=<id>/``, batch by batch. The padded lines are made from the
+    combined rows just written, so lines are parsed once and none stay in memory."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = msg_src.parse_messages(batch).where(F.col("ticker").isNotNull()).select(*ROUTED_COLUMNS)
-        with kept(rows) as routed:
-            lines_out = render_routed_line(routed).hint("rebalance", "output")
-            _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))
-            _append_batch(routed, f"{out}/all", batch_id)
+        _append_batch(rows, f"{out}/all", batch_id)
+        routed = batch.sparkSession.read.schema(rows.schema).parquet(f"{out}/all/batch={batch_id}")
+        lines_out = render_routed_line(routed).hint("rebalance", "output")
+        _append_batch(lines_out, f"{out}/by_ticker", batch_id, fmt="text", partition_by=("output",))
     return _run(lines, handle, checkpoint, available_now)
 
 

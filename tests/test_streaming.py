@@ -140,3 +140,16 @@ def test_table_kept_as_a_folder_gives_the_same_rows(spark, name):
     got, want = job(spark, many), job(spark, one)
     assert got.count() > 0
     assert bag(got, want.columns) == bag(want, want.columns)
+
+
+@pytest.mark.parametrize("job", [streams.ingest_stream, streams.routing_stream])
+def test_a_batch_is_never_held_in_memory(spark, monkeypatch, job):
+    src, work = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-out-")
+    for i, n in enumerate(LINES):
+        drop_file(src, i, n)
+
+    def persist(*_):
+        raise AssertionError("a batch can be larger than memory")
+    monkeypatch.setattr(type(spark.range(0)), "persist", persist)
+    job(streams.line_stream(spark, src), f"{work}/out", f"{work}/ck")
+    assert os.listdir(f"{work}/out")
