@@ -20,10 +20,10 @@ _CASHTAG = "\\$(?<!" + _BESIDE + "\\$)[A-Z]{1,5}(?!" + _BESIDE + ")"
 def first_cashtag(text: Column) -> Column:
     """First whole-token cashtag of the upper-cased text, or NULL.
 
-    One regular-expression scan per row; no intermediate token array.
+    Only text with a '$' is searched. The tag stands once in the expression,
+    so a filter on it searches once as well.
     """
-    found = F.regexp_extract(F.upper(text), _CASHTAG, 0)
-    return F.when(found != "", found)
+    return F.when(F.contains(text, F.lit("$")), F.get(cashtag_tokens(text), 0))
 
 
 def cashtag_tokens(text: Column) -> Column:

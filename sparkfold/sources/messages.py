@@ -22,7 +22,9 @@ def classify_messages(lines: DataFrame) -> DataFrame:
     """(file, line) → parsed fields plus ``reason`` (NULL when accepted)."""
     # Filters repeat the expressions of ``reason`` for every line, so these only
     # search for tabs; the fields are split once, for accepted lines.
-    text = F.rtrim(F.col("line"), F.lit("\t"))
+    # Trimming given characters is slow, and few lines end with a tab.
+    line = F.col("line")
+    text = F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
     fields = F.split(text, "\t", -1)
     id_text = F.substring_index(text, "\t", 1)
     id_num = F.when(id_text.rlike(_ID_SHAPE), id_text.try_cast("bigint"))

@@ -30,3 +30,10 @@ def test_accepted_lines_are_found_without_splitting_them(spark):
     plan = parse_messages(lines)._jdf.queryExecution().optimizedPlan().toString()
     conditions = [part for part in plan.split("\n") if "Filter" in part]
     assert conditions and not any("split(" in c or "regexp_replace(" in c for c in conditions)
+
+
+def test_a_filter_on_the_tag_searches_once(spark):
+    lines = spark.createDataFrame([("a", "1\t2\t$X\tc")], "file string, line string")
+    plan = parse_messages(lines).where("ticker is not null")._jdf.queryExecution().optimizedPlan().toString()
+    conditions = " ".join(part for part in plan.split("\n") if "Filter" in part)
+    assert conditions.count("upper(") == 1
