@@ -21,7 +21,7 @@ def parse_day_month_year(text: Column, last_year: int = 2099) -> Column:
 
 
 # Message time text: weekday, month, day, time, a UTC offset of +0000, year.
-MESSAGE_TIME_SHAPE = "^([A-Za-z]{3}) ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0000 [0-9]{4})\\z"
+MESSAGE_TIME_SHAPE = "^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0000 [0-9]{4}\\z"
 
 
 def message_day(text: Column) -> Column:
@@ -32,16 +32,14 @@ def message_day(text: Column) -> Column:
     the weekday written; with the fixed +0000 offset the written day is the
     UTC day."""
     trimmed = F.btrim(text, F.lit(" \t\r\n\f\x0b"))
-    rest = F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 2)
-    stamp = F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss '+0000' yyyy"))
-    weekday = F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 1)
-    return F.when((rest != "") & (F.date_format(F.to_date(stamp), "EEE") == F.initcap(weekday)), F.to_date(stamp))
+    day = F.to_date(F.try_to_timestamp(F.substring(trimmed, 5, 26), F.lit("MMM dd HH:mm:ss '+0000' yyyy")))
+    return F.when(trimmed.rlike(MESSAGE_TIME_SHAPE) & (F.dayname(day) == F.initcap(F.left(trimmed, F.lit(3)))), day)
 
 
 def message_time(text: Column) -> Column:
     """The instant of text that :func:`message_day` reads, else NULL."""
     trimmed = F.btrim(text, F.lit(" \t\r\n\f\x0b"))
-    stamp = F.try_to_timestamp(F.regexp_extract(trimmed, MESSAGE_TIME_SHAPE, 2), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    stamp = F.try_to_timestamp(F.substring(trimmed, 5, 26), F.lit("MMM dd HH:mm:ss Z yyyy"))
     return F.when(message_day(text).isNotNull(), stamp)
 
 

@@ -131,9 +131,11 @@ def ticker_file_split(spark: SparkSession, root: str, out: str | None = None) ->
     return lines
 
 
-def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct parsed message; copies collapse map-side first."""
-    return messages(spark, root).select(*ROUTED_COLUMNS).distinct()
+def dedupe_messages(spark: SparkSession, root: str, columns: Iterable[str] = ROUTED_COLUMNS) -> DataFrame:
+    """One row per distinct parsed message; copies collapse map-side first.
+    Callers that need only some ``columns`` get their distinct values, without
+    the texts being shuffled."""
+    return messages(spark, root).select(*columns).distinct()
 
 
 # ---------------------------------------------------------------- tokens
@@ -276,7 +278,7 @@ def mention_return_join(spark: SparkSession, root: str) -> DataFrame:
     per-symbol window: only mentioned symbols' series are ordered and
     joined, however large the price table is."""
     day = message_day(F.col("created_at"))
-    uniq = dedupe_messages(spark, root).where(F.col("ticker").isNotNull())
+    uniq = dedupe_messages(spark, root, ["id", "created_at", "ticker"]).where(F.col("ticker").isNotNull())
     per_day = (uniq.select(F.substring("ticker", 2, 1 << 20).alias("symbol"), day.alias("trade_date"), "id")
                    .where(F.col("trade_date").isNotNull())
                    .groupBy("symbol", "trade_date").agg(F.count_distinct("id").alias("messages")))

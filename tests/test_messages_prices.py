@@ -75,6 +75,12 @@ def test_message_chunks_concatenate_to_lists(spark, request, folder):
     assert joined == lists
 
 
+def test_return_join_shuffles_no_message_texts(spark, tiny):
+    plan = messages.mention_return_join(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [part for part in plan.split("\n") if "Aggregate" in part]
+    assert aggregates and not any("tweet#" in part.split("], [")[0] or "user_id" in part for part in aggregates)
+
+
 def test_correlation_of_a_constant_side_is_null(spark):
     import pyspark.sql.functions as F
 
