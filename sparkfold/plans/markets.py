@@ -89,10 +89,9 @@ def benchmark_co_movement(spark: SparkSession, root: str, benchmarks: Sequence[s
     A date with differing bars of a ticker is skipped. All tickers meet the few
     benchmarks' bars, one per benchmark and date; no two series are joined whole."""
     good = prices(spark, root).where(F.year("trade_date").between(first_year, last_year) & _positive(F.col("open")) & _positive(F.col("close")))
-    bar = F.struct("open", "close")
-    moves = (good.groupBy("symbol", "trade_date").agg(F.min(bar).alias("bar"), F.max(bar).alias("_other")).where(F.col("bar") == F.col("_other"))
-             .select("symbol", "trade_date", (F.ln("bar.close") - F.ln("bar.open")).alias("move"),
-                     F.signum(F.col("bar.close") - F.col("bar.open")).alias("side")))
+    bars = good.groupBy("symbol", "trade_date").agg(F.min("open").alias("open"), F.max("open").alias("_open"), F.min("close").alias("close"), F.max("close").alias("_close"))
+    moves = (bars.where("open = _open and close = _close")
+             .select("symbol", "trade_date", (F.ln("close") - F.ln("open")).alias("move"), F.signum(F.col("close") - F.col("open")).alias("side")))
     known = moves.where(F.col("symbol").isin(list(benchmarks))).select(F.col("symbol").alias("benchmark"), "trade_date", F.col("move").alias("its_move"), F.col("side").alias("its_side"))
     pairs = moves.join(known, "trade_date").where("symbol <> benchmark")
     varied = (F.min("move") < F.max("move")) & (F.min("its_move") < F.max("its_move"))

@@ -69,6 +69,6 @@ def county_match_audit(spark: SparkSession, root: str, year: int = 2011) -> Data
     padded = F.concat(left_pad(F.col("state_code"), 2, "0"), left_pad(F.col("county_code"), 3, "0"))
     codes = tables.load(spark, root, "county_codes").select(F.concat("state_code", "county_code").alias("unused_fips"), padded.alias("repaired")).distinct()
     unnamed = counted.select(F.col("fips").alias("repaired")).join(named.select(F.col("fips").alias("repaired")), "repaired", "left_anti")
-    repairs = codes.join(unnamed, "repaired").groupBy("unused_fips").agg(F.min("repaired").alias("repaired"))
+    repairs = codes.join(unnamed, "repaired").groupBy("unused_fips").agg(F.array_min(F.collect_set("repaired")).alias("repaired"))
     return audit.join(repairs, F.col("fips") == F.col("unused_fips"), "left").select(
         "fips", "status", "census_records", "population_2011", "lookup_rows", F.when(F.col("status") == "unused", F.col("repaired")).alias("repaired_fips"))
