@@ -24,6 +24,14 @@ _LARGEST = 2.0
 
 _RATE, _SMALL = 0.02, 1e-8
 
+#: Where a token's own part, query, key and value stand side by side, and the
+#: values with the column of ones after them.
+_OWN, _QUERY, _KEY, _VALUE = (slice(i * WIDTH, (i + 1) * WIDTH) for i in range(4))
+_VALUES = slice(3 * WIDTH, 4 * WIDTH + 1)
+
+#: Bounds of how much tokens attend to each other; never to later ones.
+_MOST = np.where(np.tri(WINDOW, dtype=bool), 60, -np.inf).astype(np.float32)
+
 
 class Attention:
     """The model's weights are views of one flat array, ``weights``."""
@@ -41,7 +49,6 @@ class Attention:
         for name, view in self.parts(self.weights).items():
             setattr(self, name, view)
         self._tables = None
-        self._past = np.tri(WINDOW, dtype=np.float32)
         self._absent = np.where(np.arange(places) * classes + np.arange(classes)[:, None] < codes, 0, -80).astype(np.float32)
 
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -62,122 +69,149 @@ class Attention:
         model.place_bias[...] = np.log(np.maximum(shares / shares.sum(1, keepdims=True), 1e-30))
         return model
 
-    def _attend(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        x = self.tokens.take(codes, 0) + self.positions[:codes.shape[1]]
-        q, k, v = x @ (self.query * np.float32(WIDTH ** -0.5)), x @ self.key, x @ self.value
-        seen = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-        total = _exp_sum(seen, self._past[:codes.shape[1], :codes.shape[1]])
-        met = seen @ v
-        met /= total
-        h = x + met @ self.out
-        return x, q, k, v, seen, total, met, h, np.tanh(h @ self.inner + self.inner_bias)
-
-    def _choices(self, z: np.ndarray, wanted: np.ndarray):
-        """Each choice that leads to the wanted codes: first all classes, then
-        the places of one class at a time. Yields rows, the chosen columns,
-        their log probabilities, those of all columns as ``shares`` and their
-        ``total``, and the weights used."""
-        group = wanted % self.classes
-        yield slice(None), group, *_choose(z @ self.class_ + self.class_bias, group), "class_", "class_bias", ()
-        order = np.argsort(group.astype(np.int16), kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(self.classes + 1))
-        z, place = z.take(order, 0), (wanted // self.classes).take(order)
-        bias = self.place_bias + self._absent
-        for c in np.flatnonzero(np.diff(cuts)):
-            here = slice(cuts[c], cuts[c + 1])
-            yield order[here], place[here], *_choose(z[here] @ self.place[c] + bias[c], place[here]), "place", "place_bias", c
-
-    def _ready(self) -> tuple[np.ndarray, np.ndarray]:
-        """What each code and each position adds to a token's own part, query,
-        key and value, with all later weights worked in."""
-        if self._tables is None:
-            scale, later = np.float32(WIDTH ** -0.5), self.out @ self.inner
-            weights = np.concatenate([self.inner, self.query * scale, self.key, self.value @ later], 1)
-            places = self.positions @ weights
-            places[:, :WIDTH] += self.inner_bias
-            self._tables = self.tokens @ weights, places
-        return self._tables
+    def _projections(self) -> np.ndarray:
+        """What turns a token's numbers into its own part, query, key and value,
+        with all later weights worked in, and a last column of zeros."""
+        scale = np.float32(WIDTH ** -0.5)
+        return np.concatenate([self.inner, self.query * scale, self.key, self.value @ (self.out @ self.inner), np.zeros_like(self.inner[:, :1])], 1)
+
+    def _places(self, projections: np.ndarray) -> np.ndarray:
+        """What each position adds to these parts. The last column is one, so
+        that products with the values also give the sums of the shares."""
+        places = self.positions @ projections
+        places[:, _OWN] += self.inner_bias
+        places[:, -1] = 1
+        return places
+
+    def _layers(self) -> np.ndarray:
+        """For each class, the weights of both choices side by side; the last
+        row holds their biases."""
+        shape = self.classes, WIDTH + 1, self.classes + self.place.shape[2]
+        both = np.empty(shape, self.weights.dtype)
+        both[:, :-1, :self.classes], both[:, -1, :self.classes] = self.class_, self.class_bias
+        both[:, :-1, self.classes:], both[:, -1, self.classes:] = self.place, self.place_bias + self._absent
+        return both
+
+    def _choices(self, z: np.ndarray, wanted: np.ndarray, layers: np.ndarray):
+        """Both choices that lead to the wanted codes, one class at a time.
+        ``z`` and ``wanted`` are in the order of their classes. Yields the class,
+        its rows, their places, their log probabilities, the exponentials of all
+        scores and the sums of these for either choice."""
+        cuts = np.searchsorted(wanted % self.classes, np.arange(self.classes + 1)).tolist()
+        places = self.classes + wanted // self.classes
+        sides = np.zeros((layers.shape[2], 2), z.dtype)
+        sides[:self.classes, 0] = sides[self.classes:, 1] = 1
+        numbers = np.arange(len(wanted))
+        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                scores, place = z[a:b] @ layers[c], places[a:b]
+                own = scores[:, c] + scores[numbers[:b - a], place]
+                np.exp(scores, out=scores)
+                totals = scores @ sides
+                yield c, slice(a, b), place, own - np.log(totals[:, 0] * totals[:, 1]), scores, totals
+
+    def _by_class(self, wanted: np.ndarray) -> np.ndarray:
+        return np.argsort((wanted % self.classes).astype(np.int16), kind="stable")
 
     def score(self, codes: np.ndarray, wanted: np.ndarray, use: np.ndarray) -> np.ndarray:
         """Natural log probabilities of the codes ``wanted`` after each of
         ``codes`` (windows by tokens), where ``use`` holds. The weights must
         not change between calls."""
-        tokens, places = self._ready()
-        z = []
-        for at in range(0, len(codes), TOGETHER):
-            some = codes[at:at + TOGETHER]
-            parts = tokens.take(some, 0)
-            parts += places[:some.shape[1]]
-            own, q, k, v = (parts[:, :, i * WIDTH:(i + 1) * WIDTH] for i in range(4))
-            seen = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-            total = _exp_sum(seen, self._past[:some.shape[1], :some.shape[1]])
-            met = seen @ v
-            met *= 1 / total
-            met += own
-            z.append(met[use[at:at + TOGETHER]])
-        z, wanted = np.tanh(np.concatenate(z)), wanted[use]
-        scores = np.zeros(len(wanted))
-        for rows, _, logs, *_ in self._choices(z, wanted):
-            scores[rows] += logs
+        if self._tables is None:
+            projections = self._projections()
+            self._tables = self.tokens @ projections, self._places(projections), self._layers()
+        tokens, places, layers = self._tables
+        z = np.concatenate([_attend(tokens, places, codes[at:at + TOGETHER])[2][use[at:at + TOGETHER]] for at in range(0, len(codes), TOGETHER)])
+        wanted = wanted[use]
+        order = self._by_class(wanted)
+        logs = np.concatenate([np.zeros(0), *(logs for _, _, _, logs, *_ in self._choices(z.take(order, 0), wanted.take(order), layers))])
+        scores = np.empty(len(wanted))
+        scores[order] = logs
         return scores
 
     def gradient(self, codes: np.ndarray, wanted: np.ndarray, use: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean loss per token and its gradient, shaped like ``weights``."""
-        x, q, k, v, seen, total, met, h, z = self._attend(codes)
-        seen /= total
         flat = np.zeros_like(self.weights)
-        g = self.parts(flat)
-        used, dz_used, loss, n = z[use], np.zeros((int(use.sum()), WIDTH), np.float32), 0.0, max(1, int(use.sum()))
-        for rows, chosen, logs, shares, total, weight, bias, at in self._choices(used, wanted[use]):
-            loss -= logs.sum()
-            d = shares / total
-            d[np.arange(len(chosen)), chosen] -= 1
-            d /= n
-            g[weight][at] += used[rows].T @ d
-            g[bias][at] += d.sum(0)
-            dz_used[rows] += d @ getattr(self, weight)[at].T
-        dz = np.zeros_like(z)
-        dz[use] = dz_used
-        dz *= 1 - z * z
-        g["inner"] += _outer(h, dz)
-        g["inner_bias"] += dz.sum((0, 1))
-        dx = dz @ self.inner.T
-        g["out"] += _outer(met, dx)
-        dmet = dx @ self.out.T
-        dseen = dmet @ np.ascontiguousarray(v.transpose(0, 2, 1))
-        dseen -= np.einsum("btd,btd->bt", dmet, met)[:, :, None]
-        dseen *= seen
-        for name, d in (("value", seen.transpose(0, 2, 1) @ dmet), ("query", (dseen @ k) * np.float32(WIDTH ** -0.5)), ("key", dseen.transpose(0, 2, 1) @ q)):
-            g[name] += _outer(x, d)
-            dx = dx + d @ getattr(self, name).T
-        g["positions"][:codes.shape[1]] += dx.sum(0)
-        order = np.argsort(codes.ravel(), kind="stable")
+        g, projections, layers = self.parts(flat), self._projections(), self._layers()
+        order = np.argsort(codes.ravel().astype(np.uint16), kind="stable")
         sorted_ = codes.ravel()[order]
-        new = np.flatnonzero(np.diff(sorted_, prepend=-1))
-        g["tokens"][sorted_[new]] += np.add.reduceat(dx.reshape(-1, WIDTH)[order], new, axis=0)
+        new = np.diff(sorted_, prepend=-1) != 0
+        first, met = np.flatnonzero(new), sorted_[new]
+        rows = np.empty(codes.size, np.int64)
+        rows[order] = np.cumsum(new) - 1
+        rows = rows.reshape(codes.shape)
+        tokens, places = self.tokens[met] @ projections, self._places(projections)
+        blocks = [_attend(tokens, places, rows[at:at + TOGETHER]) for at in range(0, len(codes), TOGETHER)]
+
+        at = np.flatnonzero(use)
+        chosen = wanted.ravel()[at]
+        by_class = self._by_class(chosen)
+        at, chosen = at[by_class], chosen[by_class]
+        z = np.concatenate([b[2] for b in blocks]).reshape(-1, WIDTH + 1)
+        dz, used = np.zeros_like(z), z.take(at, 0)
+        dz_used, loss, n = np.empty_like(used), 0.0, max(1, len(at))
+        for c, here, place, logs, d, totals in self._choices(used, chosen, layers):
+            loss -= logs.sum()
+            totals *= n
+            np.reciprocal(totals, out=totals)
+            d[:, :self.classes] *= totals[:, :1]
+            d[:, self.classes:] *= totals[:, 1:]
+            d[:, c] -= 1 / n
+            d[np.arange(len(d)), place] -= 1 / n
+            both = used[here].T @ d
+            g["class_"] += both[:-1, :self.classes]
+            g["class_bias"] += both[-1, :self.classes]
+            g["place"][c], g["place_bias"][c] = both[:-1, self.classes:], both[-1, self.classes:]
+            np.matmul(d, layers[c].T, out=dz_used[here])
+        dz[at] = dz_used
+        dz = dz.reshape(*codes.shape, WIDTH + 1)
+
+        d = np.concatenate([_attended(*block, dz[i * TOGETHER:(i + 1) * TOGETHER]) for i, block in enumerate(blocks)])
+        d_places = d.sum(0)
+        d_tokens = np.add.reduceat(d.reshape(-1, d.shape[2]).take(order, 0), first, axis=0)
+        g["tokens"][met] = d_tokens @ projections.T
+        g["positions"][:codes.shape[1]] = d_places @ projections.T
+        g["inner_bias"][...] = d_places[:, _OWN].sum(0)
+        d = self.tokens[met].T @ d_tokens + self.positions[:codes.shape[1]].T @ d_places
+        later = self.value.T @ d[:, _VALUE]
+        g["query"][...], g["key"][...] = d[:, _QUERY] * np.float32(WIDTH ** -0.5), d[:, _KEY]
+        g["value"][...], g["out"][...] = d[:, _VALUE] @ (self.out @ self.inner).T, later @ self.inner.T
+        g["inner"][...] = d[:, _OWN] + self.out.T @ later
         return loss / n, flat
 
 
-def _exp_sum(scores: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """Turn scores into their exponentials times ``mask`` and return the sums
-    of their last axis. Scores count as 60 at most, so the sums stay finite."""
-    np.minimum(scores, 60, out=scores)
-    np.exp(scores, out=scores)
-    scores *= mask
-    return scores @ np.ones((scores.shape[-1], 1), scores.dtype) + scores.dtype.type(1e-30)
-
-
-def _choose(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log probability of one column in each row, all exponentials and
-    their sums."""
-    own = scores[np.arange(len(chosen)), chosen]
-    np.exp(scores, out=scores)
-    total = scores @ np.ones((scores.shape[1], 1), scores.dtype)
-    return own - np.log(total[:, 0]), scores, total
-
-
-def _outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+def _attend(tokens: np.ndarray, places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The parts of some windows' tokens, the exponentials of how much they
+    attend to each other, what they predict from with a last column of ones,
+    and what they took from earlier tokens with the sums of the exponentials.
+    Exponents count as 60 at most, so the sums stay finite."""
+    length = codes.shape[1]
+    parts = tokens.take(codes, 0)
+    parts += places[:length]
+    seen = parts[:, :, _QUERY] @ parts[:, :, _KEY].transpose(0, 2, 1)
+    np.minimum(seen, _MOST[:length, :length], out=seen)
+    np.exp(seen, out=seen)
+    met = seen @ parts[:, :, _VALUES]
+    met[:, :, -1:] += met.dtype.type(1e-30)
+    met[:, :, :-1] /= met[:, :, -1:]
+    z = np.ones_like(met)
+    np.add(met[:, :, :-1], parts[:, :, _OWN], out=z[:, :, :-1])
+    np.tanh(z[:, :, :-1], out=z[:, :, :-1])
+    return parts, seen, z, met
+
+
+def _attended(parts: np.ndarray, seen: np.ndarray, z: np.ndarray, met: np.ndarray, dz: np.ndarray) -> np.ndarray:
+    """The gradient of ``parts``, given that of ``z``."""
+    d = np.empty_like(parts)
+    own = (1 - z * z) * dz
+    d[:, :, _OWN] = own[:, :, :-1]
+    own /= met[:, :, -1:]
+    own[:, :, -1] = -np.einsum("btd,btd->bt", own[:, :, :-1], met[:, :, :-1])
+    np.matmul(seen.transpose(0, 2, 1), own, out=d[:, :, _VALUES])
+    seen *= own @ parts[:, :, _VALUES].transpose(0, 2, 1)
+    np.matmul(seen, parts[:, :, _KEY], out=d[:, :, _QUERY])
+    np.matmul(seen.transpose(0, 2, 1), parts[:, :, _QUERY], out=d[:, :, _KEY])
+    return d
 
 
 class Trainer:

@@ -107,3 +107,16 @@ def test_each_token_is_scored_once_and_sees_no_later_one():
     assert sorted(wanted[use]) == list(codes)
     first = np.isin(wanted, bounds[:-1])
     assert (before[use & first] == -1).all() and (before[use & ~first] == wanted[use & ~first] - 1).all()
+
+
+def test_later_tokens_change_no_score_however_strong_the_attention():
+    random_ = np.random.default_rng(5)
+    model = attention.Attention.fresh(np.arange(90, 0, -1), 3)
+    model.query *= 1000
+    codes, wanted = random_.integers(0, 90, (70, attention.WINDOW)), random_.integers(0, 90, (70, attention.WINDOW))
+    use = np.arange(attention.WINDOW) < 20 + np.zeros((70, 1))
+    before = model.score(codes, wanted, use)
+    codes[:, 20:] = 7
+    assert np.isfinite(before).all()
+    assert model.score(codes, wanted, use) == pytest.approx(before, rel=1e-5)
+    assert np.isfinite(model.gradient(codes, wanted, use)[1]).all()
