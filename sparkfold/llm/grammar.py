@@ -80,8 +80,11 @@ def _replaceable(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
 def _maybe_frequent(pairs: np.ndarray) -> np.ndarray:
     """Which pairs can occur ``LEAST_COUNT`` times, as so many share their
     hash. This spares the exact count most of the rare ones."""
-    buckets = (pairs * 0x1E3779B97F4A7C15 >> 44) & 0xFFFFF
-    return (np.bincount(buckets) >= LEAST_COUNT)[buckets]
+    bits = min(20, max(8, len(pairs).bit_length()))
+    buckets = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    buckets >>= np.uint64(64 - bits)
+    buckets = buckets.view(np.int64)
+    return (np.bincount(buckets) >= LEAST_COUNT).take(buckets)
 
 
 def repair(ids: np.ndarray, end_id: int) -> tuple[Grammar, np.ndarray]:
@@ -93,25 +96,30 @@ def repair(ids: np.ndarray, end_id: int) -> tuple[Grammar, np.ndarray]:
     alphabet = np.flatnonzero(np.bincount(ids, minlength=end_id + 1))
     place = np.zeros(max(int(ids.max(initial=0)), end_id) + 1, np.int64)
     place[alphabet] = np.arange(len(alphabet))
-    symbols, end, rules, rounds, made = place[ids], int(place[end_id]), [], [], len(alphabet)
+    symbols, end, rules, rounds, made = place[ids].astype(np.int32), int(place[end_id]), [], [], len(alphabet)
     # Pairs only get rarer, so those found rare are not counted again.
     waiting, limit = np.arange(len(symbols) - 1), None
     while True:
-        left, right = symbols[waiting], symbols[waiting + 1]
-        found = left << 32 | right
-        use = (left != end) & (right != end) & _maybe_frequent(found)
-        waiting = waiting[use]
+        left, right = symbols.take(waiting), symbols[1:].take(waiting)
+        found = left.astype(np.int64)
+        found <<= 32
+        found |= right
+        use = np.flatnonzero((left != end) & (right != end) & _maybe_frequent(found))
+        waiting = waiting.take(use)
         if not len(waiting):
             break
-        codes, pairs = pd.factorize(found[use])
+        codes, pairs = pd.factorize(found.take(use))
         often = np.bincount(codes)
         limit = max(LEAST_COUNT, min(often.max(), limit or often.max()) // ROUND_SPAN)
         best = np.flatnonzero(often >= limit)
-        best = best[np.argsort(-often[best], kind="stable")]
+        # Equal ones go in mixed order, so a repeated passage shrinks everywhere
+        # at once and not from its start.
+        best = best[np.lexsort((words.mixed(pairs[best].view(np.uint64)), -often[best]))]
         ranks = np.full(len(often), -1)
         ranks[best] = np.arange(len(best))
-        rank = ranks[codes]
-        at, rank = waiting[rank >= 0], rank[rank >= 0]
+        rank = ranks.take(codes)
+        chosen = np.flatnonzero(rank >= 0)
+        at, rank = waiting.take(chosen), rank.take(chosen)
         first = _replaceable(at, rank)
         at, rank = at[first], rank[first]
         paying = np.bincount(rank, minlength=len(best)) >= LEAST_COUNT
@@ -120,7 +128,7 @@ def repair(ids: np.ndarray, end_id: int) -> tuple[Grammar, np.ndarray]:
         at, rank = at[paying[rank]], rank[paying[rank]]
         symbols[at] = made + (np.cumsum(paying) - 1)[rank]
         again, keep = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
-        again[waiting[often[codes] >= LEAST_COUNT]] = True
+        again[waiting[(often >= LEAST_COUNT).take(codes)]] = True
         again[at], again[np.maximum(at, 1) - 1], keep[at + 1] = True, True, False
         symbols, waiting = symbols[keep], np.flatnonzero(again[keep][:-1])
         own = pairs[best[paying]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -53,11 +54,12 @@ class PieceIds:
         if len(self.known) + len(values) > REMEMBERED:
             self._clear()
         keys = values.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        rows = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(rows < 0)
+        if len(new):
             at = first[new]
-            self._learn([keys[i] for i in new], [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        rows = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+            rows[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn(values[new].tolist(), [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
         counts = self.ends[rows + 1] - self.ends[rows]
         return gather(self.ids, self.ends[rows], counts), counts, codes
 

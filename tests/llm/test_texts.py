@@ -160,6 +160,13 @@ def test_grammar_shrinks_phrases_but_no_rule_spans_documents():
     assert max(pairs.values()) < grammar.LEAST_COUNT
 
 
+def test_long_repeated_passages_take_few_rounds():
+    passage = np.append(np.arange(10, 1510), 2)
+    found, symbols = grammar.repair(np.tile(passage, 10), 2)
+    assert expand(found, symbols)[0] == np.tile(passage, 10).tolist()
+    assert len(symbols) == 20 and len(found.rounds) < 40
+
+
 @pytest.mark.parametrize("ids", [[2], [2, 2], [5, 2], [5] * 100 + [2], [2] * 50, [5, 6] * 50 + [2]])
 def test_grammar_of_small_streams(ids):
     assert expand(*grammar.repair(np.array(ids), 2))[0] == ids
