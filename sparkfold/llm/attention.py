@@ -24,10 +24,8 @@ _LARGEST = 2.0
 
 _RATE, _SMALL = 0.02, 1e-8
 
-#: Where a token's own part, query, key and value stand side by side, and the
-#: values with the column of ones after them.
-_OWN, _QUERY, _KEY, _VALUE = (slice(i * WIDTH, (i + 1) * WIDTH) for i in range(4))
-_VALUES = slice(3 * WIDTH, 4 * WIDTH + 1)
+#: Weights that are changed at a time, so that their arrays fit the cache.
+_PART = 1 << 14
 
 #: Bounds of how much tokens attend to each other; never to later ones.
 _MOST = np.where(np.tri(WINDOW, dtype=bool), 60, -np.inf).astype(np.float32)
@@ -69,46 +67,40 @@ class Attention:
         model.place_bias[...] = np.log(np.maximum(shares / shares.sum(1, keepdims=True), 1e-30))
         return model
 
-    def _projections(self) -> np.ndarray:
-        """What turns a token's numbers into its own part, query, key and value,
-        with all later weights worked in, and a last column of zeros."""
-        scale = np.float32(WIDTH ** -0.5)
-        return np.concatenate([self.inner, self.query * scale, self.key, self.value @ (self.out @ self.inner), np.zeros_like(self.inner[:, :1])], 1)
-
-    def _places(self, projections: np.ndarray) -> np.ndarray:
-        """What each position adds to these parts. The last column is one, so
-        that products with the values also give the sums of the shares."""
-        places = self.positions @ projections
-        places[:, _OWN] += self.inner_bias
-        places[:, -1] = 1
-        return places
+    def _joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights between two tokens that tell how much the later attends
+        to the earlier, and those between what it takes and what it predicts from."""
+        return self.query @ self.key.T * self.weights.dtype.type(WIDTH ** -0.5), self.value @ (self.out @ self.inner)
 
     def _layers(self) -> np.ndarray:
-        """For each class, the weights of both choices side by side; the last
-        row holds their biases."""
-        shape = self.classes, WIDTH + 1, self.classes + self.place.shape[2]
-        both = np.empty(shape, self.weights.dtype)
-        both[:, :-1, :self.classes], both[:, -1, :self.classes] = self.class_, self.class_bias
-        both[:, :-1, self.classes:], both[:, -1, self.classes:] = self.place, self.place_bias + self._absent
+        """For each class, the weights of both choices, one row for each thing to
+        choose; the last column holds their biases."""
+        both = np.empty((self.classes, self.classes + self.place.shape[2], WIDTH + 1), self.weights.dtype)
+        both[:, :self.classes, :-1], both[:, :self.classes, -1] = self.class_.T, self.class_bias
+        both[:, self.classes:, :-1], both[:, self.classes:, -1] = self.place.transpose(0, 2, 1), self.place_bias + self._absent
         return both
 
-    def _choices(self, z: np.ndarray, wanted: np.ndarray, layers: np.ndarray):
+    def _choices(self, z: np.ndarray, wanted: np.ndarray, layers: np.ndarray, logs: np.ndarray):
         """Both choices that lead to the wanted codes, one class at a time.
         ``z`` and ``wanted`` are in the order of their classes. Yields the class,
-        its rows, their places, their log probabilities, the exponentials of all
-        scores and the sums of these for either choice."""
+        its rows, where each row's place stands among all scores, the exponentials
+        of these (one column for each row) and their sums for either choice. At
+        the end ``logs`` holds the log probabilities."""
         cuts = np.searchsorted(wanted % self.classes, np.arange(self.classes + 1)).tolist()
         places = self.classes + wanted // self.classes
-        sides = np.zeros((layers.shape[2], 2), z.dtype)
-        sides[:self.classes, 0] = sides[self.classes:, 1] = 1
-        numbers = np.arange(len(wanted))
+        sides = np.zeros((2, layers.shape[1]), z.dtype)
+        sides[0, :self.classes] = sides[1, self.classes:] = 1
+        numbers, sums = np.arange(len(wanted)), np.empty((2, len(wanted)), z.dtype)
         for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
-                scores, place = z[a:b] @ layers[c], places[a:b]
-                own = scores[:, c] + scores[numbers[:b - a], place]
+                scores = layers[c] @ z[a:b].T
+                place = places[a:b] * (b - a)
+                place += numbers[:b - a]
+                np.add(scores[c], scores.ravel().take(place), out=logs[a:b])
                 np.exp(scores, out=scores)
-                totals = scores @ sides
-                yield c, slice(a, b), place, own - np.log(totals[:, 0] * totals[:, 1]), scores, totals
+                totals = np.matmul(sides, scores, out=sums[:, a:b])
+                yield c, slice(a, b), place, scores, totals
+        logs -= np.log(sums[0] * sums[1])
 
     def _by_class(self, wanted: np.ndarray) -> np.ndarray:
         return np.argsort((wanted % self.classes).astype(np.int16), kind="stable")
@@ -118,100 +110,112 @@ class Attention:
         ``codes`` (windows by tokens), where ``use`` holds. The weights must
         not change between calls."""
         if self._tables is None:
-            projections = self._projections()
-            self._tables = self.tokens @ projections, self._places(projections), self._layers()
-        tokens, places, layers = self._tables
-        z = np.concatenate([_attend(tokens, places, codes[at:at + TOGETHER])[2][use[at:at + TOGETHER]] for at in range(0, len(codes), TOGETHER)])
-        wanted = wanted[use]
+            self._tables = self._joined(), self._layers()
+        joined, layers = self._tables
+        z = np.concatenate([self._attend(joined, codes[at:at + TOGETHER])[-1][use[at:at + TOGETHER]] for at in range(0, len(codes), TOGETHER)])
+        wanted = wanted[use].astype(np.int64)
         order = self._by_class(wanted)
-        logs = np.concatenate([np.zeros(0), *(logs for _, _, _, logs, *_ in self._choices(z.take(order, 0), wanted.take(order), layers))])
-        scores = np.empty(len(wanted))
+        logs, scores = np.empty(len(wanted), z.dtype), np.empty(len(wanted))
+        for _ in self._choices(z.take(order, 0), wanted.take(order), layers, logs):
+            pass
         scores[order] = logs
         return scores
 
     def gradient(self, codes: np.ndarray, wanted: np.ndarray, use: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean loss per token and its gradient, shaped like ``weights``."""
         flat = np.zeros_like(self.weights)
-        g, projections, layers = self.parts(flat), self._projections(), self._layers()
-        order = np.argsort(codes.ravel().astype(np.uint16), kind="stable")
-        sorted_ = codes.ravel()[order]
-        new = np.diff(sorted_, prepend=-1) != 0
-        first, met = np.flatnonzero(new), sorted_[new]
-        rows = np.empty(codes.size, np.int64)
-        rows[order] = np.cumsum(new) - 1
-        rows = rows.reshape(codes.shape)
-        tokens, places = self.tokens[met] @ projections, self._places(projections)
-        blocks = [_attend(tokens, places, rows[at:at + TOGETHER]) for at in range(0, len(codes), TOGETHER)]
+        g, joined, layers = self.parts(flat), self._joined(), self._layers()
+        blocks = [self._attend(joined, codes[at:at + TOGETHER]) for at in range(0, len(codes), TOGETHER)]
 
         at = np.flatnonzero(use)
         chosen = wanted.ravel()[at]
         by_class = self._by_class(chosen)
         at, chosen = at[by_class], chosen[by_class]
-        z = np.concatenate([b[2] for b in blocks]).reshape(-1, WIDTH + 1)
-        dz, used = np.zeros_like(z), z.take(at, 0)
-        dz_used, loss, n = np.empty_like(used), 0.0, max(1, len(at))
-        for c, here, place, logs, d, totals in self._choices(used, chosen, layers):
-            loss -= logs.sum()
-            totals *= n
-            np.reciprocal(totals, out=totals)
-            d[:, :self.classes] *= totals[:, :1]
-            d[:, self.classes:] *= totals[:, 1:]
-            d[:, c] -= 1 / n
-            d[np.arange(len(d)), place] -= 1 / n
-            both = used[here].T @ d
+        used = np.concatenate([_flat(b[-1]) for b in blocks]).take(at, 0)
+        dz, logs, n = np.zeros((len(at) + 1, WIDTH), flat.dtype), np.empty(len(at), flat.dtype), max(1, len(at))
+        for c, here, place, d, totals in self._choices(used, chosen, layers, logs):
+            totals = 1 / (totals * n)
+            d[:self.classes] *= totals[0]
+            d[self.classes:] *= totals[1]
+            d[c] -= 1 / n
+            d.ravel()[place] -= 1 / n
+            both = (d @ used[here]).T
             g["class_"] += both[:-1, :self.classes]
             g["class_bias"] += both[-1, :self.classes]
             g["place"][c], g["place_bias"][c] = both[:-1, self.classes:], both[-1, self.classes:]
-            np.matmul(d, layers[c].T, out=dz_used[here])
-        dz[at] = dz_used
-        dz = dz.reshape(*codes.shape, WIDTH + 1)
-
-        d = np.concatenate([_attended(*block, dz[i * TOGETHER:(i + 1) * TOGETHER]) for i, block in enumerate(blocks)])
-        d_places = d.sum(0)
-        d_tokens = np.add.reduceat(d.reshape(-1, d.shape[2]).take(order, 0), first, axis=0)
-        g["tokens"][met] = d_tokens @ projections.T
-        g["positions"][:codes.shape[1]] = d_places @ projections.T
-        g["inner_bias"][...] = d_places[:, _OWN].sum(0)
-        d = self.tokens[met].T @ d_tokens + self.positions[:codes.shape[1]].T @ d_places
-        later = self.value.T @ d[:, _VALUE]
-        g["query"][...], g["key"][...] = d[:, _QUERY] * np.float32(WIDTH ** -0.5), d[:, _KEY]
-        g["value"][...], g["out"][...] = d[:, _VALUE] @ (self.out @ self.inner).T, later @ self.inner.T
-        g["inner"][...] = d[:, _OWN] + self.out.T @ later
-        return loss / n, flat
-
-
-def _attend(tokens: np.ndarray, places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The parts of some windows' tokens, the exponentials of how much they
-    attend to each other, what they predict from with a last column of ones,
-    and what they took from earlier tokens with the sums of the exponentials.
-    Exponents count as 60 at most, so the sums stay finite."""
-    length = codes.shape[1]
-    parts = tokens.take(codes, 0)
-    parts += places[:length]
-    seen = parts[:, :, _QUERY] @ parts[:, :, _KEY].transpose(0, 2, 1)
-    np.minimum(seen, _MOST[:length, :length], out=seen)
-    np.exp(seen, out=seen)
-    met = seen @ parts[:, :, _VALUES]
-    met[:, :, -1:] += met.dtype.type(1e-30)
-    met[:, :, :-1] /= met[:, :, -1:]
-    z = np.ones_like(met)
-    np.add(met[:, :, :-1], parts[:, :, _OWN], out=z[:, :, :-1])
-    np.tanh(z[:, :, :-1], out=z[:, :, :-1])
-    return parts, seen, z, met
-
-
-def _attended(parts: np.ndarray, seen: np.ndarray, z: np.ndarray, met: np.ndarray, dz: np.ndarray) -> np.ndarray:
-    """The gradient of ``parts``, given that of ``z``."""
-    d = np.empty_like(parts)
-    own = (1 - z * z) * dz
-    d[:, :, _OWN] = own[:, :, :-1]
-    own /= met[:, :, -1:]
-    own[:, :, -1] = -np.einsum("btd,btd->bt", own[:, :, :-1], met[:, :, :-1])
-    np.matmul(seen.transpose(0, 2, 1), own, out=d[:, :, _VALUES])
-    seen *= own @ parts[:, :, _VALUES].transpose(0, 2, 1)
-    np.matmul(seen, parts[:, :, _KEY], out=d[:, :, _QUERY])
-    np.matmul(seen.transpose(0, 2, 1), parts[:, :, _QUERY], out=d[:, :, _KEY])
-    return d
+            np.matmul(d.T, layers[c, :, :-1], out=dz[here])
+        rows = np.full(codes.size, len(at))
+        rows[at] = np.arange(len(at))
+        dz = dz.take(rows.reshape(codes.shape), 0)
+
+        d_seen, d_taken = np.zeros_like(self.query), np.zeros_like(self.query)
+        d = np.concatenate([self._attended(joined, block, dz[i * TOGETHER:(i + 1) * TOGETHER], g, d_seen, d_taken) for i, block in enumerate(blocks)])
+        g["positions"][:codes.shape[1]] = d.sum(0)
+        numbers = codes.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        g["tokens"][...] = np.bincount(numbers.ravel(), d.ravel(), self.tokens.size).reshape(-1, WIDTH)
+        d_seen *= flat.dtype.type(WIDTH ** -0.5)
+        g["query"][...], g["key"][...] = d_seen @ self.key, d_seen.T @ self.query
+        later = self.value.T @ d_taken
+        g["value"][...], g["out"][...] = d_taken @ (self.out @ self.inner).T, later @ self.inner.T
+        g["inner"] += self.out.T @ later
+        return -logs.sum(dtype=float) / n, flat
+
+    def _attend(self, joined: tuple[np.ndarray, np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Some windows' tokens as numbers, the same with tokens across, what they
+        ask of earlier tokens, the exponentials of how much they attend to each
+        other and their sums, what they took from earlier tokens, and what they
+        predict from with a last column of ones. Exponents count as 60 at most,
+        so the sums stay finite."""
+        length = codes.shape[1]
+        x = self.tokens.take(codes, 0)
+        x += self.positions[:length]
+        asked = _times(x, joined[0])
+        across = np.ascontiguousarray(x.transpose(0, 2, 1))
+        seen = asked @ across
+        np.minimum(seen, _MOST[:length, :length], out=seen)
+        np.exp(seen, out=seen)
+        sums = _times(seen, np.ones((length, 1), x.dtype))
+        sums += x.dtype.type(1e-30)
+        met = seen @ x
+        met /= sums
+        own = _times(met, joined[1])
+        own += _times(x, self.inner)
+        own += self.inner_bias
+        z = np.ones((*codes.shape, WIDTH + 1), x.dtype)
+        np.tanh(own, out=z[:, :, :-1])
+        return x, across, asked, seen, sums, met, z
+
+    def _attended(self, joined: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray, ...], dz: np.ndarray, g: dict[str, np.ndarray],
+                  d_seen: np.ndarray, d_taken: np.ndarray) -> np.ndarray:
+        """The gradient of some windows' tokens, given that of ``z``. Adds those
+        of the weights to ``g`` and, for the joined ones, to the last two."""
+        x, across, asked, seen, sums, met, z = block
+        own = np.square(z[:, :, :-1])
+        np.subtract(1, own, out=own)
+        own *= dz
+        g["inner"] += _flat(x).T @ _flat(own)
+        g["inner_bias"] += _flat(own).sum(0)
+        d_taken += _flat(met).T @ _flat(own)
+        dx, taken = _times(own, self.inner.T), _times(own, joined[1].T)
+        taken /= sums
+        dx += seen.transpose(0, 2, 1) @ taken
+        d = taken @ across
+        d -= np.einsum("btd,btd->bt", taken, met)[:, :, None]
+        d *= seen
+        dx += d.transpose(0, 2, 1) @ asked
+        asked = d @ x
+        d_seen += _flat(x).T @ _flat(asked)
+        dx += _times(asked, joined[0].T)
+        return dx
+
+
+def _flat(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, rows.shape[-1])
+
+
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights`` as one product over all windows."""
+    return (_flat(rows) @ weights).reshape(*rows.shape[:-1], weights.shape[1])
 
 
 class Trainer:
@@ -225,10 +229,13 @@ class Trainer:
         """One step on a batch of windows; ``rate`` scales its size."""
         loss, g = self.model.gradient(codes, wanted, use)
         self.steps += 1
-        self.mean += 0.1 * (g - self.mean)
-        self.square += 0.01 * (g * g - self.square)
-        size = _RATE * rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
-        self.model.weights -= (size * self.mean / (np.sqrt(self.square) + _SMALL)).astype(np.float32)
+        size = np.float32(_RATE * rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps))
+        for at in range(0, len(g), _PART):
+            part = slice(at, at + _PART)
+            mean, square = self.mean[part], self.square[part]
+            mean += 0.1 * (g[part] - mean)
+            square += 0.01 * (g[part] * g[part] - square)
+            self.model.weights[part] -= size * mean / (np.sqrt(square) + _SMALL)
         for weights in (self.model.class_, self.model.place):
             np.clip(weights, -_LARGEST, _LARGEST, out=weights)
         return loss

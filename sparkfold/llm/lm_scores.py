@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -59,7 +60,7 @@ def _encoder(path: str) -> PieceIds:
     def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.encode_ordinary(" " + word.decode()) for word in found]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for row in ids for i in row), np.uint32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
     return PieceIds(encode)
 
@@ -183,6 +184,12 @@ def _cut(codes: np.ndarray, bounds: np.ndarray, doc: np.ndarray, start: np.ndarr
     return before, codes[at], inside & new
 
 
+def _keep_memory() -> None:
+    """Let the process keep the memory of arrays up to this size, so that it is
+    not returned to the system and cleared again at every step."""
+    np.empty(31 << 20, np.uint8)
+
+
 # ------------------------------------------------------------ word counts
 
 def _deal(ranges: int):
@@ -241,7 +248,7 @@ def _choose(codes: np.ndarray, share: float, trainers: int, turn: int, rounds: i
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pack in _rows(batches):
             ids, bounds = pack.sequence(end)
-            own = codes[ids]
+            own = codes.take(ids)
             doc, start = _windows(bounds)
             drawn = words.mixed(start.astype(np.uint64) + words.mixed(np.array([pack.pack + seed], np.uint64)))
             use = np.flatnonzero(~pack.held[doc] & (drawn % np.uint64(rounds) == turn) & (drawn < np.uint64(min(share, 1) * (2 ** 64 - 2048))))
@@ -260,6 +267,7 @@ def _choose(codes: np.ndarray, share: float, trainers: int, turn: int, rounds: i
 def _train(weights: np.ndarray, codes: int, turn: int, rounds: int):
     """One trainer's steps over its windows of this round."""
     def train(table: pa.Table) -> pa.Table:
+        _keep_memory()
         table = table.sort_by("turn")
         blocks = np.concatenate([_read(b, np.uint16) for b in table["codes"].to_pylist()]).reshape(-1, WINDOW + 1)
         counts = np.unpackbits(np.concatenate([_read(b, np.uint8) for b in table["counts"].to_pylist()])).reshape(-1, WINDOW).astype(bool)
@@ -299,6 +307,7 @@ def train_model(packs: DataFrame, vocabulary: int, share: float, least: int, rou
     own = int((counts >= RARE).sum())
     codes = np.full(len(counts), own)
     codes[order[:own]] = np.arange(own)
+    codes = codes.astype(np.uint16)
     within = np.zeros(len(counts))
     rare = counts[order[own:]] + 1
     within[order[own:]] = np.log(rare / rare.sum())
@@ -326,15 +335,13 @@ def _score(weights: np.ndarray, size: int, codes: np.ndarray, within: np.ndarray
     end = len(codes) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Arrays up to this size are then kept by the process, not returned to
-        # the system and cleared again at every step.
-        np.empty(31 << 20, np.uint8)
+        _keep_memory()
         model = Attention(size, weights)
         for row, pack in _rows(batches):
             ids, bounds = pack.sequence(end)
-            own, docs = codes[ids], len(pack.sizes)
+            own, docs = codes.take(ids), len(pack.sizes)
             owner = np.repeat(np.arange(docs), np.diff(bounds))
-            total = np.bincount(owner, within[ids], docs)
+            total = np.bincount(owner, within.take(ids), docs)
             doc, start = _windows(bounds)
             for at in range(0, len(doc), SCORED):
                 part = slice(at, at + SCORED)

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -120,3 +121,20 @@ def test_later_tokens_change_no_score_however_strong_the_attention():
     assert np.isfinite(before).all()
     assert model.score(codes, wanted, use) == pytest.approx(before, rel=1e-5)
     assert np.isfinite(model.gradient(codes, wanted, use)[1]).all()
+
+
+def test_a_step_changes_the_weights_without_copies_of_them_all():
+    random_ = np.random.default_rng(6)
+    model = attention.Attention.fresh(np.arange(40_000, 0, -1), 4)
+    trainer = attention.Trainer(model)
+    codes, wanted = random_.integers(0, 40_000, (4, attention.WINDOW)), random_.integers(0, 40_000, (4, attention.WINDOW))
+    before, (loss, gradient) = model.weights.copy(), model.gradient(codes, wanted, codes >= 0)
+    model.gradient = lambda *_: (loss, gradient)
+    tracemalloc.start()
+    try:
+        trainer.step(codes, wanted, codes >= 0)
+        assert tracemalloc.get_traced_memory()[1] < model.weights.nbytes
+    finally:
+        tracemalloc.stop()
+    first = np.abs(gradient) > 1e-5
+    assert (model.weights - before)[first] == pytest.approx(-0.02 * np.sign(gradient[first]), rel=0.02)
